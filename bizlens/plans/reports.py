@@ -12,10 +12,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bizlens import schemas
+from bizlens.functions.masking import redact_text
+from bizlens.operators import catalog as ca
 from bizlens.operators import customers as cu
 from bizlens.operators import inventory as inv
+from bizlens.operators import monitoring as mo
+from bizlens.operators import quality as qu
 from bizlens.operators import sales as sa
-from bizlens.sources.tables import Tables
+from bizlens.operators import search as se
+from bizlens.session import shared_dir
+from bizlens.sources.tables import Tables, distinct_rows
 
 # Business date the scheduled reports are produced for; the sales quarter,
 # the twelve-month customer window and the overdue check count from it.
@@ -202,3 +209,128 @@ def products_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return sa.customer_order_history(Tables(spark, base_dir).orders())
+
+
+# Data quality ----------------------------------------------------------------
+
+def _business_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, base_dir)
+    return {spec.name: t.load(spec.name) for spec in schemas.BUSINESS_TABLES}
+
+
+def check_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qu.check_rows(_business_tables(spark, base_dir))
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qu.check_unique(_business_tables(spark, base_dir))
+
+
+def check_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qu.check_references(_business_tables(spark, base_dir))
+
+
+def reconcile_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return qu.reconcile_order_totals(t.orders(), t.lines())
+
+
+def check_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qu.check_status_transitions(Tables(spark, base_dir).status_log())
+
+
+# Personal data -------------------------------------------------------------
+
+def redact_order_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    orders = distinct_rows(Tables(spark, base_dir).orders(), schemas.ORDERS)
+    return orders.select("order_id", redact_text("notes").alias("notes"))
+
+
+def redact_log_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.redact_log_messages(Tables(spark, base_dir).logs())
+
+
+# Data dictionary and search ------------------------------------------------
+
+# Saved catalogue search run by the scheduled search report.
+CATALOG_QUERY = "在庫 スナップショット snapshot"
+
+
+def read_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ca.read_dictionary(Tables(spark, base_dir).dictionary_files())
+
+
+def get_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ca.get_metadata(Tables(spark, base_dir).dictionary_files()).tables
+
+
+def build_search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ca.build_search_documents(Tables(spark, base_dir).dictionary_files())
+
+
+def search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    docs = ca.build_search_documents(Tables(spark, base_dir).dictionary_files())
+    return se.search_documents(docs, CATALOG_QUERY, k=5)
+
+
+def pii_column_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ca.pii_column_inventory(Tables(spark, base_dir).dictionary_files())
+
+
+def dictionary_join_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return ca.dictionary_join_paths(Tables(spark, base_dir).dictionary_files())
+
+
+def vector_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return se.vector_search(Tables(spark, base_dir).embeddings(), k=5)
+
+
+# Service logs and metrics --------------------------------------------------
+
+# Search term of the scheduled troubleshooting report and the number of rows it shows.
+TRACE_TERMS = ["tool_call"]
+TRACE_ROWS = 20
+# Retention is applied as of the start of the report date.
+RETENTION_AS_OF = "2026-06-15 00:00:00"
+
+
+def error_rate_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.error_rate_alerts(Tables(spark, base_dir).logs())
+
+
+def latency_p95_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.latency_p95_alerts(Tables(spark, base_dir).logs())
+
+
+def cpu_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.cpu_alerts(Tables(spark, base_dir).metrics())
+
+
+def quota_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.quota_audit(Tables(spark, base_dir).logs())
+
+
+def recent_traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.recent_traces(Tables(spark, base_dir).logs(), TRACE_TERMS, TRACE_ROWS)
+
+
+def alert_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    logs = Tables(spark, base_dir).logs()
+    return mo.alert_incidents(mo.error_rate_alerts(logs), mo.latency_p95_alerts(logs))
+
+
+def tool_latency_by_operation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.tool_latency_by_operation(Tables(spark, base_dir).logs())
+
+
+def client_usage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.client_usage_daily(Tables(spark, base_dir).logs())
+
+
+def agent_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.agent_sessions(Tables(spark, base_dir).logs())
+
+
+def daily_active_clients_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.daily_active_clients_approx(Tables(spark, base_dir).logs())
