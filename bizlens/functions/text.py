@@ -7,9 +7,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc_lower(values: pd.Series) -> pd.Series:
     """Unicode NFKC normalisation followed by lower-casing.
 
@@ -23,7 +24,7 @@ def nfkc_lower(values: pd.Series) -> pd.Series:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc(values: pd.Series) -> pd.Series:
     """Unicode NFKC normalisation (full-width letters and digits become ASCII)."""
     return values.map(lambda v: unicodedata.normalize("NFKC", v), na_action="ignore")
