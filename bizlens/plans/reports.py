@@ -256,10 +256,6 @@ def redact_log_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 CATALOG_QUERY = "在庫 スナップショット snapshot"
 
 
-def read_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ca.read_dictionary(Tables(spark, base_dir).dictionary_files())
-
-
 def get_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     return ca.get_metadata(Tables(spark, base_dir).dictionary_files()).tables
 

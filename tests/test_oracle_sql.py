@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bizlens.plans import reports
+from bizlens.plans import jobs, reports
 from bizlens.plans.oracles import oracle_sql
 
 from .compare import diff, duckdb_rows, normalise
@@ -20,6 +20,7 @@ def test_report_matches_sql(spark, name, folder):
     from .conftest import data_root
 
     base = os.path.join(data_root(), folder)
-    actual = normalise(getattr(reports, name)(spark, base).collect())
+    report = getattr(reports, name, None) or getattr(jobs, name)
+    actual = normalise(report(spark, base).collect())
     expected = normalise(duckdb_rows(base, oracle_sql()[name]))
     assert actual == expected, diff(expected, actual)
