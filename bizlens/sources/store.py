@@ -31,13 +31,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def list_folders(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
     fs, _ = _fs(spark, path)
     jvm = spark.sparkContext._jvm
@@ -67,7 +72,7 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version, or None if there is none."""
-    names = sorted(n for n in _children(spark, root) if n.startswith(VERSION))
+    names = sorted(n for n in list_folders(spark, root) if n.startswith(VERSION))
     for name in reversed(names):
         path = f"{root.rstrip('/')}/{name}"
         if _committed(spark, path):
@@ -96,11 +101,11 @@ def committed_partitions(spark: SparkSession, root: str, column: str) -> dict[st
     """Newest committed load folder of every partition value."""
     found = {}
     prefix = f"{column}="
-    for part in _children(spark, root):
+    for part in list_folders(spark, root):
         if not part.startswith(prefix):
             continue
         part_path = f"{root.rstrip('/')}/{part}"
-        loads = sorted(n for n in _children(spark, part_path) if n.startswith(LOAD))
+        loads = sorted(n for n in list_folders(spark, part_path) if n.startswith(LOAD))
         for name in reversed(loads):
             if _committed(spark, f"{part_path}/{name}"):
                 found[part[len(prefix):]] = f"{part_path}/{name}"
