@@ -168,5 +168,17 @@ EMBEDDINGS = TableSpec(
 )
 
 BUSINESS_TABLES = (PRODUCTS, WAREHOUSES, STOCK, CUSTOMERS, ORDERS, LINES)
+
+# Column defaults declared by the table DDL, applied to columns a bulk insert
+# omits. "now" is the load time in whole UTC seconds; ids are generated.
+NOW = "now"
+DEFAULTS = {
+    PRODUCTS.name: {"unit": "個", "is_active": True, "created_at": NOW, "updated_at": NOW},
+    WAREHOUSES.name: {"is_active": True, "created_at": NOW},
+    STOCK.name: {"quantity_on_hand": 0, "quantity_reserved": 0, "last_updated_at": NOW},
+    CUSTOMERS.name: {"credit_limit": 0, "is_active": True, "created_at": NOW, "updated_at": NOW},
+    ORDERS.name: {"status": "受付", "total_amount": 0, "created_at": NOW, "updated_at": NOW},
+    LINES.name: {"discount_rate": 0},
+}
 ALL_TABLES = {t.name: t for t in (*BUSINESS_TABLES, STATUS_LOG, SERVICE_LOGS, METRICS,
                                   DICTIONARY_FILES, EMBEDDINGS)}
