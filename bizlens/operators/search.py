@@ -58,8 +58,8 @@ def search_documents(
     """
     spark = docs.sparkSession
     counts, lengths = postings(docs)
-    n_docs = lengths.select(F.count(F.lit(1))).scalar()
-    avgdl = lengths.select(F.avg("dl")).scalar()
+    stats = lengths.select(F.struct(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl"))).scalar()
+    n_docs, avgdl = stats.getField("n"), stats.getField("avgdl")
     terms = (
         spark.createDataFrame([(query,)], "q string")
         .select(F.explode(F.array_distinct(search_tokens("q"))).alias("token"))
