@@ -87,13 +87,27 @@ class Metadata:
     entity_relationships: DataFrame
 
 
-def get_metadata(files: DataFrame, table_name: str | None = None) -> Metadata:
+def get_metadata(files: DataFrame, table_name: str | None = None, query: str | None = None) -> Metadata:
     """Summaries of documented tables, for choosing how to query and join.
 
-    With ``table_name`` only that table (case-sensitive) is returned, and its
-    column list is included as JSON text. Missing text fields are '' and
-    missing lists '[]'.
+    With ``query``, the best search hits answer (source 'search', with rank
+    and score) when there are any. Otherwise, with ``table_name`` only that
+    table (case-sensitive) is returned, with its column list as JSON text;
+    without it every named entry is. Missing text fields are '' and missing
+    lists '[]'.
     """
+    if query:
+        from bizlens.operators.search import search_documents
+
+        docs = build_search_documents(files)
+        hits = search_documents(docs, query, k=5, table_name=table_name)
+        if not hits.isEmpty():
+            summary = docs.select("id", "display_name", "description", "business_context")
+            answer = hits.join(summary, "id").select(
+                F.col("id").alias("name"), "display_name", "description", "business_context", "rank", "score",
+                F.lit("search").alias("source"),
+            )
+            return Metadata(answer, _entity_relationships(files))
     entries = dictionary_entries(files).filter(F.col("alt_name").isNotNull())
     if table_name:
         entries = entries.filter(F.col("alt_name") == F.lit(table_name))
@@ -109,13 +123,17 @@ def get_metadata(files: DataFrame, table_name: str | None = None) -> Metadata:
         cols["columns"] = F.coalesce(F.to_json(_get("entry", "$.columns", "variant")), F.lit("[]"))
     cols["source"] = F.lit("local_dictionary")
     tables = entries.select(*[c.alias(n) for n, c in cols.items()])
-    relationships = (
+    return Metadata(tables, _entity_relationships(files))
+
+
+def _entity_relationships(files: DataFrame) -> DataFrame:
+    """The join recipes (``entity_relationships``) of every valid file, as JSON text."""
+    return (
         parsed_files(files)
         .filter("valid")
         .select("file_name", F.to_json(_get("doc", "$.entity_relationships", "variant")).alias("entity_relationships"))
         .filter(F.col("entity_relationships").isNotNull())
     )
-    return Metadata(tables, relationships)
 
 
 def _lines(array: Column, render) -> Column:

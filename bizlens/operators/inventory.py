@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.text import contains_folded
-from bizlens.schemas import STOCK
+from bizlens.functions.status import is_cancelled
+from bizlens.schemas import LINES, ORDERS, STOCK
 from bizlens.sources.tables import distinct_rows
 
 INVENTORY_COLUMNS = [
@@ -293,3 +294,33 @@ def computed_columns_stock(stock: DataFrame) -> DataFrame:
     """Available quantity of every distinct stock row, unclamped."""
     rows = distinct_rows(stock, STOCK)
     return rows.select("inventory_id", available(rows).alias("quantity_available"))
+
+
+def inactive_stock(
+    stock: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame, as_of: date | str, days: int = 90
+) -> DataFrame:
+    """Active products holding stock at the latest snapshot that sold nothing recently.
+
+    A product sold if a line of a non-cancelled order dated within ``days``
+    days up to ``as_of`` names it. Stock is summed per product over all
+    warehouses first; sold products are found with a semi-join on the small
+    set of recently ordered product ids.
+    """
+    today = F.lit(str(as_of)).cast("date")
+    recent = distinct_rows(
+        orders.filter(F.col("order_date").between(F.date_sub(today, days), today) & ~is_cancelled("status")),
+        ORDERS,
+    ).select("order_id")
+    sold = distinct_rows(lines, LINES).join(recent, "order_id", "left_semi").select("product_id").distinct()
+    held = (
+        snapshot_rows(stock)
+        .groupBy("product_id", "snapshot_date")
+        .agg(F.sum(F.col("quantity_on_hand").cast("long")).alias("on_hand"))
+        .filter(F.col("on_hand") > 0)
+    )
+    return (
+        held.join(sold, "product_id", "left_anti")
+        .join(products.filter(F.col("is_active")).select("product_id", "product_code", "product_name", "category"),
+              "product_id")
+        .select("product_id", "product_code", "product_name", "category", "snapshot_date", "on_hand")
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import status as st
-from bizlens.schemas import LINES, ORDERS
+from bizlens.schemas import LINES, ORDERS, STATUS_LOG
 from bizlens.sources.tables import distinct_rows
 
 AMOUNT_SUM = "decimal(24,2)"
@@ -427,3 +427,50 @@ def top_customer_trend(
             F.sum("total_amount").cast(AMOUNT_SUM).alias("total_amount"),
         )
     )
+
+
+def order_fulfilment_times(orders: DataFrame) -> DataFrame:
+    """Days from order to shipment per order month, for shipped and completed orders.
+
+    Orders need a shipped date. Median and 95th percentile are exact (the
+    smallest value with at least that share of orders at or below it), kept
+    as a value-to-count map per month, so memory follows distinct day counts.
+    """
+    kept = distinct_rows(
+        orders.filter(st.status_key("status").isin("shipped", "completed") & F.col("shipped_date").isNotNull()),
+        ORDERS,
+    )
+    days = F.datediff("shipped_date", "order_date").alias("days")
+    return (
+        kept.select(F.date_format("order_date", "yyyy-MM").alias("year_month"), days)
+        .groupBy("year_month")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").cast("int").alias("median_days"),
+            F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY days)").cast("int").alias("p95_days"),
+            F.max("days").alias("max_days"),
+        )
+    )
+
+
+def status_dwell_times(history: DataFrame) -> DataFrame:
+    """Hours orders stay in each status before their next change, per status.
+
+    Changes are ordered per order by time, then change id; the stay in a
+    status ends at the order's next change. The last status of an order has
+    no end and is not counted. Statuses are reported under their stored
+    Japanese value. The ordering window is per order, a handful of rows.
+    """
+    rows = distinct_rows(history, STATUS_LOG)
+    order = Window.partitionBy("order_id").orderBy("changed_at", "change_id")
+    stays = rows.select(
+        st.canonical_status("status").alias("status"),
+        ((F.unix_micros(F.lead("changed_at").over(order)) - F.unix_micros("changed_at")) / 3_600_000_000).alias(
+            "hours"
+        ),
+    ).filter(F.col("hours").isNotNull())
+    return stays.groupBy("status").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("median_hours"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY hours)").alias("p95_hours"),
+    )

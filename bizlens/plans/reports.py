@@ -330,3 +330,22 @@ def agent_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_active_clients_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return mo.daily_active_clients_approx(Tables(spark, base_dir).logs())
+
+
+# Operations reports -------------------------------------------------------
+
+# Products without sales for this many days before the report date count as inactive.
+INACTIVE_DAYS = 90
+
+
+def order_fulfilment_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sa.order_fulfilment_times(Tables(spark, base_dir).orders())
+
+
+def status_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sa.status_dwell_times(Tables(spark, base_dir).status_log())
+
+
+def inactive_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return inv.inactive_stock(t.stock(), t.products(), t.orders(), t.lines(), REPORT_DATE, INACTIVE_DAYS)
