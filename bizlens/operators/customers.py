@@ -224,8 +224,10 @@ def connected_components(links: DataFrame, checkpoint_every: int = 1, max_rounds
     a huge number of accounts costs one partially aggregated group. Rounds
     repeat until no label changes; each round's labels are checkpointed to
     the shared checkpoint folder so lineage stays short and lost executors
-    recompute only the last round.
+    recompute only the last round. The link table itself is checkpointed
+    once, so the normalisation behind it runs a single time.
     """
+    links = links.checkpoint()
     labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     rounds = 0
     while True:

@@ -60,13 +60,15 @@ def check_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, broken rule and distinct failing row.
 
     ``tables`` maps business-table names to their DataFrames; ``row_key`` is
-    the row's first column as text.
+    the row's first column as text. Exact copies of a row break the same
+    rules under the same key, so the rows are not de-duplicated first: only
+    the (usually few) violations are, in the final distinct.
     """
     parts = []
     for spec in schemas.BUSINESS_TABLES:
         if spec.name not in tables:
             continue
-        rows = distinct_rows(tables[spec.name], spec)
+        rows = tables[spec.name]
         parts.append(
             rows.select(
                 F.lit(spec.name).alias("table_name"),
@@ -99,29 +101,32 @@ def _key_text(df: DataFrame, column: str) -> Column:
 
 
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Key values shared by two or more distinct rows, per table and key."""
+    """Key values shared by two or more distinct rows, per table and key.
+
+    All keys of a table are checked in one pass: every distinct row emits
+    one (key name, key value) pair per key, and a single partially
+    aggregated count finds the values that occur more than once.
+    """
     parts = []
     for spec in schemas.BUSINESS_TABLES:
         if spec.name not in tables:
             continue
         rows = distinct_rows(tables[spec.name], spec)
+        pairs = []
         for key in UNIQUE_KEYS[spec.name]:
-            value = F.concat_ws("|", *[_key_text(rows, k) for k in key])
             complete = F.lit(True)
             for k in key:
                 complete = complete & F.col(k).isNotNull()
-            parts.append(
-                rows.filter(complete)
-                .groupBy(value.alias("key_value"))
-                .agg(F.count(F.lit(1)).alias("row_count"))
-                .filter(F.col("row_count") >= 2)
-                .select(
-                    F.lit(spec.name).alias("table_name"),
-                    F.lit("|".join(key)).alias("key_name"),
-                    "key_value",
-                    "row_count",
-                )
-            )
+            value = F.when(complete, F.concat_ws("|", *[_key_text(rows, k) for k in key]))
+            pairs.append(F.struct(F.lit("|".join(key)).alias("key_name"), value.alias("key_value")))
+        parts.append(
+            rows.select(F.explode(F.array(*pairs)).alias("k"))
+            .filter(F.col("k.key_value").isNotNull())
+            .groupBy("k.key_name", "k.key_value")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .filter(F.col("row_count") >= 2)
+            .select(F.lit(spec.name).alias("table_name"), "key_name", "key_value", "row_count")
+        )
     return _union(parts)
 
 
@@ -136,12 +141,16 @@ REFERENCES = (
 
 
 def check_references(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Child rows whose foreign key has no parent row (parent flags ignored)."""
+    """Child rows whose foreign key has no parent row (parent flags ignored).
+
+    Copies of a child row report the same key, so the final distinct over the
+    orphans replaces a de-duplication of the whole child table.
+    """
     parts = []
     for child, column, parent, parent_column in REFERENCES:
         spec = schemas.ALL_TABLES[child]
         parents = tables[parent].select(F.col(parent_column).alias(column))
-        orphans = distinct_rows(tables[child], spec).join(parents, column, "left_anti")
+        orphans = tables[child].select(spec.key, column).join(parents, column, "left_anti")
         parts.append(
             orphans.select(
                 F.lit(child).alias("table_name"),
