@@ -85,7 +85,9 @@ def query_customer_orders_summary(
         & ~st.is_cancelled("status")
     )
     is_open = st.is_open("status")
-    per_customer = distinct_rows(kept, ORDERS).groupBy("customer_id").agg(
+    per_customer = distinct_rows(kept, ORDERS, "customer_id", "order_date", "status", "total_amount").groupBy(
+        "customer_id"
+    ).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("total_amount").alias("total_amount"),
         F.max("order_date").alias("latest_order_date"),
@@ -109,7 +111,9 @@ def query_customer_orders_summary(
 
 def open_amounts(orders: DataFrame) -> DataFrame:
     """Count and stored total of open (pending or processing) orders per customer."""
-    return distinct_rows(orders.filter(st.is_open("status")), ORDERS).groupBy("customer_id").agg(
+    return distinct_rows(orders.filter(st.is_open("status")), ORDERS, "customer_id", "total_amount").groupBy(
+        "customer_id"
+    ).agg(
         F.count(F.lit(1)).alias("open_orders"), F.sum("total_amount").alias("open_amount")
     )
 
@@ -133,7 +137,7 @@ def latest_orders(orders: DataFrame) -> DataFrame:
     """Each customer's newest order: greatest date, then greatest order id."""
     newest = F.max(F.struct("order_date", "order_id", "order_number", "status")).alias("latest")
     return (
-        distinct_rows(orders, ORDERS)
+        distinct_rows(orders, ORDERS, "customer_id", "order_date", "order_number", "status")
         .groupBy("customer_id")
         .agg(newest)
         .select("customer_id", "latest.order_id", "latest.order_number", "latest.order_date",

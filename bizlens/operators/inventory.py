@@ -40,14 +40,20 @@ def latest_date(stock: DataFrame) -> Column:
     return stock.select(F.max("snapshot_date")).scalar()
 
 
-def snapshot_rows(stock: DataFrame, snapshot_date: date | str | None = None) -> DataFrame:
+QUANTITIES = ("product_id", "warehouse_id", "snapshot_date", "quantity_on_hand", "quantity_reserved")
+
+
+def snapshot_rows(
+    stock: DataFrame, snapshot_date: date | str | None = None, columns: tuple[str, ...] = ()
+) -> DataFrame:
     """Distinct stock rows of one date, by default the table-wide latest date.
 
     The latest date is found before any other filter, and rows of earlier
-    dates are never carried forward.
+    dates are never carried forward. ``columns`` narrows the rows (see
+    ``distinct_rows``); by default every column is kept.
     """
     day = F.lit(snapshot_date).cast("date") if snapshot_date else latest_date(stock)
-    return distinct_rows(stock.filter(F.col("snapshot_date") == day), STOCK)
+    return distinct_rows(stock.filter(F.col("snapshot_date") == day), STOCK, *columns)
 
 
 def inventory_snapshot(stock: DataFrame, snapshot_date: date | str | None = None) -> DataFrame:
@@ -97,7 +103,7 @@ def query_inventory(
     ``include_zero_stock``, which also admits negative availability.
     ``limit`` caps the sorted result (1..500); ``None`` returns every row.
     """
-    rows = with_available(snapshot_rows(stock, snapshot_date))
+    rows = with_available(snapshot_rows(stock, snapshot_date, QUANTITIES))
     if not include_zero_stock:
         rows = rows.filter(F.col("quantity_available") > 0)
     out = _stock_with_attributes(rows, products, warehouses, category, product_name_keyword)
@@ -132,7 +138,7 @@ def low_stock(
     warehouse_id: int | None = None,
 ) -> DataFrame:
     """Active products with availability at or below ``threshold`` at the latest snapshot."""
-    rows = with_available(snapshot_rows(stock)).filter(F.col("quantity_available") <= threshold)
+    rows = with_available(snapshot_rows(stock, None, QUANTITIES)).filter(F.col("quantity_available") <= threshold)
     if warehouse_id is not None:
         rows = rows.filter(F.col("warehouse_id") == F.lit(warehouse_id))
     out = _stock_with_attributes(rows, products, warehouses, category, None)
@@ -156,7 +162,7 @@ def query_inventory_trend(
     """
     months = max(1, min(int(months), 12))
     start = F.add_months(latest_date(stock), -months)
-    rows = distinct_rows(stock.filter(F.col("snapshot_date") >= start), STOCK)
+    rows = distinct_rows(stock.filter(F.col("snapshot_date") >= start), STOCK, *QUANTITIES)
     prods = products.filter(F.col("is_active")).select(
         "product_id", "product_code", "product_name", "category"
     )
@@ -182,7 +188,7 @@ def query_inventory_trend(
 
 def stock_by_category(stock: DataFrame, products: DataFrame) -> DataFrame:
     """On-hand stock per category at the latest snapshot, any product status."""
-    rows = snapshot_rows(stock).groupBy("product_id").agg(
+    rows = snapshot_rows(stock, None, ("product_id", "quantity_on_hand")).groupBy("product_id").agg(
         F.sum(F.col("quantity_on_hand").cast("long")).alias("on_hand")
     )
     return (
@@ -200,7 +206,7 @@ def stock_by_warehouse(
     Stock is aggregated per warehouse before the join, so only one row per
     warehouse meets the warehouse attributes.
     """
-    totals = snapshot_rows(stock, snapshot_date).groupBy("warehouse_id").agg(
+    totals = snapshot_rows(stock, snapshot_date, QUANTITIES).groupBy("warehouse_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("quantity_on_hand").cast("long")).alias("total_on_hand"),
         F.sum(F.col("quantity_reserved").cast("long")).alias("total_reserved"),
@@ -232,7 +238,9 @@ def stock_month_over_month(stock: DataFrame, products: DataFrame) -> DataFrame:
     the series need no ordering step.
     """
     dates = month_end_dates(stock).select("snapshot_date")
-    rows = distinct_rows(stock.join(dates, "snapshot_date", "left_semi"), STOCK)
+    rows = distinct_rows(
+        stock.join(dates, "snapshot_date", "left_semi"), STOCK, "snapshot_date", "product_id", "quantity_on_hand"
+    )
     per_product = rows.groupBy(
         F.trunc("snapshot_date", "month").alias("month"), "product_id"
     ).agg(
@@ -292,7 +300,7 @@ def snapshot_coverage(stock: DataFrame) -> DataFrame:
 
 def computed_columns_stock(stock: DataFrame) -> DataFrame:
     """Available quantity of every distinct stock row, unclamped."""
-    rows = distinct_rows(stock, STOCK)
+    rows = distinct_rows(stock, STOCK, "quantity_on_hand", "quantity_reserved")
     return rows.select("inventory_id", available(rows).alias("quantity_available"))
 
 
@@ -310,10 +318,11 @@ def inactive_stock(
     recent = distinct_rows(
         orders.filter(F.col("order_date").between(F.date_sub(today, days), today) & ~is_cancelled("status")),
         ORDERS,
-    ).select("order_id")
-    sold = distinct_rows(lines, LINES).join(recent, "order_id", "left_semi").select("product_id").distinct()
+        "order_id",
+    )
+    sold = lines.select("order_id", "product_id").join(recent, "order_id", "left_semi").select("product_id").distinct()
     held = (
-        snapshot_rows(stock)
+        snapshot_rows(stock, None, QUANTITIES)
         .groupBy("product_id", "snapshot_date")
         .agg(F.sum(F.col("quantity_on_hand").cast("long")).alias("on_hand"))
         .filter(F.col("on_hand") > 0)

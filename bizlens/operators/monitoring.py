@@ -37,9 +37,13 @@ SLOW_SQL_MS = 1000
 
 
 def unique_logs(logs: DataFrame, *columns: str) -> DataFrame:
-    """Project to ``columns`` (plus log_id) and keep one row per log_id."""
+    """Project to ``columns`` (plus log_id) and keep one row per log_id.
+
+    Rows sharing a log_id are exact copies, so a hash distinct over the
+    projection (which keeps log_id) removes exactly the copies.
+    """
     cols = ["log_id", *[c for c in columns if c != "log_id"]]
-    return logs.select(*cols).dropDuplicates(["log_id"])
+    return logs.select(*cols).distinct()
 
 
 def client_key(df: DataFrame) -> Column:
@@ -226,7 +230,7 @@ def retention_kept(as_of: datetime | str) -> Column:
 
 def apply_log_policy(logs: DataFrame, as_of: datetime | str) -> DataFrame:
     """Rows the retention policy keeps, one per log_id, all columns."""
-    return logs.filter(retention_kept(as_of)).dropDuplicates(["log_id"])
+    return logs.filter(retention_kept(as_of)).distinct()
 
 
 def alert_incidents(error_windows: DataFrame, latency_windows: DataFrame) -> DataFrame:

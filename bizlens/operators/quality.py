@@ -168,11 +168,11 @@ def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     sum is rounded half up to cents, and the small per-order aggregate is
     joined back to the orders on the key both sides are partitioned by.
     """
-    rows = distinct_rows(lines, schemas.LINES)
+    rows = distinct_rows(lines, schemas.LINES, "order_id", "quantity", "unit_price", "discount_rate")
     totals = rows.groupBy("order_id").agg(
         F.round(F.coalesce(F.sum(line_amount(rows)), F.lit(0)), 2).cast("decimal(38,2)").alias("lines_total")
     )
-    heads = distinct_rows(orders, schemas.ORDERS).select("order_id", "order_number", "total_amount")
+    heads = distinct_rows(orders, schemas.ORDERS, "order_number", "total_amount")
     joined = heads.join(totals, "order_id", "left")
     issue = F.when(F.col("lines_total").isNull(), F.lit("no_lines")).when(
         F.col("total_amount") != F.col("lines_total"), F.lit("mismatch")
@@ -191,7 +191,7 @@ def check_status_transitions(history: DataFrame) -> DataFrame:
     compared with the one before it. The window is partitioned by order, and
     an order has only a handful of changes.
     """
-    rows = distinct_rows(history, schemas.STATUS_LOG)
+    rows = distinct_rows(history, schemas.STATUS_LOG, "order_id", "changed_at", "status")
     order = Window.partitionBy("order_id").orderBy("changed_at", "change_id")
     pairs = rows.select(
         "order_id", "change_id", "changed_at",

@@ -49,7 +49,7 @@ def quarter_range(
 def sales_orders_in_range(orders: DataFrame, start: Column, end: Column) -> DataFrame:
     """Distinct non-cancelled orders dated within [start, end]."""
     kept = orders.filter(F.col("order_date").between(start, end) & ~st.is_cancelled("status"))
-    return distinct_rows(kept, ORDERS)
+    return distinct_rows(kept, ORDERS, "customer_id", "order_date", "total_amount")
 
 
 def _clamp(value: int, low: int, high: int) -> int:
@@ -107,7 +107,9 @@ def sales_by_category(
     """
     start, end = quarter_range(as_of, date_from, date_to)
     kept = sales_orders_in_range(orders, start, end).select("order_id")
-    order_lines = distinct_rows(lines, LINES).join(kept, "order_id", "left_semi")
+    order_lines = distinct_rows(lines, LINES, "order_id", "product_id", "quantity", "unit_price", "discount_rate").join(
+        kept, "order_id", "left_semi"
+    )
     per_product = order_lines.groupBy("order_id", "product_id").agg(
         F.sum(F.col("quantity").cast("long")).alias("quantity"),
         F.sum(line_amount(order_lines)).alias("amount"),
@@ -207,7 +209,10 @@ def query_orders(
     if customer_code:
         accounts = accounts.filter(F.col("customer_code") == F.lit(customer_code))
     out = (
-        distinct_rows(kept, ORDERS)
+        distinct_rows(
+            kept, ORDERS, "order_number", "customer_id", "order_date", "required_date", "shipped_date", "status",
+            "total_amount",
+        )
         .join(accounts, "customer_id")
         .select(
             "order_number", "customer_code", "company_name", "prefecture", "sales_rep_name",
@@ -222,7 +227,7 @@ def query_orders(
 
 def lifetime_sales_by_company(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """All-time header totals per company name as stored, any status."""
-    per_customer = distinct_rows(orders, ORDERS).groupBy("customer_id").agg(
+    per_customer = distinct_rows(orders, ORDERS, "customer_id", "total_amount").groupBy("customer_id").agg(
         F.sum("total_amount").alias("amount")
     )
     return (
@@ -235,7 +240,7 @@ def lifetime_sales_by_company(orders: DataFrame, customers: DataFrame) -> DataFr
 
 def sales_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Quantity and line amount per product name over all lines, largest quantity first."""
-    rows = distinct_rows(lines, LINES)
+    rows = distinct_rows(lines, LINES, "product_id", "quantity", "unit_price", "discount_rate")
     per_product = rows.groupBy("product_id").agg(
         F.sum(F.col("quantity").cast("long")).alias("qty"),
         F.sum(line_amount(rows)).alias("amount"),
@@ -280,7 +285,7 @@ def sales_by_rep(
 def orders_by_status(orders: DataFrame) -> DataFrame:
     """Order count and stored amount per status; aliases count under the stored value."""
     return (
-        distinct_rows(orders, ORDERS)
+        distinct_rows(orders, ORDERS, "status", "total_amount")
         .groupBy(st.canonical_status("status").alias("status"))
         .agg(
             F.count(F.lit(1)).alias("order_count"),
@@ -293,7 +298,7 @@ def overdue_orders(orders: DataFrame, as_of: date | str) -> DataFrame:
     """Unshipped orders whose required date is on or before as_of, any status."""
     today = _day(as_of)
     late = orders.filter((F.col("required_date") <= today) & F.col("shipped_date").isNull())
-    return distinct_rows(late, ORDERS).select(
+    return distinct_rows(late, ORDERS, "order_number", "customer_id", "required_date", "status").select(
         "order_id", "order_number", "customer_id", "required_date", "status",
         F.datediff(today, F.col("required_date")).alias("days_overdue"),
     )
@@ -303,10 +308,10 @@ def order_lines_detail(
     lines: DataFrame, orders: DataFrame, products: DataFrame, order_number: str | None = None
 ) -> DataFrame:
     """Lines with order number, product and computed amount; orphan lines drop out."""
-    heads = distinct_rows(orders, ORDERS).select("order_id", "order_number")
+    heads = distinct_rows(orders, ORDERS, "order_number")
     if order_number:
         heads = heads.filter(F.col("order_number") == F.lit(order_number))
-    rows = distinct_rows(lines, LINES)
+    rows = distinct_rows(lines, LINES, "order_id", "line_number", "product_id", "quantity", "unit_price", "discount_rate")
     return (
         rows.join(heads, "order_id")
         .join(products.select("product_id", "product_code", "product_name"), "product_id")
@@ -324,7 +329,9 @@ def price_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     price, or stays NULL when the product is unknown.
     """
     catalogue = products.select("product_id", F.col("unit_price").alias("catalog_price"))
-    rows = distinct_rows(lines, LINES).join(catalogue, "product_id", "left")
+    rows = distinct_rows(lines, LINES, "product_id", "quantity", "unit_price", "discount_rate").join(
+        catalogue, "product_id", "left"
+    )
     priced = rows.withColumns(
         {
             "priced_from_catalog": F.col("unit_price").isNull() & F.col("catalog_price").isNotNull(),
@@ -337,7 +344,7 @@ def price_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def computed_columns_lines(lines: DataFrame) -> DataFrame:
-    rows = distinct_rows(lines, LINES)
+    rows = distinct_rows(lines, LINES, "quantity", "unit_price", "discount_rate")
     return rows.select("item_id", line_amount(rows).alias("line_amount"))
 
 
@@ -374,9 +381,7 @@ def customer_order_history(orders: DataFrame) -> DataFrame:
     that customer, taken from the small per-day aggregate. No task ever holds
     more than one customer-day of orders.
     """
-    kept = distinct_rows(orders.filter(~st.is_cancelled("status")), ORDERS).select(
-        "customer_id", "order_id", "order_date", "total_amount"
-    )
+    kept = distinct_rows(orders.filter(~st.is_cancelled("status")), ORDERS, "customer_id", "order_date", "total_amount")
     daily = kept.groupBy("customer_id", "order_date").agg(F.sum("total_amount").alias("day_total"))
     earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
         Window.unboundedPreceding, -1
@@ -438,7 +443,7 @@ def order_fulfilment_times(orders: DataFrame) -> DataFrame:
     """
     kept = distinct_rows(
         orders.filter(st.status_key("status").isin("shipped", "completed") & F.col("shipped_date").isNotNull()),
-        ORDERS,
+        ORDERS, "order_date", "shipped_date",
     )
     days = F.datediff("shipped_date", "order_date").alias("days")
     return (
@@ -461,7 +466,7 @@ def status_dwell_times(history: DataFrame) -> DataFrame:
     no end and is not counted. Statuses are reported under their stored
     Japanese value. The ordering window is per order, a handful of rows.
     """
-    rows = distinct_rows(history, STATUS_LOG)
+    rows = distinct_rows(history, STATUS_LOG, "order_id", "changed_at", "status")
     order = Window.partitionBy("order_id").orderBy("changed_at", "change_id")
     stays = rows.select(
         st.canonical_status("status").alias("status"),

@@ -164,7 +164,7 @@ def merge_status(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 def apply_status_changes_into(spark: SparkSession, orders: DataFrame, history: DataFrame, table_root: str) -> DataFrame:
     """Rewrite the orders table, as a new version, with every order's latest status."""
-    changes = latest_changes(distinct_rows(history, schemas.STATUS_LOG))
+    changes = latest_changes(distinct_rows(history, schemas.STATUS_LOG, "order_id", "changed_at", "status"))
     path = store.write_version(merge_status(orders, changes), table_root)
     return spark.read.parquet(path)
 

@@ -242,7 +242,7 @@ def check_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 # Personal data -------------------------------------------------------------
 
 def redact_order_notes(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders = distinct_rows(Tables(spark, base_dir).orders(), schemas.ORDERS)
+    orders = distinct_rows(Tables(spark, base_dir).orders(), schemas.ORDERS, "notes")
     return orders.select("order_id", redact_text("notes").alias("notes"))
 
 

@@ -24,18 +24,22 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(table_path(base_dir, name))
 
 
-def distinct_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Keep exactly repeated rows once.
-
-    Tables whose copies share a key are de-duplicated on that key alone: the
-    shuffle hashes one column instead of the whole row, and the result is
-    already partitioned for the joins on that key that usually follow.
-    Filters should be applied before this call; because the removed rows are
-    exact copies, filtering first returns the same rows and shuffles fewer.
+def distinct_rows(df: DataFrame, spec: TableSpec, *columns: str) -> DataFrame:
+    """Keep exactly repeated rows once, optionally narrowed to ``columns``.
+
+    With ``columns`` the rows are first projected to the table's key plus
+    those columns, so the de-duplication shuffle moves only what the caller
+    uses; keeping the key makes the narrowed distinct equal to the
+    projection of the full one. The distinct is a hash aggregate on the
+    projected columns (``dropDuplicates(key)`` would need ``first()`` over
+    text columns, which Spark can only run as a sort-based aggregate).
+    Filters belong before this call: the removed rows are exact copies, so
+    filtering first returns the same rows and shuffles fewer.
     """
-    if spec.copy_key and spec.copy_key in df.columns:
-        return df.dropDuplicates([spec.copy_key])
-    return df.dropDuplicates()
+    if columns:
+        key = spec.copy_key or spec.key
+        df = df.select(key, *[c for c in dict.fromkeys(columns) if c != key])
+    return df.distinct()
 
 
 class Tables:

@@ -167,7 +167,7 @@ class LogTableWriter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(["log_id"]).withColumn("event_date", F.to_date("ts")).persist()
+        rows = batch.distinct().withColumn("event_date", F.to_date("ts")).persist()
         try:
             dates = [r[0] for r in rows.select("event_date").distinct().collect()]
             if not dates:
@@ -228,7 +228,7 @@ def start_status_stream(
     sink = KeyedResultLog(changes_root, ["order_id"], order_by="rank")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        latest = latest_changes(distinct_rows(batch, schemas.STATUS_LOG)).withColumn(
+        latest = latest_changes(distinct_rows(batch, schemas.STATUS_LOG, "order_id", "changed_at", "status")).withColumn(
             "rank", F.struct("changed_at", "change_id")
         )
         sink.write_batch(latest, epoch_id)
