@@ -31,7 +31,7 @@ def nfkc(values: pd.Series) -> pd.Series:
 
 
 def fold_keyword(keyword: str) -> str:
-    """The driver-side counterpart of ``nfkc_lower`` for a search argument."""
+    """The same folding as ``nfkc_lower``, applied to a search argument in Python."""
     return unicodedata.normalize("NFKC", keyword).lower()
 
 
