@@ -134,14 +134,19 @@ def credit_exposure(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def latest_orders(orders: DataFrame) -> DataFrame:
-    """Each customer's newest order: greatest date, then greatest order id."""
-    newest = F.max(F.struct("order_date", "order_id", "order_number", "status")).alias("latest")
-    return (
-        distinct_rows(orders, ORDERS, "customer_id", "order_date", "order_number", "status")
-        .groupBy("customer_id")
-        .agg(newest)
-        .select("customer_id", "latest.order_id", "latest.order_number", "latest.order_date",
-                "latest.status")
+    """Each customer's newest order: greatest date, then greatest order id.
+
+    Two numeric hash aggregations find it — the largest id per customer and
+    day, then the id of the latest day per customer — so a customer with a
+    huge share of orders is reduced map-side like any other. The winning ids
+    are joined back on ``order_id``, the key the de-duplicated orders are
+    already partitioned by.
+    """
+    rows = distinct_rows(orders, ORDERS, "customer_id", "order_date", "order_number", "status")
+    per_day = rows.groupBy("customer_id", "order_date").agg(F.max("order_id").alias("order_id"))
+    newest = per_day.groupBy("customer_id").agg(F.max_by("order_id", "order_date").alias("order_id"))
+    return newest.join(rows.select("order_id", "order_number", "order_date", "status"), "order_id").select(
+        "customer_id", "order_id", "order_number", "order_date", "status"
     )
 
 

@@ -191,7 +191,7 @@ def check_status_transitions(history: DataFrame) -> DataFrame:
     compared with the one before it. The window is partitioned by order, and
     an order has only a handful of changes.
     """
-    rows = distinct_rows(history, schemas.STATUS_LOG, "order_id", "changed_at", "status")
+    rows = distinct_rows(history, schemas.STATUS_LOG, "order_id", "changed_at", "status", by="order_id")
     order = Window.partitionBy("order_id").orderBy("changed_at", "change_id")
     pairs = rows.select(
         "order_id", "change_id", "changed_at",

@@ -466,7 +466,7 @@ def status_dwell_times(history: DataFrame) -> DataFrame:
     no end and is not counted. Statuses are reported under their stored
     Japanese value. The ordering window is per order, a handful of rows.
     """
-    rows = distinct_rows(history, STATUS_LOG, "order_id", "changed_at", "status")
+    rows = distinct_rows(history, STATUS_LOG, "order_id", "changed_at", "status", by="order_id")
     order = Window.partitionBy("order_id").orderBy("changed_at", "change_id")
     stays = rows.select(
         st.canonical_status("status").alias("status"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens import schemas
@@ -138,20 +138,25 @@ def mask_pii(spark: SparkSession, base_dir: str) -> DataFrame:
 # Order status merge -------------------------------------------------------
 
 def latest_changes(history: DataFrame) -> DataFrame:
-    """Per order, the change with the greatest changed_at, then the greatest change id."""
-    newest = F.max(F.struct("changed_at", "change_id", "status"))
-    return history.groupBy("order_id").agg(newest.alias("c")).select(
-        "order_id", F.col("c.changed_at").alias("changed_at"), F.col("c.change_id").alias("change_id"),
-        F.col("c.status").alias("new_status"),
+    """Per order, the change with the greatest changed_at, then the greatest change id.
+
+    A ranking window per order: an order has a handful of changes, and when
+    the history was de-duplicated by order the window needs no new shuffle.
+    """
+    newest_first = Window.partitionBy("order_id").orderBy(F.col("changed_at").desc(), F.col("change_id").desc())
+    return (
+        history.withColumn("position", F.row_number().over(newest_first))
+        .filter(F.col("position") == 1)
+        .select("order_id", "changed_at", "change_id", F.col("status").alias("new_status"))
     )
 
 
 def merge_status(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Orders with the status of their latest change; updated_at becomes the later time.
 
-    Both sides are keyed by order_id, so the join reuses the partitioning of
-    the de-duplication and of the per-order aggregate. Changes of unknown
-    orders are ignored.
+    Both sides come out of steps partitioned by order_id (the orders'
+    de-duplication and the per-order ranking), so the join adds no shuffle.
+    Changes of unknown orders are ignored.
     """
     merged = distinct_rows(orders, schemas.ORDERS).join(changes, "order_id", "left")
     return merged.withColumns(
@@ -164,7 +169,9 @@ def merge_status(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 def apply_status_changes_into(spark: SparkSession, orders: DataFrame, history: DataFrame, table_root: str) -> DataFrame:
     """Rewrite the orders table, as a new version, with every order's latest status."""
-    changes = latest_changes(distinct_rows(history, schemas.STATUS_LOG, "order_id", "changed_at", "status"))
+    changes = latest_changes(
+        distinct_rows(history, schemas.STATUS_LOG, "order_id", "changed_at", "status", by="order_id")
+    )
     path = store.write_version(merge_status(orders, changes), table_root)
     return spark.read.parquet(path)
 

@@ -24,21 +24,30 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(table_path(base_dir, name))
 
 
-def distinct_rows(df: DataFrame, spec: TableSpec, *columns: str) -> DataFrame:
+def distinct_rows(df: DataFrame, spec: TableSpec, *columns: str, by: str | None = None) -> DataFrame:
     """Keep exactly repeated rows once, optionally narrowed to ``columns``.
 
     With ``columns`` the rows are first projected to the table's key plus
     those columns, so the de-duplication shuffle moves only what the caller
     uses; keeping the key makes the narrowed distinct equal to the
-    projection of the full one. The distinct is a hash aggregate on the
-    projected columns (``dropDuplicates(key)`` would need ``first()`` over
-    text columns, which Spark can only run as a sort-based aggregate).
-    Filters belong before this call: the removed rows are exact copies, so
-    filtering first returns the same rows and shuffles fewer.
+    projection of the full one.
+
+    Copies share the table's key, so the rows are hash-partitioned on that
+    key (or on ``by``, another column copies share and that no large group
+    of rows shares) and the distinct runs as a hash aggregate inside each
+    partition: one shuffle, no sort, and the result stays partitioned for
+    the joins and windows on that key that follow. (``dropDuplicates(key)``
+    would need ``first()`` over text columns, which Spark can only run as a
+    sort-based aggregate.) Filters belong before this call: the removed rows
+    are exact copies, so filtering first returns the same rows and shuffles
+    fewer.
     """
+    key = spec.copy_key or spec.key
     if columns:
-        key = spec.copy_key or spec.key
-        df = df.select(key, *[c for c in dict.fromkeys(columns) if c != key])
+        df = df.select(key, *[c for c in dict.fromkeys([*columns, *([by] if by else [])]) if c != key])
+    spread = by or spec.copy_key
+    if spread:
+        df = df.repartition(spread)
     return df.distinct()
 
 

@@ -228,7 +228,8 @@ def start_status_stream(
     sink = KeyedResultLog(changes_root, ["order_id"], order_by="rank")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        latest = latest_changes(distinct_rows(batch, schemas.STATUS_LOG, "order_id", "changed_at", "status")).withColumn(
+        rows = distinct_rows(batch, schemas.STATUS_LOG, "order_id", "changed_at", "status", by="order_id")
+        latest = latest_changes(rows).withColumn(
             "rank", F.struct("changed_at", "change_id")
         )
         sink.write_batch(latest, epoch_id)
