@@ -333,3 +333,88 @@ def inactive_stock(
               "product_id")
         .select("product_id", "product_code", "product_name", "category", "snapshot_date", "on_hand")
     )
+
+
+def _units_sold(orders: DataFrame, lines: DataFrame, start: Column, end: Column) -> DataFrame:
+    """(product_id, order_date, quantity) of lines on non-cancelled orders dated in [start, end]."""
+    kept = distinct_rows(
+        orders.filter(F.col("order_date").between(start, end) & ~is_cancelled("status")), ORDERS, "order_date"
+    )
+    return distinct_rows(lines, LINES, "order_id", "product_id", "quantity").join(kept, "order_id").select(
+        "product_id", "order_date", "quantity"
+    )
+
+
+def stock_turnover(stock: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Units sold against average stock on hand, per product and calendar month.
+
+    Average stock is the mean, over the month's snapshot dates on which the
+    product is stocked, of its on-hand total across warehouses. Units sold
+    are line quantities of non-cancelled orders dated in the month (0 when
+    none). Turnover is units sold / average stock, NULL when that average is
+    not positive. Both sides are aggregated to (product, month) before the
+    join.
+    """
+    daily = distinct_rows(stock, STOCK, "product_id", "snapshot_date", "quantity_on_hand").groupBy(
+        "product_id", "snapshot_date"
+    ).agg(F.sum(F.col("quantity_on_hand").cast("long")).alias("on_hand"))
+    held = daily.groupBy("product_id", F.trunc("snapshot_date", "month").alias("month")).agg(
+        F.avg("on_hand").alias("avg_on_hand")
+    )
+    bounds = stock.select(F.min("snapshot_date").alias("lo"), F.max("snapshot_date").alias("hi"))
+    start = F.trunc(bounds.select("lo").scalar(), "month")
+    end = F.last_day(bounds.select("hi").scalar())
+    sold = (
+        _units_sold(orders, lines, start, end)
+        .groupBy("product_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum(F.col("quantity").cast("long")).alias("units_sold"))
+    )
+    return (
+        held.join(sold, ["product_id", "month"], "left")
+        .withColumn("units_sold", F.coalesce("units_sold", F.lit(0)).cast("long"))
+        .withColumn("turnover", F.when(F.col("avg_on_hand") > 0, F.col("units_sold") / F.col("avg_on_hand")))
+        .select("product_id", "month", "avg_on_hand", "units_sold", "turnover")
+    )
+
+
+def reorder_suggestions(
+    stock: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    lines: DataFrame,
+    as_of: date | str,
+    window_days: int = 30,
+    lead_time_days: int = 14,
+) -> DataFrame:
+    """Active products whose available stock will not last the supplier lead time.
+
+    Available stock is summed over warehouses at the latest snapshot; demand
+    is units sold on non-cancelled orders in the ``window_days`` days up to
+    ``as_of``, as a daily rate. Days of cover = available / daily rate. A
+    product is listed when it sold something in the window and its cover is
+    below ``lead_time_days`` (zero or negative availability included); the
+    suggested quantity brings cover back to twice the lead time.
+    """
+    today = F.lit(str(as_of)).cast("date")
+    available_now = snapshot_rows(stock, None, QUANTITIES).groupBy("product_id").agg(
+        F.sum((F.col("quantity_on_hand") - F.col("quantity_reserved")).cast("long")).alias("available")
+    )
+    sold = _units_sold(orders, lines, F.date_sub(today, window_days - 1), today).groupBy("product_id").agg(
+        F.sum(F.col("quantity").cast("long")).alias("units_sold")
+    )
+    rate = F.col("units_sold") / F.lit(float(window_days))
+    cover = F.col("available") / rate
+    return (
+        available_now.join(sold.filter(F.col("units_sold") > 0), "product_id")
+        .join(products.filter(F.col("is_active")).select("product_id", "product_code", "product_name", "category"),
+              "product_id")
+        .withColumn("daily_rate", rate)
+        .withColumn("days_of_cover", cover)
+        .filter(F.col("days_of_cover") < lead_time_days)
+        .withColumn(
+            "suggested_quantity",
+            F.ceil(F.col("daily_rate") * (2 * lead_time_days) - F.col("available")).cast("long"),
+        )
+        .select("product_id", "product_code", "product_name", "category", "available", "units_sold", "daily_rate",
+                "days_of_cover", "suggested_quantity")
+    )

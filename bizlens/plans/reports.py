@@ -349,3 +349,20 @@ def status_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
 def inactive_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return inv.inactive_stock(t.stock(), t.products(), t.orders(), t.lines(), REPORT_DATE, INACTIVE_DAYS)
+
+
+# Stock planning: days of sales looked back on, and the supplier lead time in days.
+DEMAND_WINDOW_DAYS = 30
+LEAD_TIME_DAYS = 14
+
+
+def stock_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return inv.stock_turnover(t.stock(), t.orders(), t.lines())
+
+
+def reorder_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return inv.reorder_suggestions(
+        t.stock(), t.products(), t.orders(), t.lines(), REPORT_DATE, DEMAND_WINDOW_DAYS, LEAD_TIME_DAYS
+    )
