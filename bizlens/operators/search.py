@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -234,7 +234,3 @@ def upsert_documents(index: DataFrame, batch: DataFrame, key: str = "id") -> tup
     )
     kept = index.join(good.select(key), key, "left_anti")
     return kept.unionByName(good.select(*index.columns)), counts
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)

@@ -7,8 +7,8 @@ import os
 from collections import Counter
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 import regex
 
 from bizlens.operators import catalog as ca
@@ -107,5 +107,12 @@ def test_embeddings_are_unit_vectors(spark):
         assert abs(math.sqrt(sum(x * x for x in r.embedding)) - 1) < 1e-5
 
 
-def test_embeddings_table_matches_oracle_count():
-    assert pq.read_metadata(os.path.join(data_root(), "sf0.01", "embeddings.parquet")).num_rows > 0
+def test_embedding_depends_only_on_the_document(spark):
+    docs = ca.build_search_documents(Tables(spark, os.path.join(data_root(), "sf0.01")).dictionary_files())
+    alone = {r.id: r.embedding for r in se.embed_documents(docs.limit(3)).collect()}
+    together = {r.id: r.embedding for r in se.embed_documents(docs).collect()}
+    assert alone and all(together[i] == v for i, v in alone.items())
+    twin = docs.limit(1).withColumn("id", F.concat(F.col("id"), F.lit("-copy")))
+    pair = {r.id: r.embedding for r in se.embed_documents(docs.limit(1).unionByName(twin)).collect()}
+    first, second = pair.values()
+    assert first == second
