@@ -108,30 +108,26 @@ def embed_documents(docs: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
     depends only on the document's own text, so documents embed in parallel
     and a document's vector never changes when others are added.
     """
-    tokens = document_text(docs).select("id", F.explode(search_tokens("text")).alias("token"))
+    # explode_outer keeps documents without tokens (one row with a NULL
+    # token), so they come out as zero vectors from the same single pass.
+    tokens = document_text(docs).select("id", F.explode_outer(search_tokens("text")).alias("token"))
+    present = F.col("token").isNotNull()
     slots = tokens.select(
         "id",
-        F.pmod(F.xxhash64("token"), F.lit(width)).cast("int").alias("slot"),
+        F.when(present, F.pmod(F.xxhash64("token"), F.lit(width))).cast("int").alias("slot"),
         F.when(F.pmod(F.hash("token"), F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("sign"),
     )
-    weights = slots.groupBy("id", "slot").agg(F.sum("sign").alias("w")).filter(F.col("w") != 0)
+    weights = slots.groupBy("id", "slot").agg(F.sum("sign").alias("w"))
+    kept = F.col("slot").isNotNull() & (F.col("w") != 0)
     per_doc = weights.groupBy("id").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "w"))).alias("m"),
-        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"),
+        F.map_from_entries(F.collect_list(F.when(kept, F.struct("slot", "w")))).alias("m"),
+        F.sqrt(F.sum(F.when(kept, F.col("w") * F.col("w")))).alias("norm"),
     )
     dense = F.transform(
         F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: (F.coalesce(F.element_at("m", i), F.lit(0.0)) / F.col("norm")).cast("float"),
-    )
-    embedded = per_doc.select("id", dense.alias("embedding"))
-    # Documents without any token get the zero vector.
-    return docs.select("id").join(embedded, "id", "left").select(
-        "id",
-        F.coalesce(
-            "embedding",
-            F.array_repeat(F.lit(0.0).cast("float"), width),
-        ).alias("embedding"),
+        lambda i: F.coalesce(F.try_divide(F.element_at("m", i), F.col("norm")), F.lit(0.0)).cast("float"),
     )
+    return per_doc.select("id", dense.alias("embedding"))
 
 
 NEIGHBOR_SCHEMA = T.StructType(

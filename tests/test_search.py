@@ -109,10 +109,19 @@ def test_embeddings_are_unit_vectors(spark):
 
 def test_embedding_depends_only_on_the_document(spark):
     docs = ca.build_search_documents(Tables(spark, os.path.join(data_root(), "sf0.01")).dictionary_files())
-    alone = {r.id: r.embedding for r in se.embed_documents(docs.limit(3)).collect()}
+    some = sorted(r.id for r in docs.select("id").collect())[:3]
+    alone = {r.id: r.embedding for r in se.embed_documents(docs.filter(F.col("id").isin(some))).collect()}
     together = {r.id: r.embedding for r in se.embed_documents(docs).collect()}
-    assert alone and all(together[i] == v for i, v in alone.items())
-    twin = docs.limit(1).withColumn("id", F.concat(F.col("id"), F.lit("-copy")))
-    pair = {r.id: r.embedding for r in se.embed_documents(docs.limit(1).unionByName(twin)).collect()}
-    first, second = pair.values()
-    assert first == second
+    assert set(alone) == set(some) and all(together[i] == v for i, v in alone.items())
+    one = docs.filter(F.col("id") == some[0])
+    twin = one.withColumn("id", F.concat(F.col("id"), F.lit("-copy")))
+    pair = {r.id: r.embedding for r in se.embed_documents(one.unionByName(twin)).collect()}
+    assert pair[some[0]] == pair[some[0] + "-copy"]
+
+
+def test_document_without_tokens_embeds_as_zero(spark):
+    # A made-up document whose text has no letters or digits.
+    docs = spark.createDataFrame([("blank", "-- ..", "", "", "", "", "")], ", ".join(
+        f"{c} string" for c in ["id", *se.SEARCH_FIELDS]))
+    (row,) = se.embed_documents(docs).collect()
+    assert row.id == "blank" and len(row.embedding) == se.EMBEDDING_WIDTH and not any(row.embedding)
