@@ -80,6 +80,7 @@ def clean_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
 
 
 def ingest_business_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate the six business tables, quarantine failing rows and write clean typed tables."""
     return ingest_business_tables_into(spark, base_dir, job_dir(spark, "ingest_business_tables"))[1]
 
 
@@ -119,6 +120,7 @@ def stock_load_summary(stored: DataFrame) -> DataFrame:
 
 
 def nightly_stock_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load stock date by date into a table partitioned by snapshot date; per-date totals."""
     stored = nightly_stock_load_into(spark, Tables(spark, base_dir).stock(), job_dir(spark, "nightly_stock_load"))
     return stock_load_summary(stored)
 
@@ -132,6 +134,7 @@ def mask_pii_into(spark: SparkSession, customers: DataFrame, table_root: str) ->
 
 
 def mask_pii(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the customer table with contact names, e-mails and phones masked."""
     return mask_pii_into(spark, Tables(spark, base_dir).customers(), job_dir(spark, "mask_pii"))
 
 
@@ -177,6 +180,7 @@ def apply_status_changes_into(spark: SparkSession, orders: DataFrame, history: D
 
 
 def apply_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite the orders table with each order's latest logged status."""
     t = Tables(spark, base_dir)
     merged = apply_status_changes_into(spark, t.orders(), t.status_log(), job_dir(spark, "apply_status_changes"))
     return merged.select("order_id", "status", "updated_at")
@@ -192,6 +196,7 @@ def apply_log_policy_into(spark: SparkSession, logs: DataFrame, as_of: str, tabl
 
 
 def apply_log_policy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite the log store keeping only what the retention policy keeps."""
     kept = apply_log_policy_into(
         spark, Tables(spark, base_dir).logs(), RETENTION_AS_OF, job_dir(spark, "apply_log_policy")
     )
@@ -271,6 +276,7 @@ def refresh_search_index_into(spark: SparkSession, files: DataFrame, index_root:
 
 
 def refresh_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the dictionary search index and report file and document counts."""
     files = Tables(spark, base_dir).dictionary_files()
     counts, _ = refresh_search_index_into(spark, files, job_dir(spark, "refresh_search_index"))
     return counts
@@ -285,5 +291,6 @@ def embed_search_documents_into(spark: SparkSession, files: DataFrame, index_roo
 
 
 def embed_search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embed every dictionary document and store the vectors in the index."""
     files = Tables(spark, base_dir).dictionary_files()
     return embed_search_documents_into(spark, files, job_dir(spark, "embed_search_documents"))

@@ -40,30 +40,36 @@ FINDER_PRICE_BAND = (10000, 100000)
 # Inventory -----------------------------------------------------------------
 
 def inventory_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stock row of the latest snapshot date, with available quantity."""
     return inv.inventory_snapshot(Tables(spark, base_dir).stock())
 
 
 def query_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shippable stock (available above zero) of active products per warehouse at the latest snapshot."""
     t = Tables(spark, base_dir)
     return inv.query_inventory(t.stock(), t.products(), t.warehouses())
 
 
 def category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-category totals of the shippable stock rows."""
     t = Tables(spark, base_dir)
     return inv.category_summary(inv.query_inventory(t.stock(), t.products(), t.warehouses()))
 
 
 def low_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active products with at most 10 units available at the latest snapshot, zero and negative included."""
     t = Tables(spark, base_dir)
     return inv.low_stock(t.stock(), t.products(), t.warehouses(), threshold=10)
 
 
 def query_inventory_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock totals per date, category and product name over the last three months of snapshots."""
     t = Tables(spark, base_dir)
     return inv.query_inventory_trend(t.stock(), t.products(), months=3)
 
 
 def product_keyword_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shippable stock of active products whose name contains the saved keyword, ignoring case and width."""
     t = Tables(spark, base_dir)
     return inv.query_inventory(
         t.stock(), t.products(), t.warehouses(), product_name_keyword=PRODUCT_KEYWORD
@@ -71,132 +77,159 @@ def product_keyword_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stock_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On-hand stock per category at the latest snapshot, any product status."""
     t = Tables(spark, base_dir)
     return inv.stock_by_category(t.stock(), t.products())
 
 
 def stock_by_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and quantity totals per warehouse at the latest snapshot."""
     t = Tables(spark, base_dir)
     return inv.stock_by_warehouse(t.stock(), t.warehouses())
 
 
 def stock_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock per category and month with the change from the previous month."""
     t = Tables(spark, base_dir)
     return inv.stock_month_over_month(t.stock(), t.products())
 
 
 def snapshot_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product-warehouse pairs present, dropped and added at each snapshot date."""
     return inv.snapshot_coverage(Tables(spark, base_dir).stock())
 
 
 def computed_columns_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Available quantity of every stock row."""
     return inv.computed_columns_stock(Tables(spark, base_dir).stock())
 
 
 # Customers -----------------------------------------------------------------
 
 def query_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active customer accounts with contact data masked."""
     return cu.query_customers(Tables(spark, base_dir).customers())
 
 
 def customer_keyword_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active customers whose company name contains the saved keyword, contacts masked."""
     return cu.query_customers(
         Tables(spark, base_dir).customers(), company_name_keyword=CUSTOMER_KEYWORD
     )
 
 
 def query_customer_orders_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: non-cancelled orders of the last twelve months and open orders among them."""
     t = Tables(spark, base_dir)
     return cu.query_customer_orders_summary(t.customers(), t.orders(), as_of=REPORT_DATE)
 
 
 def credit_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credit limit against open orders per account, with headroom and an over-limit flag."""
     t = Tables(spark, base_dir)
     return cu.credit_exposure(t.customers(), t.orders())
 
 
 def latest_order_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's newest order, its status and the sales representative."""
     t = Tables(spark, base_dir)
     return cu.latest_order_per_customer(t.customers(), t.orders())
 
 
 def customer_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per account: masked contact, latest order and open exposure against credit."""
     t = Tables(spark, base_dir)
     return cu.customer_overview(t.customers(), t.orders())
 
 
 def customers_by_prefecture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of accounts per prefecture."""
     return cu.customers_by_prefecture(Tables(spark, base_dir).customers())
 
 
 def customer_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts linked through a shared code, e-mail or phone, grouped transitively."""
     return cu.customer_duplicate_groups(Tables(spark, base_dir).customers())
 
 
 # Orders and sales ----------------------------------------------------------
 
 def query_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order headers with customer attributes, newest first."""
     t = Tables(spark, base_dir)
     return sa.query_orders(t.orders(), t.customers())
 
 
 def sales_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """This quarter's top ten customers by stored order totals."""
     t = Tables(spark, base_dir)
     return sa.sales_by_customer(t.orders(), t.customers(), as_of=REPORT_DATE, top_n=10)
 
 
 def sales_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """This quarter's line-amount sales per product category."""
     t = Tables(spark, base_dir)
     return sa.sales_by_category(t.orders(), t.lines(), t.products(), as_of=REPORT_DATE, top_n=10)
 
 
 def sales_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """This quarter's sales per calendar month, latest first."""
     return sa.sales_by_month(Tables(spark, base_dir).orders(), as_of=REPORT_DATE, top_n=10)
 
 
 def top_customer_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sales of this quarter's top ten customers."""
     t = Tables(spark, base_dir)
     return sa.top_customer_trend(t.orders(), t.customers(), as_of=REPORT_DATE, top_n=10)
 
 
 def lifetime_sales_by_company(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-time stored order totals per company name."""
     t = Tables(spark, base_dir)
     return sa.lifetime_sales_by_company(t.orders(), t.customers())
 
 
 def sales_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantity and line amount sold per product name."""
     t = Tables(spark, base_dir)
     return sa.sales_by_product(t.lines(), t.products())
 
 
 def sales_by_rep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts, orders and sales per sales representative this quarter."""
     t = Tables(spark, base_dir)
     return sa.sales_by_rep(t.customers(), t.orders(), *REP_RANGE)
 
 
 def orders_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order count and stored amount per status."""
     return sa.orders_by_status(Tables(spark, base_dir).orders())
 
 
 def overdue_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unshipped orders past their required date."""
     return sa.overdue_orders(Tables(spark, base_dir).orders(), as_of=REPORT_DATE)
 
 
 def order_lines_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines with order number, product and computed amount."""
     t = Tables(spark, base_dir)
     return sa.order_lines_detail(t.lines(), t.orders(), t.products())
 
 
 def price_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines with missing prices filled from the catalogue and amounts recomputed."""
     t = Tables(spark, base_dir)
     return sa.price_order_lines(t.lines(), t.products())
 
 
 def computed_columns_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Computed amount of every order line."""
     return sa.computed_columns_lines(Tables(spark, base_dir).lines())
 
 
 def find_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active products of the saved category within the saved price band."""
     low, high = FINDER_PRICE_BAND
     return sa.find_products(
         Tables(spark, base_dir).products(), FINDER_CATEGORY, low, high, active_only=True
@@ -204,10 +237,12 @@ def find_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def products_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of products per category."""
     return sa.products_by_category(Tables(spark, base_dir).products())
 
 
 def customer_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's non-cancelled orders with a running total."""
     return sa.customer_order_history(Tables(spark, base_dir).orders())
 
 
@@ -219,34 +254,41 @@ def _business_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]
 
 
 def check_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows breaking a not-null, length or value rule of the business tables."""
     return qu.check_rows(_business_tables(spark, base_dir))
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duplicated primary-key and unique-key values of the business tables."""
     return qu.check_unique(_business_tables(spark, base_dir))
 
 
 def check_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows whose foreign key has no parent row."""
     return qu.check_references(_business_tables(spark, base_dir))
 
 
 def reconcile_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose stored total differs from their lines, and orders without lines."""
     t = Tables(spark, base_dir)
     return qu.reconcile_order_totals(t.orders(), t.lines())
 
 
 def check_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order status changes that leave the allowed path."""
     return qu.check_status_transitions(Tables(spark, base_dir).status_log())
 
 
 # Personal data -------------------------------------------------------------
 
 def redact_order_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order notes with e-mail addresses and phone numbers replaced."""
     orders = distinct_rows(Tables(spark, base_dir).orders(), schemas.ORDERS, "notes")
     return orders.select("order_id", redact_text("notes").alias("notes"))
 
 
 def redact_log_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log messages and dimensions with e-mail addresses and phone numbers replaced."""
     return mo.redact_log_messages(Tables(spark, base_dir).logs())
 
 
@@ -257,28 +299,34 @@ CATALOG_QUERY = "在庫 スナップショット snapshot"
 
 
 def get_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary of every documented table from the data dictionary."""
     return ca.get_metadata(Tables(spark, base_dir).dictionary_files()).tables
 
 
 def build_search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One searchable document per documented table."""
     return ca.build_search_documents(Tables(spark, base_dir).dictionary_files())
 
 
 def search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best dictionary documents for the saved search by BM25."""
     docs = ca.build_search_documents(Tables(spark, base_dir).dictionary_files())
     return se.search_documents(docs, CATALOG_QUERY, k=5)
 
 
 def pii_column_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documented columns marked as personal data."""
     return ca.pii_column_inventory(Tables(spark, base_dir).dictionary_files())
 
 
 def dictionary_join_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fewest relationship hops from each documented table to each business table."""
     shared_dir(spark)
     return ca.dictionary_join_paths(Tables(spark, base_dir).dictionary_files())
 
 
 def vector_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every embedding by cosine similarity."""
     return se.vector_search(Tables(spark, base_dir).embeddings(), k=5)
 
 
@@ -292,43 +340,53 @@ RETENTION_AS_OF = "2026-06-15 00:00:00"
 
 
 def error_rate_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request error rate per five-minute window, alerting above five percent."""
     return mo.error_rate_alerts(Tables(spark, base_dir).logs())
 
 
 def latency_p95_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact p95 gateway latency per five-minute window, alerting above 5,000 ms."""
     return mo.latency_p95_alerts(Tables(spark, base_dir).logs())
 
 
 def cpu_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean CPU per resource over sliding five-minute windows, alerting above eighty percent."""
     return mo.cpu_alerts(Tables(spark, base_dir).metrics())
 
 
 def quota_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gateway requests per client and minute against the call quota and request-size limit."""
     return mo.quota_audit(Tables(spark, base_dir).logs())
 
 
 def recent_traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty newest log rows mentioning the saved search term."""
     return mo.recent_traces(Tables(spark, base_dir).logs(), TRACE_TERMS, TRACE_ROWS)
 
 
 def alert_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of back-to-back alerting windows merged into incidents."""
     logs = Tables(spark, base_dir).logs()
     return mo.alert_incidents(mo.error_rate_alerts(logs), mo.latency_p95_alerts(logs))
 
 
 def tool_latency_by_operation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily calls, failures and p50/p95 latency per tool."""
     return mo.tool_latency_by_operation(Tables(spark, base_dir).logs())
 
 
 def client_usage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily gateway usage per client."""
     return mo.client_usage_daily(Tables(spark, base_dir).logs())
 
 
 def agent_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Span, events, failures and tools of each agent session found in log dimensions."""
     return mo.agent_sessions(Tables(spark, base_dir).logs())
 
 
 def daily_active_clients_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct gateway clients per day."""
     return mo.daily_active_clients_approx(Tables(spark, base_dir).logs())
 
 
@@ -339,14 +397,17 @@ INACTIVE_DAYS = 90
 
 
 def order_fulfilment_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from order to shipment per order month."""
     return sa.order_fulfilment_times(Tables(spark, base_dir).orders())
 
 
 def status_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours orders stay in each status."""
     return sa.status_dwell_times(Tables(spark, base_dir).status_log())
 
 
 def inactive_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active products in stock that sold nothing in the last 90 days."""
     t = Tables(spark, base_dir)
     return inv.inactive_stock(t.stock(), t.products(), t.orders(), t.lines(), REPORT_DATE, INACTIVE_DAYS)
 
@@ -357,11 +418,13 @@ LEAD_TIME_DAYS = 14
 
 
 def stock_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold against average stock per product and month."""
     t = Tables(spark, base_dir)
     return inv.stock_turnover(t.stock(), t.orders(), t.lines())
 
 
 def reorder_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active products whose stock will not cover the lead time at the current sales rate."""
     t = Tables(spark, base_dir)
     return inv.reorder_suggestions(
         t.stock(), t.products(), t.orders(), t.lines(), REPORT_DATE, DEMAND_WINDOW_DAYS, LEAD_TIME_DAYS

@@ -128,21 +128,25 @@ def run_alert_stream(spark: SparkSession, kind: str, source: str, work: str, **o
 
 
 def error_rate_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error-rate alerting over the service-log stream."""
     source = table_path(base_dir, schemas.SERVICE_LOGS.name)
     return run_alert_stream(spark, "error_rate", source, job_dir(spark, "error_rate_alerts_stream"))
 
 
 def latency_p95_alerts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate p95 latency alerting over the service-log stream, with bounded state."""
     source = table_path(base_dir, schemas.SERVICE_LOGS.name)
     return run_alert_stream(spark, "latency_p95", source, job_dir(spark, "latency_p95_alerts_approx"))
 
 
 def cpu_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CPU alerting over the metric-sample stream."""
     source = table_path(base_dir, schemas.METRICS.name)
     return run_alert_stream(spark, "cpu", source, job_dir(spark, "cpu_alerts_stream"))
 
 
 def quota_audit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quota and request-size audit over the service-log stream."""
     source = table_path(base_dir, schemas.SERVICE_LOGS.name)
     return run_alert_stream(spark, "quota", source, job_dir(spark, "quota_audit_stream"))
 
@@ -200,6 +204,7 @@ def start_log_ingest(
 
 
 def log_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream service logs into a de-duplicated table partitioned by event date."""
     work = job_dir(spark, "log_stream_ingest")
     query, writer = start_log_ingest(
         spark, table_path(base_dir, schemas.SERVICE_LOGS.name), f"{work}/logs", f"{work}/checkpoint"
