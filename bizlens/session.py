@@ -8,7 +8,9 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC business time, adaptive execution for skew
-# and partition coalescing, and Arrow for the few vectorised Python helpers.
+# and partition coalescing, Arrow for the few vectorised Python helpers, and
+# RocksDB for streaming state (off-heap, incrementally checkpointed), since the
+# alert streams keep a row per window and key without a watermark.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
