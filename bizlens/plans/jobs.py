@@ -56,7 +56,12 @@ def ingest_business_tables_into(spark: SparkSession, base_dir: str, out_root: st
     for spec in schemas.BUSINESS_TABLES:
         raw = tables.load(spec.name)
         rows_read = raw.count()
-        flagged = _derived(spec, distinct_rows(raw, spec)).withColumn("failed_rules", qu.failed_rules(spec))
+        if spec.name == schemas.STOCK.name:
+            # Written by date: range partitioning keeps each task on a run of dates.
+            unique = raw.repartitionByRange("snapshot_date", spec.key).distinct()
+        else:
+            unique = distinct_rows(raw, spec)
+        flagged = _derived(spec, unique).withColumn("failed_rules", qu.failed_rules(spec))
         flagged = flagged.withColumn(
             "quality", F.when(F.size("failed_rules") > 0, F.lit("quarantined")).otherwise(F.lit("clean"))
         )
@@ -189,8 +194,18 @@ def apply_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 # Log retention ------------------------------------------------------------
 
 def apply_log_policy_into(spark: SparkSession, logs: DataFrame, as_of: str, table_root: str) -> DataFrame:
-    """Rewrite the log store, as a new version partitioned by event date, with retained rows only."""
-    kept = mo.apply_log_policy(logs, as_of).withColumn("event_date", F.to_date("ts"))
+    """Rewrite the log store, as a new version partitioned by event date, with retained rows only.
+
+    Rows are range-partitioned on (event_date, log_id) before copies are
+    removed, so each task writes a contiguous run of dates (few files per
+    date) and a busy date is still spread over several tasks.
+    """
+    kept = (
+        logs.filter(mo.retention_kept(as_of))
+        .withColumn("event_date", F.to_date("ts"))
+        .repartitionByRange("event_date", "log_id")
+        .distinct()
+    )
     path = store.write_version(kept, table_root, ["event_date"])
     return spark.read.parquet(path)
 

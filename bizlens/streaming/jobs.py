@@ -171,18 +171,21 @@ class LogTableWriter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.distinct().withColumn("event_date", F.to_date("ts")).persist()
-        try:
-            dates = [r[0] for r in rows.select("event_date").distinct().collect()]
-            if not dates:
-                return
-            old = self.existing(spark, dates)
-            new = rows if old is None else rows.join(old, ["event_date", "log_id"], "left_anti")
-            new.withColumn(EPOCH, F.lit(epoch_label(epoch_id))).write.mode("append").partitionBy(
-                "event_date", EPOCH
-            ).parquet(self.root)
-        finally:
-            rows.unpersist()
+        dated = batch.withColumn("event_date", F.to_date("ts"))
+        # The batch is read twice (its dates, then its rows) rather than cached:
+        # a micro-batch re-reads the same files.
+        dates = [r[0] for r in dated.select("event_date").distinct().collect()]
+        if not dates:
+            return
+        # Range partitioning on (date, log_id) keeps copies together for the
+        # distinct, gives each task a contiguous run of dates (few files per
+        # date partition) and still splits a date that holds most of a batch.
+        rows = dated.repartitionByRange("event_date", "log_id").distinct()
+        old = self.existing(spark, dates)
+        new = rows if old is None else rows.join(old, ["event_date", "log_id"], "left_anti")
+        new.withColumn(EPOCH, F.lit(epoch_label(epoch_id))).write.mode("append").partitionBy(
+            "event_date", EPOCH
+        ).parquet(self.root)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.root).drop(EPOCH)
