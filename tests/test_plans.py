@@ -39,3 +39,66 @@ def test_sales_scan_prunes_columns(spark):
     plan = _plan(reports.sales_by_month(spark, os.path.join(data_root(), "sf0.01")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "sales_orders" in line][0]
     assert "notes" not in scan and "order_number" not in scan
+
+
+# Reports whose single-partition windows run over small derived lists only:
+# distinct snapshot dates, the k best search hits, alerting windows per rule.
+SMALL_ORDERED_LISTS = {"snapshot_coverage", "search_documents", "alert_incidents"}
+
+
+def _report_names():
+    import inspect
+
+    return [
+        name for name, fn in inspect.getmembers(reports, inspect.isfunction)
+        if fn.__module__ == reports.__name__ and not name.startswith("_")
+        and list(inspect.signature(fn).parameters) == ["spark", "base_dir"]
+    ]
+
+
+def _bracket_groups(text: str) -> int:
+    """Number of top-level [...] groups in a plan line."""
+    depth, groups = 0, 0
+    for ch in text:
+        if ch == "[":
+            groups += depth == 0
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+    return groups
+
+
+def test_window_detection_on_made_up_lines():
+    # Plan lines written for the test: a window with and without a partition spec.
+    assert _bracket_groups("Window [sum(x) windowspecdefinition(a, b ASC) AS s], [a], [b ASC]") == 3
+    assert _bracket_groups("Window [lead(d, 1, null) windowspecdefinition(d ASC) AS n], [d ASC]") == 2
+
+
+@pytest.mark.parametrize("name", _report_names())
+def test_windows_are_partitioned(spark, name):
+    df = getattr(reports, name)(spark, os.path.join(data_root(), "sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    windows = [line.split("Window ", 1)[1] for line in plan.splitlines() if "Window [" in line]
+    unpartitioned = [w for w in windows if _bracket_groups(w) < 3]
+    if name not in SMALL_ORDERED_LISTS:
+        assert not unpartitioned, unpartitioned
+
+
+def test_customer_and_month_totals_agree(spark):
+    from pyspark.sql import functions as F
+
+    from bizlens.operators import sales
+    from bizlens.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root(), "odd"))
+    for start, end in [("2026-04-01", "2026-06-15"), ("2024-01-01", "2026-12-31")]:
+        by_customer = sales.sales_by_customer(t.orders(), t.customers(), end, start, end, top_n=None)
+        by_month = sales.sales_by_month(t.orders(), end, start, end, top_n=None)
+        orphans = sales.sales_orders_in_range(t.orders(), F.lit(start).cast("date"), F.lit(end).cast("date")).join(
+            t.customers(), "customer_id", "left_anti"
+        )
+        total = by_customer.agg(F.sum("total_amount")).first()[0] or 0
+        lost = orphans.agg(F.sum("total_amount")).first()[0] or 0
+        assert total + lost == (by_month.agg(F.sum("total_amount")).first()[0] or 0)
+        count = by_customer.agg(F.sum("order_count")).first()[0] + orphans.count()
+        assert count == by_month.agg(F.sum("order_count")).first()[0]
