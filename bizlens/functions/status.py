@@ -31,24 +31,26 @@ ALLOWED_TRANSITIONS = (
 )
 
 
+def _lookup(pairs: dict[str, str]) -> Column:
+    return F.create_map(*[F.lit(x) for pair in pairs.items() for x in pair])
+
+
 def status_key(col: Column | str) -> Column:
-    """English alias of a stored status, or NULL for an unknown value."""
+    """English alias of a stored status, or NULL for an unknown value.
+
+    Two literal-map lookups: the stored Japanese value as is, else the
+    lower-cased text among the aliases.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    lowered = F.lower(c)
-    expr = F.lit(None).cast("string")
-    for alias, japanese in reversed(STATUSES.items()):
-        expr = F.when((c == F.lit(japanese)) | (lowered == F.lit(alias)), F.lit(alias)).otherwise(expr)
-    return expr
+    by_japanese = _lookup({japanese: alias for alias, japanese in STATUSES.items()})
+    by_alias = _lookup({alias: alias for alias in STATUSES})
+    return F.coalesce(F.element_at(by_japanese, c), F.element_at(by_alias, F.lower(c)))
 
 
 def canonical_status(col: Column | str) -> Column:
     """The Japanese value for known statuses, the stored text otherwise."""
     c = F.col(col) if isinstance(col, str) else col
-    key = status_key(c)
-    expr = c
-    for alias, japanese in STATUSES.items():
-        expr = F.when(key == F.lit(alias), F.lit(japanese)).otherwise(expr)
-    return expr
+    return F.coalesce(F.element_at(_lookup(STATUSES), status_key(c)), c)
 
 
 def is_cancelled(col: Column | str) -> Column:

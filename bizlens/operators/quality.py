@@ -199,14 +199,9 @@ def check_status_transitions(history: DataFrame) -> DataFrame:
         F.col("status").alias("to_status"),
         F.row_number().over(order).alias("position"),
     ).filter(F.col("position") > 1)
-    allowed = F.lit(False)
-    for before, after in st.ALLOWED_TRANSITIONS:
-        allowed = allowed | (
-            (st.status_key("from_status") == F.lit(before)) & (st.status_key("to_status") == F.lit(after))
-        )
-    return pairs.filter(~F.coalesce(allowed, F.lit(False))).select(
-        "order_id", "change_id", "from_status", "to_status", "changed_at"
-    )
+    step = F.concat_ws(">", st.status_key("from_status"), st.status_key("to_status"))
+    allowed = step.isin(*[f"{before}>{after}" for before, after in st.ALLOWED_TRANSITIONS])
+    return pairs.filter(~allowed).select("order_id", "change_id", "from_status", "to_status", "changed_at")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
