@@ -23,7 +23,7 @@ from bizlens.operators.customers import mask_accounts
 from bizlens.operators.inventory import with_available
 from bizlens.operators.sales import line_amount
 from bizlens.plans.reports import RETENTION_AS_OF
-from bizlens.session import job_dir
+from bizlens.session import job_dir, run_id
 from bizlens.sources import store
 from bizlens.sources.tables import Tables, distinct_rows
 
@@ -106,12 +106,26 @@ def nightly_stock_load_into(
     job restarted after a stop continues where it stopped; without it every
     date is loaded again and each new load replaces the date for readers.
     Rows are never duplicated either way. Returns the stored table.
+
+    When more than one date is to be loaded, the source is first copied once,
+    partitioned by date, into a hidden ``_staging`` folder of this run; each
+    date's load then reads only its own partition, so loading D dates costs
+    two passes over the source instead of D. The staging copy is removed
+    once every date is loaded.
     """
     days = [r[0].isoformat() for r in stock.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     done = store.committed_partitions(spark, table_root, "snapshot_date") if resume else {}
-    for day in days:
-        if day not in done:
+    todo = [day for day in days if day not in done]
+    if len(todo) <= 1:
+        for day in todo:
             load_stock_day(stock, table_root, day)
+        return store.read_partitioned(spark, table_root, "snapshot_date")
+    staging = f"{table_root.rstrip('/')}/_staging/{run_id()}"
+    stock.write.partitionBy("snapshot_date").parquet(staging)
+    source = spark.read.schema(schemas.STOCK.schema).parquet(staging)
+    for day in todo:
+        load_stock_day(source, table_root, day)
+    store.remove_run_folder(spark, staging)
     return store.read_partitioned(spark, table_root, "snapshot_date")
 
 

@@ -56,6 +56,17 @@ def mark_committed(spark: SparkSession, path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{SUCCESS}"), True).close()
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created earlier in the same run.
+
+    Only for folders a job made for itself (such as a staging copy); never
+    for paths that came from arguments, settings or data.
+    """
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def new_version_path(root: str) -> str:
     return f"{root.rstrip('/')}/{VERSION}{run_id()}"
 
