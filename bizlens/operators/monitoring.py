@@ -201,17 +201,23 @@ def quota_audit(logs: DataFrame, calls: int = QUOTA_CALLS, period: str = QUOTA_P
 def recent_traces(logs: DataFrame, terms: list[str], n: int = 20) -> DataFrame:
     """The ``n`` newest rows whose message contains any term, ignoring case.
 
-    Each partition keeps only its own ``n`` best rows before the merge
-    (take-ordered), so the sort never gathers the matches in one place.
+    Only the narrow (log_id, ts) pairs of matching rows are de-duplicated
+    (map-side first, so even a huge group of copies shrinks before the
+    shuffle); each partition then keeps its own ``n`` newest pairs before the
+    merge. The text of the at most ``n`` winners is fetched with a broadcast
+    semi-join, so long messages never cross the network in bulk.
     """
     lowered = F.lower(F.col("message"))
     match = F.lit(False)
     for term in terms:
         match = match | F.contains(lowered, F.lit(term.lower()))
-    rows = unique_logs(logs.filter(match), "ts", "message", "dimensions")
-    return rows.orderBy(F.col("ts").desc(), "log_id").limit(int(n)).select(
-        "log_id", "ts", "message", "dimensions"
+    matching = logs.filter(match)
+    newest = (
+        matching.select("log_id", "ts").distinct().orderBy(F.col("ts").desc(), "log_id").limit(int(n))
     )
+    rows = unique_logs(matching.join(F.broadcast(newest.select("log_id")), "log_id", "left_semi"),
+                       "ts", "message", "dimensions")
+    return rows.orderBy(F.col("ts").desc(), "log_id").select("log_id", "ts", "message", "dimensions")
 
 
 def retention_kept(as_of: datetime | str) -> Column:
