@@ -147,3 +147,13 @@ def test_get_metadata_defaults(spark):
     assert rows["x"].relationships == "[]" and rows["x"].display_name == "" and rows["x"].source == "local_dictionary"
     assert [r.file_name for r in meta.entity_relationships.collect()] == ["a.json"]
     assert [r.file_name for r in ca.invalid_files(files).collect()] == ["b.json"]
+
+
+def test_get_metadata_answers_queries_with_search_hits(spark):
+    files = Tables(spark, os.path.join(data_root(), "sf0.01")).dictionary_files()
+    hits = ca.get_metadata(files, query="在庫 snapshot").tables.collect()
+    assert hits and all(r.source == "search" for r in hits) and hits[0].rank == 1
+    fallback = ca.get_metadata(files, query="zzzz-no-such-term").tables
+    assert fallback.count() == ca.read_dictionary(files).count()
+    one = ca.get_metadata(files, table_name="orders").tables.collect()
+    assert [r.name for r in one] == ["orders"] and json.loads(one[0].columns)
