@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.masking import redact_text
+from bizlens.functions.time import utc_date, utc_instant
 
 # Alert rules: window length and threshold of each rule (strictly above alerts).
 ERROR_RATE_WINDOW = "5 minutes"
@@ -222,7 +223,7 @@ def recent_traces(logs: DataFrame, terms: list[str], n: int = 20) -> DataFrame:
 
 def retention_kept(as_of: datetime | str) -> Column:
     """True for log rows the retention policy keeps at ``as_of``."""
-    now = F.lit(str(as_of)).cast("timestamp")
+    now = utc_instant(as_of)
     keep = F.lit(False)
     for layer, days in RETENTION_DAYS.items():
         fresh = F.col("ts") >= now - F.expr(f"INTERVAL {days} DAYS")
@@ -271,7 +272,7 @@ def alert_incidents(error_windows: DataFrame, latency_windows: DataFrame) -> Dat
 def tool_latency_by_operation(logs: DataFrame) -> DataFrame:
     """Daily calls, failures, median and p95 latency per tool operation."""
     rows = unique_logs(logs.filter(F.col("layer") == F.lit("tool")), "ts", "operation", "success", "duration_ms")
-    return rows.groupBy("operation", F.to_date("ts").alias("day")).agg(
+    return rows.groupBy("operation", utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(F.col("success") == F.lit(False)).alias("failures"),
         percentile_disc("duration_ms", 0.5).cast("long").alias("p50_ms"),
@@ -285,7 +286,7 @@ def client_usage_daily(logs: DataFrame) -> DataFrame:
         logs.filter(F.col("layer") == F.lit("gateway")),
         "ts", "client_id", "client_ip", "status_code", "content_length",
     )
-    return rows.groupBy(client_key(rows).alias("client_key"), F.to_date("ts").alias("day")).agg(
+    return rows.groupBy(client_key(rows).alias("client_key"), utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status_code") >= 400).alias("failures"),
         F.count_if(F.col("status_code") == THROTTLED_STATUS).alias("throttled"),
@@ -319,7 +320,7 @@ def daily_active_clients_approx(logs: DataFrame, relative_sd: float = 0.01) -> D
     The sketch is a fixed-size register array per day, so memory does not
     grow with traffic, and repeated rows cannot change it.
     """
-    return logs.groupBy(F.to_date("ts").alias("day")).agg(
+    return logs.groupBy(utc_date("ts").alias("day")).agg(
         F.approx_count_distinct(client_key(logs), relative_sd).alias("approx_clients")
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens import schemas
+from bizlens.functions.time import utc_date
 from bizlens.operators import catalog as ca
 from bizlens.operators import monitoring as mo
 from bizlens.operators import quality as qu
@@ -216,7 +217,7 @@ def apply_log_policy_into(spark: SparkSession, logs: DataFrame, as_of: str, tabl
     """
     kept = (
         logs.filter(mo.retention_kept(as_of))
-        .withColumn("event_date", F.to_date("ts"))
+        .withColumn("event_date", utc_date("ts"))
         .repartitionByRange("event_date", "log_id")
         .distinct()
     )

@@ -40,7 +40,7 @@ def append_rows(
     """
     current = spark.read.schema(spec.schema).parquet(table_root)
     top = current.agg(F.max(spec.key)).first()[0] or 0
-    loaded_at = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
+    loaded_at = datetime.now(timezone.utc).replace(microsecond=0)
     rows = with_defaults(batch, spec, loaded_at).withColumn(
         spec.key, F.lit(top + 1) + F.monotonically_increasing_id()
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bizlens import schemas
+from bizlens.functions.time import utc_date
 from bizlens.operators import monitoring as mo
 from bizlens.plans.jobs import latest_changes, merge_status
 from bizlens.session import job_dir
@@ -171,7 +172,7 @@ class LogTableWriter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        dated = batch.withColumn("event_date", F.to_date("ts"))
+        dated = batch.withColumn("event_date", utc_date("ts"))
         # The batch is read twice (its dates, then its rows) rather than cached:
         # a micro-batch re-reads the same files.
         dates = [r[0] for r in dated.select("event_date").distinct().collect()]

@@ -102,3 +102,29 @@ def test_customer_and_month_totals_agree(spark):
         assert total + lost == (by_month.agg(F.sum("total_amount")).first()[0] or 0)
         count = by_customer.agg(F.sum("order_count")).first()[0] + orphans.count()
         assert count == by_month.agg(F.sum("order_count")).first()[0]
+
+
+@pytest.mark.parametrize("name", ["client_usage_daily", "tool_latency_by_operation", "daily_active_clients_approx",
+                                  "apply_log_policy"])
+def test_day_reports_ignore_the_session_time_zone(spark, name):
+    from bizlens.plans import jobs
+
+    from .compare import normalise
+
+    report = getattr(reports, name, None) or getattr(jobs, name)
+    base = os.path.join(data_root(), "sf0.01")
+
+    def run():
+        df = report(spark, base)
+        days = [c for c in df.columns if c in ("day", "event_date")]
+        keep = [c for c in df.columns if c not in ("ts", "ingested_at")]
+        return normalise(df.select(*keep).collect()), days
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    utc, _ = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        tokyo, _ = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tokyo == utc
