@@ -297,13 +297,16 @@ def client_usage_daily(logs: DataFrame) -> DataFrame:
 
 def agent_sessions(logs: DataFrame) -> DataFrame:
     """Per session id found in the log dimensions: span, events, failures and tools."""
-    rows = unique_logs(logs, "ts", "success", "operation", "dimensions")
-    dims = F.expr("try_parse_json(dimensions)")
-    sid = F.try_variant_get(dims, "$.session_id", "string")
-    is_text = F.schema_of_variant(F.try_variant_get(dims, "$.session_id", "variant")) == F.lit("STRING")
-    sessions = rows.select(
+    rows = unique_logs(logs.filter(F.col("dimensions").rlike(r"^\s*\{")), "ts", "success", "operation", "dimensions")
+    # Parse each object once; the session id must be a non-empty JSON string.
+    parsed = rows.select(
         "ts", "success", "operation",
-        F.when(F.col("dimensions").rlike(r"^\s*\{") & is_text & (sid != F.lit("")), sid).alias("session_id"),
+        F.try_variant_get(F.expr("try_parse_json(dimensions)"), "$.session_id", "variant").alias("sid"),
+    )
+    text = F.try_variant_get("sid", "$", "string")
+    sessions = parsed.select(
+        "ts", "success", "operation",
+        F.when((F.schema_of_variant("sid") == F.lit("STRING")) & (text != F.lit("")), text).alias("session_id"),
     ).filter(F.col("session_id").isNotNull())
     return sessions.groupBy("session_id").agg(
         F.min("ts").alias("first_ts"),
