@@ -139,13 +139,31 @@ NEIGHBOR_SCHEMA = T.StructType(
 )
 
 
-def _top_k_block(k: int):
-    """Per (query block, candidate block): the k best candidates of every query."""
+def _best(sims: np.ndarray, qid: np.ndarray, cid: np.ndarray, k: int) -> pd.DataFrame:
+    """The k best candidates (columns) of every query (row): score descending, then smaller id."""
+    take = min(k, len(cid))
+    order = np.lexsort((np.broadcast_to(cid, sims.shape), -sims), axis=1)[:, :take]
+    rows = np.repeat(np.arange(len(qid)), take)
+    cols = order.reshape(-1)
+    out = pd.DataFrame({"vec_id": qid[rows], "neighbor_id": cid[cols], "score": sims[rows, cols]})
+    return out[np.isfinite(out["score"])]
+
+
+def _top_k_block_pair(k: int):
+    """Per unordered block pair: each side's k best candidates on the other side.
+
+    The pair (a, b) with a < b carries block a as side 0 and block b as side
+    1; one product of the two blocks serves both directions. A diagonal pair
+    (a, a) carries its block once and compares it with itself.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        queries = pdf[pdf["role"] == 0]
-        cands = pdf[pdf["role"] == 1]
-        if queries.empty or cands.empty:
+        left = pdf[pdf["side"] == 0]
+        right = pdf[pdf["side"] == 1]
+        diagonal = right.empty
+        if diagonal:
+            right = left
+        if left.empty:
             return pd.DataFrame(
                 {
                     "vec_id": pd.Series([], dtype="int64"),
@@ -153,21 +171,16 @@ def _top_k_block(k: int):
                     "score": pd.Series([], dtype="float64"),
                 }
             )
-        q = np.stack(queries["unit"].to_numpy()).astype(np.float64)
-        c = np.stack(cands["unit"].to_numpy()).astype(np.float64)
-        qid = queries["vec_id"].to_numpy()
-        cid = cands["vec_id"].to_numpy()
-        sims = q @ c.T
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        take = min(k, len(cid))
-        # Order by score descending, then neighbour id ascending.
-        order = np.lexsort((np.broadcast_to(cid, sims.shape), -sims), axis=1)[:, :take]
-        rows = np.repeat(np.arange(len(qid)), take)
-        cols = order.reshape(-1)
-        out = pd.DataFrame(
-            {"vec_id": qid[rows], "neighbor_id": cid[cols], "score": sims[rows, cols]}
-        )
-        return out[np.isfinite(out["score"])]
+        a = np.stack(left["unit"].to_numpy()).astype(np.float64)
+        b = np.stack(right["unit"].to_numpy()).astype(np.float64)
+        aid = left["vec_id"].to_numpy()
+        bid = right["vec_id"].to_numpy()
+        sims = a @ b.T
+        sims[aid[:, None] == bid[None, :]] = -np.inf
+        parts = [_best(sims, aid, bid, k)]
+        if not diagonal:
+            parts.append(_best(sims.T.copy(), bid, aid, k))
+        return pd.concat(parts, ignore_index=True)
 
     return run
 
@@ -179,12 +192,13 @@ def vector_search(
     """Exact top-``k`` cosine neighbours of every vector among all the others.
 
     Vectors are normalised to unit length and dealt into blocks of about
-    ``block_rows``. Each (query block, candidate block) pair is one task that
-    multiplies the two blocks and keeps only each query's ``k`` best
-    candidates, so a task holds two bounded blocks and emits k rows per
-    query; the per-pair winners are merged with a window over each query's
-    small candidate list. NULL and all-zero vectors are neither queries nor
-    candidates. Ties go to the smaller neighbour id.
+    ``block_rows``. Similarity is symmetric, so each unordered pair of blocks
+    is one task: it multiplies the two blocks once and keeps, for every
+    vector on either side, its ``k`` best candidates on the other side. A
+    task holds two bounded blocks, each vector is sent to as many tasks as
+    there are blocks, and the per-pair winners are merged with a window over
+    each vector's small candidate list. NULL and all-zero vectors are
+    neither queries nor candidates. Ties go to the smaller neighbour id.
     """
     squares = F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
     usable = (
@@ -198,15 +212,16 @@ def vector_search(
     total = usable.count()
     blocks = max(1, -(-total // block_rows))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    ids = F.sequence(F.lit(0), F.lit(blocks - 1))
-    as_query = usable.select(
-        "vec_id", "unit", F.lit(0).alias("role"), block.alias("qb"), F.explode(ids).alias("cb")
+    placed = usable.select(
+        "vec_id", "unit", block.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
     )
-    as_cand = usable.select(
-        "vec_id", "unit", F.lit(1).alias("role"), F.explode(ids).alias("qb"), block.alias("cb")
+    pairs = placed.select(
+        "vec_id", "unit",
+        F.least("own", "other").alias("lo"),
+        F.greatest("own", "other").alias("hi"),
+        F.when(F.col("own") <= F.col("other"), F.lit(0)).otherwise(F.lit(1)).alias("side"),
     )
-    pairs = as_query.unionByName(as_cand)
-    best = pairs.groupBy("qb", "cb").applyInPandas(_top_k_block(k), NEIGHBOR_SCHEMA)
+    best = pairs.groupBy("lo", "hi").applyInPandas(_top_k_block_pair(k), NEIGHBOR_SCHEMA)
     ranked = best.withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("vec_id").orderBy(F.col("score").desc(), "neighbor_id")),
