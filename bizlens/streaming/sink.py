@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.sources.store import list_folders
@@ -54,12 +54,12 @@ class KeyedResultLog:
         rows = self.read_all(spark)
         if rows is None:
             return None
-        values = [c for c in rows.columns if c not in self.keys and c != EPOCH]
-        rank: Column = F.col(self.order_by) if self.order_by else F.col(EPOCH)
-        if self.order_by:
-            rank = F.struct(F.col(self.order_by), F.col(EPOCH))
-        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), rank).alias("v")).select(
-            *self.keys, "v.*"
+        rank: Column = F.struct(F.col(self.order_by), F.col(EPOCH)) if self.order_by else F.col(EPOCH)
+        newest_first = Window.partitionBy(*self.keys).orderBy(rank.desc())
+        return (
+            rows.withColumn("_position", F.row_number().over(newest_first))
+            .filter(F.col("_position") == 1)
+            .drop("_position", EPOCH)
         )
 
 
