@@ -17,7 +17,7 @@ def _norm(value):
     if isinstance(value, bool):
         return value
     if isinstance(value, Decimal):
-        return format(value.normalize(), "f") if value == value.to_integral_value() or True else value
+        return format(value.normalize(), "f")
     if isinstance(value, float):
         return round(value, 9)
     if isinstance(value, int):
