@@ -10,8 +10,9 @@ from bizlens.plans import reports
 
 from .conftest import data_root
 
-# Reports that call the vectorised Unicode-normalisation helper by design.
-USES_PYTHON = {"customer_keyword_search", "product_keyword_search", "customer_duplicate_groups"}
+# Reports that run Python in tasks by design: Unicode normalisation for
+# keyword matching and duplicate detection, block products for exact kNN.
+USES_PYTHON = {"customer_keyword_search", "product_keyword_search", "customer_duplicate_groups", "vector_search"}
 CORE = [
     "query_inventory", "low_stock", "sales_by_customer", "sales_by_category", "sales_by_month",
     "query_customer_orders_summary", "customer_overview", "check_rows", "error_rate_alerts",
@@ -128,3 +129,11 @@ def test_day_reports_ignore_the_session_time_zone(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert tokyo == utc
+
+
+@pytest.mark.parametrize("name", _report_names())
+def test_python_only_where_needed(spark, name):
+    if name in USES_PYTHON:
+        return
+    plan = _plan(getattr(reports, name)(spark, os.path.join(data_root(), "sf0.01")))
+    assert not any(marker in plan for marker in ("PythonUDF", "EvalPython", "InPandas", "MapInArrow")), name
