@@ -28,12 +28,11 @@ def load_jdbc(
     options = dict(properties or {})
     table = dbtable or name
     if bounds is None:
-        limits = (
-            spark.read.jdbc(url, f"(SELECT MIN({spec.key}) AS lo, MAX({spec.key}) AS hi FROM {table}) b", properties=options)
-            .first()
-        )
-        bounds = (int(limits["LO"] if "LO" in limits else limits["lo"] or 0),
-                  int(limits["HI"] if "HI" in limits else limits["hi"] or 0))
+        query = f"(SELECT MIN({spec.key}) AS lo, MAX({spec.key}) AS hi FROM {table}) key_range"
+        found = spark.read.jdbc(url, query, properties=options).first().asDict()
+        # Databases differ in the case they return column names in.
+        limits = {name.lower(): value for name, value in found.items()}
+        bounds = (int(limits["lo"] or 0), int(limits["hi"] or 0))
     low, high = bounds
     raw = spark.read.jdbc(
         url,
