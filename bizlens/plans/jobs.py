@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens import schemas
@@ -57,6 +57,10 @@ def ingest_business_tables_into(spark: SparkSession, base_dir: str, out_root: st
     for spec in schemas.BUSINESS_TABLES:
         raw = tables.load(spec.name)
         rows_read = raw.count()
+        # Clean and quarantined counts are observed while the write runs. (The
+        # read count is a plain count: range partitioning samples its input in
+        # a separate pass, which an observation of the raw rows would count too.)
+        kept = Observation(f"kept_{spec.name}")
         if spec.name == schemas.STOCK.name:
             # Written by date: range partitioning keeps each task on a run of dates.
             unique = raw.repartitionByRange("snapshot_date", spec.key).distinct()
@@ -66,12 +70,14 @@ def ingest_business_tables_into(spark: SparkSession, base_dir: str, out_root: st
         flagged = flagged.withColumn(
             "quality", F.when(F.size("failed_rules") > 0, F.lit("quarantined")).otherwise(F.lit("clean"))
         )
+        flagged = flagged.observe(
+            kept,
+            F.count_if(F.col("quality") == "clean").alias("clean"),
+            F.count_if(F.col("quality") == "quarantined").alias("quarantined"),
+        )
         parts = ["quality"] + (["snapshot_date"] if spec.name == schemas.STOCK.name else [])
-        path = f"{version}/{spec.name}"
-        flagged.write.mode("errorifexists").partitionBy(*parts).parquet(path)
-        written = spark.read.parquet(path).groupBy("quality").count().collect()
-        by_quality = {r["quality"]: r["count"] for r in written}
-        clean, bad = by_quality.get("clean", 0), by_quality.get("quarantined", 0)
+        flagged.write.mode("errorifexists").partitionBy(*parts).parquet(f"{version}/{spec.name}")
+        clean, bad = kept.get["clean"], kept.get["quarantined"]
         counts.append((spec.name, rows_read, rows_read - clean - bad, bad, clean))
     store.mark_committed(spark, version)
     return version, spark.createDataFrame(counts, INGEST_COUNTS)

@@ -28,6 +28,12 @@ def test_ingest_counts_and_rerun(spark, scratch_dir):
     assert normalise(first.collect()) == normalise(second.collect())
     for r in first.collect():
         assert r.rows_read == r.repeats_dropped + r.rows_quarantined + r.rows_written
+        table = Tables(spark, base).load(r.table_name)
+        assert r.rows_read == table.count()
+        assert r.rows_read - r.repeats_dropped == table.distinct().count()
+        written = spark.read.parquet(f"{second_version}/{r.table_name}")
+        assert r.rows_written == written.filter("quality = 'clean'").count()
+        assert r.rows_quarantined == written.filter("quality = 'quarantined'").count()
     assert store.latest_version(spark, out) == second_version
     # Quarantined rows are exactly those the row checks report.
     tables = {name: Tables(spark, base).load(name) for name in ["order_lines"]}
