@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +84,20 @@ def test_refresh_counts_add_up(spark, scratch_dir):
     assert row.documents_built == row.documents_succeeded + row.documents_failed
     assert row.files_read == files.count()
     assert result.index.count() == ca.build_search_documents(files).count()
+    invalid = skipped = named = 0
+    for body in pq.read_table(os.path.join(data_root(), "sf0.1", "dictionary_files.parquet")).column("body").to_pylist():
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            doc = None
+        if not isinstance(doc, dict):
+            invalid += 1
+            continue
+        for entry in doc.get("tables") if isinstance(doc.get("tables"), list) else []:
+            has_name = isinstance(entry, dict) and bool(entry.get("name") or entry.get("table_name"))
+            named += has_name
+            skipped += not has_name
+    assert (row.files_invalid, row.entries_skipped, row.documents_built) == (invalid, skipped, named)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
