@@ -2,8 +2,8 @@
 
 Each ``operators/sql/<report>.sql`` file states a report's full result in
 plain SQL over the raw tables (registered as views under their table
-names). They are written separately from the DataFrame code and serve as its
-reference in tests.
+names). They are written separately from the DataFrame code and serve as an
+independent check of it in tests.
 """
 
 from __future__ import annotations
