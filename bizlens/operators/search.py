@@ -139,24 +139,25 @@ NEIGHBOR_SCHEMA = T.StructType(
 )
 
 
-def _best(sims: np.ndarray, qid: np.ndarray, cid: np.ndarray, k: int) -> pd.DataFrame:
-    """The k best candidates (columns) of every query (row): score descending, then smaller id."""
-    take = min(k, len(cid))
-    order = np.lexsort((np.broadcast_to(cid, sims.shape), -sims), axis=1)[:, :take]
-    rows = np.repeat(np.arange(len(qid)), take)
-    cols = order.reshape(-1)
-    out = pd.DataFrame({"vec_id": qid[rows], "neighbor_id": cid[cols], "score": sims[rows, cols]})
-    return out[np.isfinite(out["score"])]
-
-
 def _top_k_block_pair(k: int):
     """Per unordered block pair: each side's k best candidates on the other side.
 
     The pair (a, b) with a < b carries block a as side 0 and block b as side
     1; one product of the two blocks serves both directions. A diagonal pair
-    (a, a) carries its block once and compares it with itself.
+    (a, a) carries its block once and compares it with itself. Everything
+    the task runs is defined inside this closure, so it is shipped to the
+    Python workers by value and needs no import of this package there.
     """
 
+    def best(sims: np.ndarray, qid: np.ndarray, cid: np.ndarray) -> pd.DataFrame:
+        # The k best candidates (columns) of every query (row): score descending, then smaller id.
+        take = min(k, len(cid))
+        order = np.lexsort((np.broadcast_to(cid, sims.shape), -sims), axis=1)[:, :take]
+        rows = np.repeat(np.arange(len(qid)), take)
+        cols = order.reshape(-1)
+        out = pd.DataFrame({"vec_id": qid[rows], "neighbor_id": cid[cols], "score": sims[rows, cols]})
+        return out[np.isfinite(out["score"])]
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["side"] == 0]
         right = pdf[pdf["side"] == 1]
@@ -177,9 +178,9 @@ def _top_k_block_pair(k: int):
         bid = right["vec_id"].to_numpy()
         sims = a @ b.T
         sims[aid[:, None] == bid[None, :]] = -np.inf
-        parts = [_best(sims, aid, bid, k)]
+        parts = [best(sims, aid, bid)]
         if not diagonal:
-            parts.append(_best(sims.T.copy(), bid, aid, k))
+            parts.append(best(sims.T.copy(), bid, aid))
         return pd.concat(parts, ignore_index=True)
 
     return run
