@@ -77,6 +77,23 @@ def shared_places(hashed: DataFrame) -> DataFrame:
     return shared.groupBy("key").agg(F.collect_set("place").alias("places"))
 
 
+def hashed_places(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """One batch of (hash, key, place, known), in which every hash occurs once.
+
+    Places that share a hash within the batch know each other already. Only the
+    first keeps the hash, to be found from elsewhere; the others get one of
+    their own, so a passage that is everywhere is not shuffled to one task.
+    """
+    hashes, keys, at, known = map(np.concatenate, zip(*found))
+    _, first, where, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    repeated = times[where] > 1
+    known |= repeated
+    repeated[first] = False
+    own = (keys[repeated] ^ at[repeated]).view(np.uint64) * np.uint64(BASE)
+    hashes[repeated] = own.view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes, keys, at, known)], names=["hash", "key", "place", "known"])
+
+
 def cut_words(text: str, removed: np.ndarray) -> str:
     """The text without its removed words and the white space after them."""
     import re
@@ -110,9 +127,8 @@ def cut_repeated_passages(docs: DataFrame, window: int = 35, text_col: str = "te
     key = F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("key")
     keyed = docs.select(key, F.struct(*columns).alias("doc"))
 
-    def places(hashes, key: int, at: np.ndarray, known: bool = False) -> pa.RecordBatch:
-        columns = [pa.array(x) for x in (hashes.view(np.int64), np.full(len(at), key), at.astype(np.int64), np.full(len(at), known))]
-        return pa.RecordBatch.from_arrays(columns, names=["hash", "key", "place", "known"])
+    def places(hashes, key: int, at: np.ndarray, known: bool = False) -> tuple[np.ndarray, ...]:
+        return hashes.view(np.int64), np.full(len(at), key), at.astype(np.int64), np.full(len(at), known)
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -136,7 +152,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 35, text_col: str = "te
                     starts = starts[np.isin(starts % period, cover)]
                     found.append(places(hasher.hashes(hasher.prefix(words), starts, anchor), key, starts))
             if found:
-                yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+                yield hashed_places(found)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WindowHasher(), set()
@@ -157,7 +173,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 35, text_col: str = "te
                 starts = np.flatnonzero(np.cumsum(near)[: len(words) - window + 1] > 0)
                 found.append(places(hasher.hashes(hasher.prefix(words), starts, window), key, starts))
             if found:
-                yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+                yield hashed_places(found)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
