@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.functions import status as st
+from bizlens.functions.arguments import at_least_one
 from bizlens.functions.masking import mask_pii
 from bizlens.functions.text import contains_folded, nfkc
+from bizlens.operators.components import connected_components
 from bizlens.schemas import ORDERS
+from bizlens.session import shared_dir
 from bizlens.sources.tables import distinct_rows
 
 CUSTOMER_COLUMNS = [
@@ -38,7 +41,7 @@ def query_customers(
     """Customer accounts with contacts masked, sorted by company name.
 
     The keyword matches company names literally, ignoring case and character
-    width; the other filters are equality. ``limit`` caps the result (1..200).
+    width; the other filters are equality. ``limit`` keeps that many first rows.
     """
     out = customers
     if active_only:
@@ -54,7 +57,7 @@ def query_customers(
     out = mask_pii(out.select("customer_id", *CUSTOMER_COLUMNS)).orderBy("company_name", "customer_id")
     out = out.select(*CUSTOMER_COLUMNS)
     if limit is not None:
-        out = out.limit(max(1, min(int(limit), 200)))
+        out = out.limit(at_least_one("limit", limit))
     return out
 
 
@@ -78,7 +81,7 @@ def query_customer_orders_summary(
     Orders are filtered before the outer join, so an account without orders
     still gets a row of zeros with a NULL latest date.
     """
-    months = max(1, min(int(months), 24))
+    at_least_one("months", months)
     today = F.lit(str(as_of)).cast("date")
     kept = orders.filter(
         F.col("order_date").between(F.add_months(today, -months), today)
@@ -223,54 +226,18 @@ def account_links(customers: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame, checkpoint_every: int = 1, max_rounds: int = 1000) -> DataFrame:
-    """Component label (the smallest member id) of every member of a link table.
-
-    ``links`` has (customer_id, kind, value): members sharing a (kind, value)
-    are connected. Each round, every value takes the smallest label among its
-    members and every member takes the smallest label among its values. This
-    is a star per value, never a list of member pairs, so a value shared by
-    a huge number of accounts costs one partially aggregated group. Rounds
-    repeat until no label changes; each round's labels are checkpointed to
-    the shared checkpoint folder so lineage stays short and lost executors
-    recompute only the last round. The link table itself is checkpointed
-    once, so the normalisation behind it runs a single time.
-    """
-    links = links.checkpoint()
-    labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    rounds = 0
-    while True:
-        rounds += 1
-        per_value = links.join(labels, "customer_id").groupBy("kind", "value").agg(
-            F.min("label").alias("value_label")
-        )
-        updated = (
-            links.join(per_value, ["kind", "value"])
-            .groupBy("customer_id")
-            .agg(F.min("value_label").alias("new_label"))
-        )
-        merged = labels.join(updated, "customer_id").select(
-            "customer_id",
-            F.least("label", "new_label").alias("label"),
-            (F.col("new_label") < F.col("label")).alias("changed"),
-        )
-        if rounds % checkpoint_every == 0:
-            merged = merged.checkpoint()
-        changed = merged.filter("changed").limit(1).count() > 0
-        labels = merged.drop("changed")
-        if not changed:
-            return labels
-        if rounds >= max_rounds:
-            raise RuntimeError("connected components did not converge")
-
-
 def customer_duplicate_groups(customers: DataFrame) -> DataFrame:
     """Accounts that share a normalised code, e-mail or phone, grouped transitively.
 
     One row per account in a group of two or more, labelled with the group's
-    smallest customer id.
+    smallest customer id. Each account is linked to the smallest one with the
+    same value, never to all others.
     """
-    labels = connected_components(account_links(customers))
+    shared_dir(customers.sparkSession)
+    links = account_links(customers).checkpoint()
+    smallest = links.groupBy("kind", "value").agg(F.min("customer_id").alias("first_id"))
+    components = connected_components(links.join(smallest, ["kind", "value"]).select("customer_id", "first_id"))
+    labels = components.select(F.col("node").alias("customer_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         labels.join(sizes.filter(F.col("group_size") >= 2), "label")

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.functions.arguments import at_least_one
 from bizlens.functions.text import contains_folded
 from bizlens.functions.status import is_cancelled
 from bizlens.schemas import LINES, ORDERS, STOCK
@@ -101,7 +102,7 @@ def query_inventory(
     Products must exist and be active; warehouses must exist, whatever their
     active flag. Rows need availability above zero unless
     ``include_zero_stock``, which also admits negative availability.
-    ``limit`` caps the sorted result (1..500); ``None`` returns every row.
+    ``limit`` keeps that many rows of the sorted result; ``None`` keeps all.
     """
     rows = with_available(snapshot_rows(stock, snapshot_date, QUANTITIES))
     if not include_zero_stock:
@@ -113,7 +114,7 @@ def query_inventory(
         "category", "product_name", "warehouse_name", "product_code"
     )
     if limit is not None:
-        out = out.limit(max(1, min(int(limit), 500)))
+        out = out.limit(at_least_one("limit", limit))
     return out
 
 
@@ -160,7 +161,7 @@ def query_inventory_trend(
     date (day clamped to the month end) and includes that start. Products that
     share a name and category are reported together.
     """
-    months = max(1, min(int(months), 12))
+    at_least_one("months", months)
     start = F.add_months(latest_date(stock), -months)
     rows = distinct_rows(stock.filter(F.col("snapshot_date") >= start), STOCK, *QUANTITIES)
     prods = products.filter(F.col("is_active")).select(
@@ -182,7 +183,7 @@ def query_inventory_trend(
         .orderBy(F.col("snapshot_date").desc(), "category", "product_name")
     )
     if limit is not None:
-        out = out.limit(int(limit))
+        out = out.limit(at_least_one("limit", limit))
     return out
 
 

@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.functions.arguments import at_least_one
 from bizlens.functions.masking import redact_text
 from bizlens.functions.time import utc_date, utc_instant
 
@@ -205,8 +206,7 @@ def recent_traces(logs: DataFrame, terms: list[str], n: int = 20) -> DataFrame:
     Only the narrow (log_id, ts) pairs of matching rows are de-duplicated
     (map-side first, so even a huge group of copies shrinks before the
     shuffle); each partition then keeps its own ``n`` newest pairs before the
-    merge. The text of the at most ``n`` winners is fetched with a broadcast
-    semi-join, so long messages never cross the network in bulk.
+    merge. The text of the ``n`` winners is then fetched with a semi-join.
     """
     lowered = F.lower(F.col("message"))
     match = F.lit(False)
@@ -214,9 +214,9 @@ def recent_traces(logs: DataFrame, terms: list[str], n: int = 20) -> DataFrame:
         match = match | F.contains(lowered, F.lit(term.lower()))
     matching = logs.filter(match)
     newest = (
-        matching.select("log_id", "ts").distinct().orderBy(F.col("ts").desc(), "log_id").limit(int(n))
+        matching.select("log_id", "ts").distinct().orderBy(F.col("ts").desc(), "log_id").limit(at_least_one("n", n))
     )
-    rows = unique_logs(matching.join(F.broadcast(newest.select("log_id")), "log_id", "left_semi"),
+    rows = unique_logs(matching.join(newest.select("log_id"), "log_id", "left_semi"),
                        "ts", "message", "dimensions")
     return rows.orderBy(F.col("ts").desc(), "log_id").select("log_id", "ts", "message", "dimensions")
 

@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import status as st
+from bizlens.functions.arguments import at_least_one
 from bizlens.schemas import LINES, ORDERS, STATUS_LOG
 from bizlens.sources.tables import distinct_rows
 
 AMOUNT_SUM = "decimal(24,2)"
 LINE_AMOUNT = "decimal(30,6)"
 LINE_SUM = "decimal(38,6)"
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def _day(value: date | str) -> Column:
@@ -52,10 +54,6 @@ def sales_orders_in_range(orders: DataFrame, start: Column, end: Column) -> Data
     return distinct_rows(kept, ORDERS, "customer_id", "order_date", "total_amount")
 
 
-def _clamp(value: int, low: int, high: int) -> int:
-    return max(low, min(int(value), high))
-
-
 def sales_by_customer(
     orders: DataFrame,
     customers: DataFrame,
@@ -85,7 +83,7 @@ def sales_by_customer(
         .orderBy(F.col("total_amount").desc(), "customer_code", "company_name")
     )
     if top_n is not None:
-        out = out.limit(_clamp(top_n, 1, 50))
+        out = out.limit(at_least_one("top_n", top_n))
     return out
 
 
@@ -107,7 +105,9 @@ def sales_by_category(
     """
     start, end = quarter_range(as_of, date_from, date_to)
     kept = sales_orders_in_range(orders, start, end).select("order_id")
-    order_lines = distinct_rows(lines, LINES, "order_id", "product_id", "quantity", "unit_price", "discount_rate").join(
+    order_lines = distinct_rows(
+        lines, LINES, "product_id", "quantity", "unit_price", "discount_rate", by="order_id"
+    ).join(
         kept, "order_id", "left_semi"
     )
     per_product = order_lines.groupBy("order_id", "product_id").agg(
@@ -129,7 +129,7 @@ def sales_by_category(
         .orderBy(F.col("total_amount").desc(), "category")
     )
     if top_n is not None:
-        out = out.limit(_clamp(top_n, 1, 50))
+        out = out.limit(at_least_one("top_n", top_n))
     return out
 
 
@@ -152,7 +152,7 @@ def sales_by_month(
         .orderBy(F.col("year_month").desc())
     )
     if top_n is not None:
-        out = out.limit(_clamp(top_n, 1, 50))
+        out = out.limit(at_least_one("top_n", top_n))
     return out
 
 
@@ -221,7 +221,7 @@ def query_orders(
         .orderBy(F.col("order_date").desc(), F.col("order_number").desc())
     )
     if limit is not None:
-        out = out.limit(_clamp(limit, 1, 500))
+        out = out.limit(at_least_one("limit", limit))
     return out
 
 
@@ -413,15 +413,13 @@ def top_customer_trend(
 ) -> DataFrame:
     """Monthly sales of the period's top customers, to show each one's trend.
 
-    The top list has at most ``top_n`` (1..50) rows, a proven bound, so it is
-    broadcast into the semi-join that picks those customers' accounts.
     """
     start, end = quarter_range(as_of, date_from, date_to)
     top = sales_by_customer(orders, customers, as_of, date_from, date_to, top_n).select(
         "company_name", "customer_code"
     )
     accounts = customers.select("customer_id", "company_name", "customer_code").join(
-        F.broadcast(top), ["company_name", "customer_code"], "left_semi"
+        top, ["company_name", "customer_code"], "left_semi"
     )
     return (
         sales_orders_in_range(orders, start, end)
@@ -470,12 +468,30 @@ def status_dwell_times(history: DataFrame) -> DataFrame:
     order = Window.partitionBy("order_id").orderBy("changed_at", "change_id")
     stays = rows.select(
         st.canonical_status("status").alias("status"),
-        ((F.unix_micros(F.lead("changed_at").over(order)) - F.unix_micros("changed_at")) / 3_600_000_000).alias(
-            "hours"
-        ),
-    ).filter(F.col("hours").isNotNull())
-    return stays.groupBy("status").agg(
-        F.count(F.lit(1)).alias("stays"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("median_hours"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY hours)").alias("p95_hours"),
-    )
+        (F.unix_micros(F.lead("changed_at").over(order)) - F.unix_micros("changed_at")).alias("micros"),
+    ).filter(F.col("micros").isNotNull())
+    values = stays.groupBy("status", "micros").agg(F.count(F.lit(1)).alias("n"))
+    ranked = _values_at_percent(values, {"median_hours": 50, "p95_hours": 95})
+    hours = {name: F.max(F.when(F.col("name") == name, F.col("micros"))) / MICROS_PER_HOUR for name in ("median_hours", "p95_hours")}
+    return ranked.groupBy("status").agg(F.max("stays").alias("stays"), *[c.alias(name) for name, c in hours.items()])
+
+
+def _values_at_percent(values: DataFrame, percents: dict[str, int]) -> DataFrame:
+    """(status, stays, name, micros): the smallest duration with at least that percentage at or below it.
+
+    ``values`` holds each distinct duration with its count n. Counts per hour
+    tell which hour holds each rank; only the durations of that hour are
+    ordered, so no task sees all durations of a status.
+    """
+    hour = F.floor(F.col("micros") / MICROS_PER_HOUR).alias("hour")
+    upto = Window.partitionBy("status").orderBy("hour")
+    hours = values.groupBy("status", hour).agg(F.sum("n").alias("n")).select(
+        "status", "hour", F.sum("n").over(upto).alias("upto"), (F.sum("n").over(upto) - F.col("n")).alias("before"),
+        F.sum("n").over(Window.partitionBy("status")).alias("stays"))
+    wanted = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.lit(p).alias("percent")) for n, p in percents.items()]))
+    ranks = hours.select("*", wanted.alias("w")).select(
+        "status", "hour", "before", "upto", "stays", "w.name", F.expr("(stays * w.percent + 99) div 100").alias("rank"))
+    holding = ranks.where("rank > before AND rank <= upto")
+    inside = Window.partitionBy("status", "hour", "name").orderBy("micros")
+    found = values.select("*", hour).join(holding, ["status", "hour"]).withColumn("at", F.col("before") + F.sum("n").over(inside))
+    return found.where("at >= rank").groupBy("status", "stays", "name").agg(F.min("micros").alias("micros"))
