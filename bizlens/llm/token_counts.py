@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from bizlens.llm.tokens import MEMO_WORDS, drops_white_space, load_tokenizer, read_vocabulary
+from bizlens.llm.tokens import WordMemo, load_tokenizer, read_vocabulary
 
 
 def whole_tokens(tokenizer) -> set[bytes]:
@@ -27,30 +27,14 @@ def whole_tokens(tokenizer) -> set[bytes]:
     return {w.encode() for w, e in zip(words, encoded) if len(e.ids) == 1}
 
 
-class TokenCounter(dict):
-    """Maps a word (UTF-8) to its number of tokens; starts with the proven whole tokens."""
+class TokenCounter(WordMemo):
+    """Counts the tokens of whole texts; starts with the proven whole tokens."""
 
-    def __init__(self, vocabulary: str, whole: set[bytes]):
-        super().__init__()
-        self.tokenizer = load_tokenizer(vocabulary)
-        self.by_word = drops_white_space(self.tokenizer)
-        self.whole = dict.fromkeys(whole, 1)
-        self.update(self.whole)
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-            self.update(self.whole)
-        self[word] = count = self.merged(word.decode())
-        return count
-
-    def merged(self, text: str) -> int:
-        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+    def value(self, ids: list[int]) -> int:
+        return len(ids)
 
     def count(self, text: str | None) -> int:
-        if not text:
-            return 0
-        return sum(map(self.__getitem__, text.encode().split())) if self.by_word else self.merged(text)
+        return sum(self.values_of(text))
 
 
 def token_counts(docs: DataFrame, vocabulary_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -61,7 +45,7 @@ def token_counts(docs: DataFrame, vocabulary_path: str | None = None, id_col: st
     library.
     """
     vocabulary = read_vocabulary(vocabulary_path)
-    whole = whole_tokens(load_tokenizer(vocabulary))
+    whole = dict.fromkeys(whole_tokens(load_tokenizer(vocabulary)), 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(vocabulary, whole)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-
-import numpy as np
+from array import array
+from collections.abc import Iterator
 
 # Entries a task keeps in its memo of encoded words (about 100 bytes each).
 MEMO_WORDS = 1_000_000
@@ -42,33 +42,46 @@ def drops_white_space(tokenizer) -> bool:
     return ids("one two, 3") == apart and ids(" one\n\ntwo,\t3 ") == apart
 
 
-class TextEncoder(dict):
-    """Encodes whole texts; maps a word (UTF-8) to its ids as little-endian 32-bit integers.
+class WordMemo(dict):
+    """Maps the words (UTF-8) of texts to values made from their token ids.
 
     A vocabulary that drops white space encodes each word on its own, so the
-    library encodes every distinct word once and the memo serves the rest.
-    Other vocabularies encode whole texts.
+    library encodes every new word once and the memo serves the rest. ``start``
+    holds values known beforehand.
     """
 
-    def __init__(self, vocabulary: str):
-        super().__init__()
+    def __init__(self, vocabulary: str, start: dict | None = None):
+        super().__init__(start or {})
+        self.start = start or {}
         self.tokenizer = load_tokenizer(vocabulary)
         self.by_word = drops_white_space(self.tokenizer)
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.library_ids(word.decode())
-        if len(self) >= MEMO_WORDS:
+    def value(self, ids: list[int]):
+        raise NotImplementedError
+
+    def values_of(self, text: str | None) -> Iterator:
+        """The values of a text's words in order; of the whole text if the vocabulary keeps white space."""
+        if not self.by_word:
+            return iter([self.value(self.tokenizer.encode(text or "", add_special_tokens=False).ids)])
+        words = (text or "").encode().split()
+        new = set(words).difference(self)
+        if new and len(self) + len(new) > MEMO_WORDS:
             self.clear()
-        self[word] = ids
-        return ids
+            self.update(self.start)
+            new = set(words).difference(self)
+        if new:
+            new = list(new)
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+            self.update(zip(new, [self.value(e.ids) for e in encoded]))
+        return map(self.__getitem__, words)
 
-    def library_ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+class TextEncoder(WordMemo):
+    """Encodes whole texts to ids as little-endian 32-bit integers."""
+
+    def value(self, ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; a null text has none."""
-        if not text:
-            return b""
-        if not self.by_word:
-            return self.library_ids(text)
-        return b"".join(map(self.__getitem__, text.encode().split()))
+        return b"".join(self.values_of(text))
