@@ -44,6 +44,11 @@ def contains_folded(col: Column | str, keyword: str) -> Column:
     return F.contains(nfkc_lower(c), F.lit(fold_keyword(keyword)))
 
 
+def same_text(col: str, value: str) -> Column:
+    """True where a code or name equals ``value`` apart from case."""
+    return F.lower(F.col(col)) == value.lower()
+
+
 # Search tokens: runs of Han, Hiragana or Katakana characters (with the
 # prolonged sound mark), or runs of other letters and digits.
 CJK_RUN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー]+"

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.functions.json import accept_repeated_keys, json_object
 from bizlens.operators.search import search_documents
 
 # Business tables described by the dictionary, under their dictionary names.
@@ -29,13 +30,21 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
-def parsed_files(files: DataFrame) -> DataFrame:
-    """Files with their parsed body and whether it is a valid JSON object."""
-    doc = F.expr("try_parse_json(body)")
-    return files.select(
-        "file_name", "modified_at", doc.alias("doc"),
-        (doc.isNotNull() & F.col("body").rlike(r"^\s*\{")).alias("valid"),
-    )
+# Bodies beyond this size may be refused by the parser although they are valid.
+MAX_BODY_BYTES = 64 << 20
+
+
+def parsed_files(files: DataFrame, max_body_bytes: int = MAX_BODY_BYTES) -> DataFrame:
+    """Files with their parsed body and whether it is a valid JSON object.
+
+    A body that does not parse and is larger than ``max_body_bytes`` may be
+    valid but too large, so the job stops with an error that names the file.
+    """
+    accept_repeated_keys(files.sparkSession)
+    parsed = files.select("file_name", "modified_at", F.octet_length("body").alias("size"), json_object(F.col("body")).alias("doc"))
+    too_large = F.raise_error(F.concat(F.lit("dictionary file too large to parse: "), F.col("file_name"))).cast("boolean")
+    refused = F.col("doc").isNull() & (F.col("size") > max_body_bytes)
+    return parsed.select("file_name", "modified_at", "doc", F.when(refused, too_large).otherwise(F.col("doc").isNotNull()).alias("valid"))
 
 
 def invalid_files(files: DataFrame) -> DataFrame:
@@ -89,10 +98,12 @@ class Metadata:
     entity_relationships: DataFrame
 
 
-def get_metadata(files: DataFrame, table_name: str | None = None, query: str | None = None) -> Metadata:
+def get_metadata(
+    files: DataFrame, table_name: str | None = None, query: str | None = None, k: int = 5
+) -> Metadata:
     """Summaries of documented tables, for choosing how to query and join.
 
-    With ``query``, the best search hits answer (source 'search', with rank
+    With ``query``, the ``k`` best search hits answer (source 'search', with rank
     and score) when there are any. Otherwise, with ``table_name`` only that
     table (case-sensitive) is returned, with its column list as JSON text;
     without it every named entry is. Missing text fields are '' and missing
@@ -100,7 +111,7 @@ def get_metadata(files: DataFrame, table_name: str | None = None, query: str | N
     """
     if query:
         docs = build_search_documents(files)
-        hits = search_documents(docs, query, k=5, table_name=table_name)
+        hits = search_documents(docs, query, k=k, table_name=table_name)
         if not hits.isEmpty():
             summary = docs.select("id", "display_name", "description", "business_context")
             answer = hits.join(summary, "id").select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bizlens.functions import status as st
 from bizlens.functions.arguments import at_least_one
 from bizlens.functions.masking import mask_pii
-from bizlens.functions.text import contains_folded, nfkc
+from bizlens.functions.text import contains_folded, nfkc, same_text
 from bizlens.operators.components import connected_components
 from bizlens.schemas import ORDERS
 from bizlens.session import shared_dir
@@ -47,11 +47,11 @@ def query_customers(
     if active_only:
         out = out.filter(F.col("is_active"))
     if prefecture:
-        out = out.filter(F.col("prefecture") == F.lit(prefecture))
+        out = out.filter(same_text("prefecture", prefecture))
     if customer_code:
-        out = out.filter(F.col("customer_code") == F.lit(customer_code))
+        out = out.filter(same_text("customer_code", customer_code))
     if sales_rep_name:
-        out = out.filter(F.col("sales_rep_name") == F.lit(sales_rep_name))
+        out = out.filter(same_text("sales_rep_name", sales_rep_name))
     if company_name_keyword:
         out = out.filter(contains_folded("company_name", company_name_keyword))
     out = mask_pii(out.select("customer_id", *CUSTOMER_COLUMNS)).orderBy("company_name", "customer_id")
@@ -101,7 +101,7 @@ def query_customer_orders_summary(
         "customer_id", "customer_code", "company_name", "prefecture", "sales_rep_name"
     )
     if customer_code:
-        accounts = accounts.filter(F.col("customer_code") == F.lit(customer_code))
+        accounts = accounts.filter(same_text("customer_code", customer_code))
     return accounts.join(per_customer, "customer_id", "left").select(
         "customer_id", "customer_code", "company_name", "prefecture", "sales_rep_name",
         F.coalesce("order_count", F.lit(0)).cast("long").alias("order_count"),
@@ -158,7 +158,7 @@ def latest_order_per_customer(
 ) -> DataFrame:
     accounts = customers.select("customer_id", "customer_code", "company_name", "sales_rep_name")
     if customer_code:
-        accounts = accounts.filter(F.col("customer_code") == F.lit(customer_code))
+        accounts = accounts.filter(same_text("customer_code", customer_code))
     return accounts.join(latest_orders(orders), "customer_id").select(
         "customer_id", "customer_code", "company_name", "sales_rep_name", "order_number",
         "order_date", "status",

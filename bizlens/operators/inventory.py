@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.arguments import at_least_one
-from bizlens.functions.text import contains_folded
+from bizlens.functions.text import contains_folded, same_text
 from bizlens.functions.status import is_cancelled
 from bizlens.schemas import LINES, ORDERS, STOCK
 from bizlens.sources.tables import distinct_rows
@@ -109,7 +109,7 @@ def query_inventory(
         rows = rows.filter(F.col("quantity_available") > 0)
     out = _stock_with_attributes(rows, products, warehouses, category, product_name_keyword)
     if warehouse_code:
-        out = out.filter(F.col("warehouse_code") == F.lit(warehouse_code))
+        out = out.filter(same_text("warehouse_code", warehouse_code))
     out = out.select(*INVENTORY_COLUMNS).orderBy(
         "category", "product_name", "warehouse_name", "product_code"
     )
@@ -170,7 +170,7 @@ def query_inventory_trend(
     if category:
         prods = prods.filter(F.col("category") == F.lit(category))
     if product_code:
-        prods = prods.filter(F.col("product_code") == F.lit(product_code))
+        prods = prods.filter(same_text("product_code", product_code))
     out = (
         rows.join(prods, "product_id")
         .groupBy("snapshot_date", "category", "product_name")
@@ -394,7 +394,8 @@ def reorder_suggestions(
     ``as_of``, as a daily rate. Days of cover = available / daily rate. A
     product is listed when it sold something in the window and its cover is
     below ``lead_time_days`` (zero or negative availability included); the
-    suggested quantity brings cover back to twice the lead time.
+    suggested quantity brings cover back to twice the lead time. A product
+    that sells but is missing from the latest snapshot counts as sold out.
     """
     today = F.lit(str(as_of)).cast("date")
     available_now = snapshot_rows(stock, None, QUANTITIES).groupBy("product_id").agg(
@@ -406,7 +407,9 @@ def reorder_suggestions(
     rate = F.col("units_sold") / F.lit(float(window_days))
     cover = F.col("available") / rate
     return (
-        available_now.join(sold.filter(F.col("units_sold") > 0), "product_id")
+        sold.filter(F.col("units_sold") > 0)
+        .join(available_now, "product_id", "left")
+        .withColumn("available", F.coalesce("available", F.lit(0)).cast("long"))
         .join(products.filter(F.col("is_active")).select("product_id", "product_code", "product_name", "category"),
               "product_id")
         .withColumn("daily_rate", rate)

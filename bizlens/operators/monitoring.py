@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.arguments import at_least_one
+from bizlens.functions.json import accept_repeated_keys, json_object
 from bizlens.functions.masking import redact_text
 from bizlens.functions.time import utc_date, utc_instant
 
@@ -297,17 +298,13 @@ def client_usage_daily(logs: DataFrame) -> DataFrame:
 
 def agent_sessions(logs: DataFrame) -> DataFrame:
     """Per session id found in the log dimensions: span, events, failures and tools."""
-    rows = unique_logs(logs.filter(F.col("dimensions").rlike(r"^\s*\{")), "ts", "success", "operation", "dimensions")
-    # Parse each object once; the session id must be a non-empty JSON string.
-    parsed = rows.select(
-        "ts", "success", "operation",
-        F.try_variant_get(F.expr("try_parse_json(dimensions)"), "$.session_id", "variant").alias("sid"),
-    )
+    accept_repeated_keys(logs.sparkSession)
+    # Only the session id of the dimensions is kept, before copies are removed; it must be a non-empty JSON string.
+    found = logs.filter(F.col("dimensions").isNotNull()).withColumn(
+        "sid", F.try_variant_get(json_object(F.col("dimensions")), "$.session_id", "variant"))
     text = F.try_variant_get("sid", "$", "string")
-    sessions = parsed.select(
-        "ts", "success", "operation",
-        F.when((F.schema_of_variant("sid") == F.lit("STRING")) & (text != F.lit("")), text).alias("session_id"),
-    ).filter(F.col("session_id").isNotNull())
+    named = found.withColumn("session_id", F.when((F.schema_of_variant("sid") == "STRING") & (text != ""), text))
+    sessions = unique_logs(named.filter(F.col("session_id").isNotNull()), "ts", "success", "operation", "session_id")
     return sessions.groupBy("session_id").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),

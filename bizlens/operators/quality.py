@@ -168,7 +168,7 @@ def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     sum is rounded half up to cents, and the small per-order aggregate is
     joined back to the orders on the key both sides are partitioned by.
     """
-    rows = distinct_rows(lines, schemas.LINES, "order_id", "quantity", "unit_price", "discount_rate")
+    rows = distinct_rows(lines, schemas.LINES, "quantity", "unit_price", "discount_rate", by="order_id")
     totals = rows.groupBy("order_id").agg(
         F.round(F.coalesce(F.sum(line_amount(rows)), F.lit(0)), 2).cast("decimal(38,2)").alias("lines_total")
     )

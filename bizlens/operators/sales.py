@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import status as st
 from bizlens.functions.arguments import at_least_one
+from bizlens.functions.text import same_text
 from bizlens.schemas import LINES, ORDERS, STATUS_LOG
 from bizlens.sources.tables import distinct_rows
 
@@ -202,12 +203,12 @@ def query_orders(
     if date_to:
         kept = kept.filter(F.col("order_date") <= _day(date_to))
     if order_number:
-        kept = kept.filter(F.col("order_number") == F.lit(order_number))
+        kept = kept.filter(same_text("order_number", order_number))
     accounts = customers.select(
         "customer_id", "customer_code", "company_name", "prefecture", "sales_rep_name"
     )
     if customer_code:
-        accounts = accounts.filter(F.col("customer_code") == F.lit(customer_code))
+        accounts = accounts.filter(same_text("customer_code", customer_code))
     out = (
         distinct_rows(
             kept, ORDERS, "order_number", "customer_id", "order_date", "required_date", "shipped_date", "status",
@@ -310,7 +311,7 @@ def order_lines_detail(
     """Lines with order number, product and computed amount; orphan lines drop out."""
     heads = distinct_rows(orders, ORDERS, "order_number")
     if order_number:
-        heads = heads.filter(F.col("order_number") == F.lit(order_number))
+        heads = heads.filter(same_text("order_number", order_number))
     rows = distinct_rows(lines, LINES, "order_id", "line_number", "product_id", "quantity", "unit_price", "discount_rate")
     return (
         rows.join(heads, "order_id")

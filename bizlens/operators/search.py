@@ -1,20 +1,21 @@
 """Ranked keyword search, embeddings and nearest-neighbour search over documents.
 
-Keyword search is BM25 (Robertson and Zaragoza, 2009) computed as a Spark
-join: documents are exploded into postings, the query's few terms are
-broadcast (their number is bounded by the query text), and scores are a
-grouped sum. Corpus statistics are taken over all documents before any
-filter, so a filter never changes a score.
+Keyword search is BM25 (Robertson and Zaragoza, 2009): each document counts the
+query's words in its own text and scores itself. Corpus statistics are taken
+over all documents before any filter, so a filter never changes a score.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bizlens.functions.arguments import at_least_one
 from bizlens.functions.text import search_tokens
 
 SEARCH_FIELDS = (
@@ -26,22 +27,13 @@ K1 = 1.2
 B = 0.75
 
 
-def document_text(docs: DataFrame) -> DataFrame:
-    """(id, text) where text joins the searchable fields with newlines."""
-    return docs.select("id", F.concat_ws("\n", *[F.coalesce(F.col(c), F.lit("")) for c in SEARCH_FIELDS]).alias("text"))
-
+def document_text() -> Column:
+    """The searchable fields of a document, joined by newlines."""
+    return F.concat_ws("\n", *[F.coalesce(F.col(c), F.lit("")) for c in SEARCH_FIELDS])
 
-def postings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Term counts per document and document lengths.
 
-    Returns (id, token, f) and (id, dl).
-    """
-    tokens = document_text(docs).select("id", search_tokens("text").alias("tokens"))
-    lengths = tokens.select("id", F.size("tokens").alias("dl"))
-    counts = tokens.select("id", F.explode("tokens").alias("token")).groupBy("id", "token").agg(
-        F.count(F.lit(1)).alias("f")
-    )
-    return counts, lengths
+def _occurrences(tokens: str, term: str) -> Column:
+    return F.size(F.filter(tokens, lambda token: token == term))
 
 
 def search_documents(
@@ -53,42 +45,37 @@ def search_documents(
 ) -> DataFrame:
     """The ``k`` best documents for ``query`` by BM25, as (rank, id, score).
 
-    Scores are rounded to six places; ties go to the smaller id; only
-    positive scores are returned.
+    Only the query's words are counted, inside each document's row. Scores are
+    rounded to six places after documents without a positive one are dropped,
+    so a word found in nearly every document still ranks them; ties go to the
+    smaller id.
     """
     spark = docs.sparkSession
-    counts, lengths = postings(docs)
-    stats = lengths.select(F.struct(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl"))).scalar()
-    n_docs, avgdl = stats.getField("n"), stats.getField("avgdl")
-    terms = (
-        spark.createDataFrame([(query,)], "q string")
-        .select(F.explode(F.array_distinct(search_tokens("q"))).alias("token"))
-    )
-    matched = counts.join(F.broadcast(terms), "token")
-    df_t = matched.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    scored = (
-        matched.join(df_t, "token")
-        .join(lengths, "id")
-        .select(
-            "id",
-            (
-                F.log(1 + (n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
-                * F.col("f") * (K1 + 1)
-                / (F.col("f") + K1 * (1 - B + B * F.col("dl") / avgdl))
-            ).alias("part"),
-        )
-        .groupBy("id")
-        .agg(F.round(F.sum("part"), 6).alias("score"))
-        .filter(F.col("score") > 0)
-    )
-    if table_name or has_pii is not None:
-        keep = docs.select("id", "table_name", "has_pii")
-        if table_name:
-            keep = keep.filter(F.col("table_name") == F.lit(table_name))
-        if has_pii is not None:
-            keep = keep.filter(F.col("has_pii") == F.lit(bool(has_pii)))
-        scored = scored.join(keep.select("id"), "id", "left_semi")
-    top = scored.orderBy(F.col("score").desc(), "id").limit(int(k))
+    at_least_one("k", k)
+    query_tokens = spark.createDataFrame([(query,)], "q string").select(F.array_distinct(search_tokens("q")))
+    terms = query_tokens.first()[0] or []
+    wanted = F.lit(True)
+    if table_name:
+        wanted = wanted & (F.col("table_name") == table_name)
+    if has_pii is not None:
+        wanted = wanted & (F.col("has_pii") == bool(has_pii))
+    tokens = docs.select("id", document_text().alias("text"), F.coalesce(wanted, F.lit(False)).alias("wanted")).select(
+        "id", "wanted", search_tokens("text").alias("tokens"))
+    counts = {f"f{i}": _occurrences("tokens", term) for i, term in enumerate(terms)}
+    counted = tokens.select("id", "wanted", F.size("tokens").alias("dl"), *[c.alias(name) for name, c in counts.items()])
+    stats = counted.select(F.struct(
+        F.count(F.lit(1)).alias("docs"), F.avg("dl").alias("avgdl"), *[F.count_if(F.col(f) > 0).alias(f) for f in counts]
+    )).scalar()
+
+    def part(f: str) -> Column:
+        n, frequency = stats.getField(f), F.col(f)
+        idf = F.log(1 + (stats.getField("docs") - n + 0.5) / (n + 0.5))
+        length = K1 * (1 - B + B * F.col("dl") / stats.getField("avgdl"))
+        return F.when(frequency > 0, idf * frequency * (K1 + 1) / (frequency + length)).otherwise(0.0)
+
+    score = reduce(Column.__add__, [part(f) for f in counts], F.lit(0.0))
+    scored = counted.where("wanted").select("id", score.alias("exact")).where("exact > 0").select("id", F.round("exact", 6).alias("score"))
+    top = scored.orderBy(F.col("score").desc(), "id").limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(F.col("score").desc(), "id")).cast("int").alias("rank"),
         "id",
@@ -110,7 +97,7 @@ def embed_documents(docs: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
     """
     # explode_outer keeps documents without tokens (one row with a NULL
     # token), so they come out as zero vectors from the same single pass.
-    tokens = document_text(docs).select("id", F.explode_outer(search_tokens("text")).alias("token"))
+    tokens = docs.select("id", document_text().alias("text")).select("id", F.explode_outer(search_tokens("text")).alias("token"))
     present = F.col("token").isNotNull()
     slots = tokens.select(
         "id",

@@ -12,10 +12,10 @@ sold AS (
   GROUP BY l.product_id HAVING sum(l.quantity) > 0
 ),
 r AS (
-  SELECT p.product_id, p.product_code, p.product_name, p.category, a.available, sold.units_sold,
-         sold.units_sold / 30.0 AS daily_rate, a.available / (sold.units_sold / 30.0) AS days_of_cover
-  FROM a JOIN sold ON sold.product_id = a.product_id
-  JOIN catalog_products p ON p.product_id = a.product_id AND p.is_active
+  SELECT p.product_id, p.product_code, p.product_name, p.category, coalesce(a.available, 0) AS available, sold.units_sold,
+         sold.units_sold / 30.0 AS daily_rate, coalesce(a.available, 0) / (sold.units_sold / 30.0) AS days_of_cover
+  FROM sold LEFT JOIN a ON a.product_id = sold.product_id
+  JOIN catalog_products p ON p.product_id = sold.product_id AND p.is_active
 )
 SELECT *, CAST(ceil(daily_rate * 28 - available) AS BIGINT) AS suggested_quantity
 FROM r WHERE days_of_cover < 14

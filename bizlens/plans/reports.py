@@ -21,7 +21,7 @@ from bizlens.operators import monitoring as mo
 from bizlens.operators import quality as qu
 from bizlens.operators import sales as sa
 from bizlens.operators import search as se
-from bizlens.session import shared_dir
+from bizlens.session import job_dir, shared_dir
 from bizlens.sources.tables import Tables, distinct_rows
 
 # Business date the scheduled reports are produced for; the sales quarter,
@@ -299,8 +299,10 @@ CATALOG_QUERY = "在庫 スナップショット snapshot"
 
 
 def get_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Summary of every documented table from the data dictionary."""
-    return ca.get_metadata(Tables(spark, base_dir).dictionary_files()).tables
+    """Summary of every documented table; the files' join recipes are written as a table beside it."""
+    metadata = ca.get_metadata(Tables(spark, base_dir).dictionary_files())
+    metadata.entity_relationships.write.parquet(f"{job_dir(spark, 'get_metadata')}/entity_relationships")
+    return metadata.tables
 
 
 def build_search_documents(spark: SparkSession, base_dir: str) -> DataFrame:

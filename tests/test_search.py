@@ -71,7 +71,7 @@ def test_tokens_match_python(spark):
 @pytest.mark.parametrize("query", ["在庫 スナップショット snapshot", "顧客 メール", "order_items discount"])
 def test_bm25_matches_direct_computation(spark, folder, query):
     docs = ca.build_search_documents(Tables(spark, os.path.join(data_root(), folder)).dictionary_files())
-    texts = {r.id: r.text for r in se.document_text(docs).collect()}
+    texts = {r.id: r.text for r in docs.select("id", se.document_text().alias("text")).collect()}
     got = [tuple(r) for r in se.search_documents(docs, query, k=5).collect()]
     want = bm25(texts, query)
     assert [(r, d) for r, d, _ in got] == [(r, d) for r, d, _ in want]
