@@ -42,19 +42,31 @@ def drops_white_space(tokenizer) -> bool:
     return ids("one two, 3") == apart and ids(" one\n\ntwo,\t3 ") == apart
 
 
-class WordMemo(dict):
+def letters_stand_alone(tokenizer) -> bool:
+    """Whether ASCII letters are encoded by the merges alone, whatever their case and the full stops and commas after them."""
+    def ids(text):
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    merged = [token.id for token in tokenizer.model.tokenize("letters")]
+    return ids("LeTTers") == merged and ids("Letters.,") == merged + ids(".,")
+
+
+class WordMemo:
     """Maps the words (UTF-8) of texts to values made from their token ids.
 
     A vocabulary that drops white space encodes each word on its own, so the
-    library encodes every new word once and the memo serves the rest. ``start``
-    holds values known beforehand.
+    library encodes every new word once and the memo serves the rest. Words of
+    ASCII letters go straight to the merges, without case and final punctuation
+    if the vocabulary treats those apart. ``start`` holds values known
+    beforehand.
     """
 
     def __init__(self, vocabulary: str, start: dict | None = None):
-        super().__init__(start or {})
         self.start = start or {}
+        self.memo = dict(self.start)
         self.tokenizer = load_tokenizer(vocabulary)
         self.by_word = drops_white_space(self.tokenizer)
+        self.merges = self.tokenizer.model if self.by_word and letters_stand_alone(self.tokenizer) else None
 
     def value(self, ids: list[int]):
         raise NotImplementedError
@@ -64,16 +76,30 @@ class WordMemo(dict):
         if not self.by_word:
             return iter([self.value(self.tokenizer.encode(text or "", add_special_tokens=False).ids)])
         words = (text or "").encode().split()
-        new = set(words).difference(self)
-        if new and len(self) + len(new) > MEMO_WORDS:
-            self.clear()
-            self.update(self.start)
-            new = set(words).difference(self)
+        new = set(words).difference(self.memo)
+        if new and len(self.memo) + len(new) > MEMO_WORDS:
+            self.memo = dict(self.start)
+            new = set(words).difference(self.memo)
         if new:
-            new = list(new)
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.update(zip(new, [self.value(e.ids) for e in encoded]))
-        return map(self.__getitem__, words)
+            self.learn(new)
+        return map(self.memo.__getitem__, words)
+
+
+    def learn(self, new: set[bytes]) -> None:
+        memo, others = self.memo, []
+        for word in new:
+            letters = word.rstrip(b".,")
+            if not self.merges or not letters.isalpha():
+                others.append(word)
+                continue
+            base, rest = letters.lower(), word[len(letters):]
+            if base not in memo:
+                memo[base] = self.value([token.id for token in self.merges.tokenize(base.decode())])
+            if rest and rest not in memo:
+                memo[rest] = self.value(self.tokenizer.encode(rest.decode(), add_special_tokens=False).ids)
+            memo[word] = memo[base] + memo[rest] if rest else memo[base]
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        memo.update(zip(others, [self.value(e.ids) for e in encoded]))
 
 
 class TextEncoder(WordMemo):
