@@ -496,3 +496,54 @@ def _values_at_percent(values: DataFrame, percents: dict[str, int]) -> DataFrame
     inside = Window.partitionBy("status", "hour", "name").orderBy("micros")
     found = values.select("*", hour).join(holding, ["status", "hour"]).withColumn("at", F.col("before") + F.sum("n").over(inside))
     return found.where("at >= rank").groupBy("status", "stays", "name").agg(F.min("micros").alias("micros"))
+
+
+def customer_cohort_retention(orders: DataFrame, as_of: date | str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order again in each later month.
+
+    Non-cancelled orders up to ``as_of`` are reduced to one row per customer
+    and month first, so a customer with many orders weighs no more than others.
+    """
+    kept = orders.filter((F.col("order_date") <= _day(as_of)) & ~st.is_cancelled("status"))
+    active = kept.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    months = active.join(first, "customer_id").groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    ).agg(F.count("*").alias("active_customers"))
+    return months.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
+
+
+def customer_value_scores(orders: DataFrame, as_of: date | str, months: int = 12) -> DataFrame:
+    """Recency, frequency and value scores from 1 to 5 of the customers who ordered in the last ``months`` months.
+
+    A score counts the customers with a strictly worse measure. They are
+    counted per distinct value of the measure, so no task orders all customers.
+    """
+    start = F.add_months(_day(as_of), -at_least_one("months", months))
+    scored = sales_orders_in_range(orders, start, _day(as_of)).groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"), F.count("*").alias("order_count"),
+        F.sum("total_amount").cast(AMOUNT_SUM).alias("total_amount"))
+    customers = scored.agg(F.count("*").alias("n")).scalar()
+    for measure, score in (("last_order_date", "recency_score"), ("order_count", "frequency_score"), ("total_amount", "value_score")):
+        scored = scored.join(_worse(scored, measure), measure).withColumn(
+            score, (1 + F.floor(5 * F.col("worse") / customers)).cast("int")).drop("worse")
+    return scored.select(
+        "customer_id", "last_order_date", "order_count", "total_amount", "recency_score", "frequency_score", "value_score")
+
+
+def _worse(rows: DataFrame, measure: str) -> DataFrame:
+    """(measure, worse): rows with a smaller value, for every distinct value.
+
+    Values are counted, then dealt into ranges; running sums inside a range
+    start from the total of the ranges before it.
+    """
+    counts = rows.groupBy(measure).agg(F.count("*").alias("n")).repartitionByRange(measure).withColumn(
+        "part", F.spark_partition_id()).checkpoint()
+    parts = counts.groupBy("part").agg(F.sum("n").alias("total"))
+    # One row per range.
+    before = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
+    inside = F.sum("n").over(Window.partitionBy("part").orderBy(measure)) - F.col("n")
+    return counts.withColumn("inside", inside).join(before, "part").select(measure, (F.col("before") + F.col("inside")).alias("worse"))

@@ -105,13 +105,13 @@ def load_stock_day(stock: DataFrame, table_root: str, day: str) -> str:
 
 
 def nightly_stock_load_into(
-    spark: SparkSession, stock: DataFrame, table_root: str, resume: bool = True
+    spark: SparkSession, stock: DataFrame, table_root: str, resume: bool = False
 ) -> DataFrame:
     """Load every snapshot date, oldest first, into a table partitioned by date.
 
-    With ``resume`` a date that already has a committed load is skipped, so a
-    job restarted after a stop continues where it stopped; without it every
-    date is loaded again and each new load replaces the date for readers.
+    Every date is loaded, and each new load replaces the date for readers, so
+    corrected counts take effect. With ``resume``, for a job restarted after a
+    stop, dates that already have a committed load are skipped.
     Rows are never duplicated either way. Returns the stored table.
 
     When more than one date is to be loaded, the source is first copied once,
@@ -126,9 +126,11 @@ def nightly_stock_load_into(
     if len(todo) <= 1:
         for day in todo:
             load_stock_day(stock, table_root, day)
-        return store.read_partitioned(spark, table_root, "snapshot_date")
+        stored = store.read_partitioned(spark, table_root, "snapshot_date")
+        return with_available(stock.limit(0)) if stored is None else stored
     staging = f"{table_root.rstrip('/')}/_staging/{run_id()}"
-    stock.write.partitionBy("snapshot_date").parquet(staging)
+    # Range partitioning keeps each task on a run of dates, with few files per date.
+    stock.repartitionByRange("snapshot_date", schemas.STOCK.key).write.partitionBy("snapshot_date").parquet(staging)
     source = spark.read.schema(schemas.STOCK.schema).parquet(staging)
     for day in todo:
         load_stock_day(source, table_root, day)

@@ -18,11 +18,12 @@ from bizlens.operators import catalog as ca
 from bizlens.operators import customers as cu
 from bizlens.operators import inventory as inv
 from bizlens.operators import monitoring as mo
+from bizlens.operators import purchasing as pu
 from bizlens.operators import quality as qu
 from bizlens.operators import sales as sa
 from bizlens.operators import search as se
 from bizlens.session import job_dir, shared_dir
-from bizlens.sources.tables import Tables, distinct_rows
+from bizlens.sources.tables import Tables, distinct_rows, table_path
 
 # Business date the scheduled reports are produced for; the sales quarter,
 # the twelve-month customer window and the overdue check count from it.
@@ -431,3 +432,22 @@ def reorder_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.reorder_suggestions(
         t.stock(), t.products(), t.orders(), t.lines(), REPORT_DATE, DEMAND_WINDOW_DAYS, LEAD_TIME_DAYS
     )
+
+
+# Planning --------------------------------------------------------------------
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers of each first-order month who order again in later months."""
+    return sa.customer_cohort_retention(Tables(spark, base_dir).orders(), REPORT_DATE)
+
+
+def customer_value_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency, frequency and value scores of the last twelve months' customers."""
+    shared_dir(spark)
+    return sa.customer_value_scores(Tables(spark, base_dir).orders(), REPORT_DATE)
+
+
+def supplier_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of ordered units shipped by the promised date, per supplier and month."""
+    purchases, shipments = (spark.read.parquet(table_path(base_dir, t)) for t in ("purchase_lines", "supplier_shipments"))
+    return pu.supplier_fill_rates(purchases, shipments, REPORT_DATE)

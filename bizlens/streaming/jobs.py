@@ -5,16 +5,17 @@ arrival order. Each job runs with a checkpoint folder, so a stopped job
 restarted on the same folders resumes where it stopped, and writes through
 an idempotent sink, so a replayed micro-batch never counts twice.
 
-Alert aggregations run in update mode without a watermark: a row that
-arrives days late still lands in its event-time window, as the batch jobs
-count it. State then grows with the number of windows (one small row per
-window and key); ``allowed_lateness`` bounds it when late rows beyond that
-horizon may be dropped.
+Alert streams keep no state in memory and use no watermark: rows go to a table
+by event date, and the alerts of the days a batch touches are computed anew
+from it. A row that arrives days late therefore still counts, as in the batch
+reports, and work per batch follows the days touched, not the stream's age.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from bizlens.plans.jobs import latest_changes, merge_status
 from bizlens.session import job_dir
 from bizlens.sources import store
 from bizlens.sources.tables import Tables, distinct_rows, table_path
-from bizlens.streaming.sink import EPOCH, KeyedResultLog, epoch_label, start_stream
+from bizlens.streaming.sink import EPOCH, DailyResult, KeyedResultLog, epoch_label, start_stream
 
 
 def read_stream(
@@ -50,45 +51,43 @@ def read_stream(
     return reader.parquet(path)
 
 
-def _with_lateness(stream: DataFrame, allowed_lateness: str | None) -> DataFrame:
-    return stream.withWatermark("ts", allowed_lateness) if allowed_lateness else stream
-
-
 @dataclass
 class StreamRun:
-    """A started streaming job and the keyed table it keeps current."""
+    """A started streaming job and the table it keeps current."""
 
     query: StreamingQuery
-    result: KeyedResultLog
-
-
-# Window keys of each alert stream as written by the sink.
-WINDOW_KEYS = {
-    "error_rate": ["w"],
-    "latency_p95": ["w"],
-    "cpu": ["resource_name", "w"],
-    "quota": ["client_key", "w"],
+    result: KeyedResultLog | DailyResult
+
+
+@dataclass(frozen=True)
+class AlertRule:
+    """A batch alert rule and the stored rows it needs."""
+
+    spec: schemas.TableSpec
+    alerts: Callable[[DataFrame], DataFrame]
+    time: str
+    columns: tuple[str, ...]
+    rows: str = "true"
+    # Sliding windows may begin on the day before the rows they hold.
+    crosses_midnight: bool = False
+
+
+ALERT_RULES = {
+    "error_rate": AlertRule(
+        schemas.SERVICE_LOGS, mo.error_rate_alerts, "window_start", ("log_id", "ts", "category", "success"),
+        "category = 'AppRequests'"),
+    "latency_p95": AlertRule(
+        schemas.SERVICE_LOGS, mo.latency_p95_alerts_approx, "window_start", ("log_id", "ts", "category", "duration_ms"),
+        "category = 'GatewayLogs'"),
+    "cpu": AlertRule(
+        schemas.METRICS, mo.cpu_alerts, "window_start", ("ts", "resource_name", "cpu_percent", "memory_percent"),
+        "cpu_percent IS NOT NULL", crosses_midnight=True),
+    "quota": AlertRule(
+        schemas.SERVICE_LOGS, mo.quota_audit, "period_start",
+        ("log_id", "ts", "layer", "client_id", "client_ip", "status_code", "content_length"), "layer = 'gateway'"),
 }
 
 
-def _aggregate(kind: str, stream: DataFrame) -> DataFrame:
-    if kind == "error_rate":
-        return mo.error_rate_windows(stream)
-    if kind == "latency_p95":
-        return mo.gateway_durations(stream).groupBy(F.window("ts", mo.LATENCY_WINDOW).alias("w")).agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.percentile_approx("duration_ms", 0.95, 1000).cast("long").alias("p95_ms"),
-        )
-    if kind == "cpu":
-        samples = stream.filter(F.col("cpu_percent").isNotNull()).dropDuplicates()
-        return samples.groupBy("resource_name", F.window("ts", mo.CPU_WINDOW, mo.CPU_SLIDE).alias("w")).agg(
-            F.count(F.lit(1)).alias("samples"), F.avg("cpu_percent").alias("avg_cpu")
-        )
-    if kind == "quota":
-        return mo.quota_periods(stream)
-    raise ValueError(f"unknown alert stream {kind!r}")
-
-
 def start_alert_stream(
     spark: SparkSession,
     kind: str,
@@ -96,30 +95,38 @@ def start_alert_stream(
     result_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    allowed_lateness: str | None = None,
     available_now: bool = True,
 ) -> StreamRun:
-    """Start one alert aggregation (error_rate, latency_p95, cpu or quota) over a source folder."""
-    spec = schemas.METRICS if kind == "cpu" else schemas.SERVICE_LOGS
-    stream = _with_lateness(read_stream(spark, source, spec, max_files_per_trigger), allowed_lateness)
-    sink = KeyedResultLog(result_root, WINDOW_KEYS[kind])
-    query = start_stream(_aggregate(kind, stream), sink.write_batch, checkpoint, "update", available_now)
-    return StreamRun(query, sink)
+    """Keep the alerts of one rule (error_rate, latency_p95, cpu or quota) current over a source folder.
 
+    Each batch adds its new rows to a table without copies, partitioned by
+    date, and applies the batch rule to the days it touches. A replayed batch
+    adds nothing and writes the same alerts again.
+    """
+    rule = ALERT_RULES[kind]
+    key = ("log_id",) if "log_id" in rule.columns else rule.columns
+    rows = LogTableWriter(f"{result_root}/rows", key)
+    result = DailyResult(f"{result_root}/alerts")
 
-def alert_result(spark: SparkSession, kind: str, sink: KeyedResultLog) -> DataFrame:
-    """Current alert table of a stream, in the batch job's columns."""
-    windows = sink.resolve(spark)
-    if kind == "error_rate":
-        return mo.finish_error_rate(windows)
-    if kind == "latency_p95":
-        return windows.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests", "p95_ms",
-            (F.col("p95_ms") > mo.LATENCY_THRESHOLD_MS).alias("alert"),
-        )
-    if kind == "cpu":
-        return mo.finish_cpu(windows)
-    return mo.finish_quota(windows)
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        dates = rows(batch.where(rule.rows).select(*rule.columns), epoch_id)
+        if not dates:
+            return
+        days = set(dates) | {d - timedelta(days=1) for d in dates if rule.crosses_midnight}
+        needed = days | {d + timedelta(days=1) for d in days if rule.crosses_midnight}
+        stored = rows.read(batch.sparkSession, needed).select(*rule.columns)
+        alerts = rule.alerts(stored).withColumn("day", utc_date(rule.time))
+        result.write_batch(alerts.where(F.col("day").isin(*days)), epoch_id)
+
+    query = start_stream(read_stream(spark, source, rule.spec, max_files_per_trigger), handle, checkpoint, "append", available_now)
+    return StreamRun(query, result)
+
+
+def alert_result(spark: SparkSession, kind: str, result: DailyResult) -> DataFrame:
+    """Current alert table of a stream, in the batch rule's columns; empty before any row arrived."""
+    rule = ALERT_RULES[kind]
+    found = result.table(spark)
+    return rule.alerts(spark.createDataFrame([], rule.spec.schema)) if found is None else found
 
 
 def run_alert_stream(spark: SparkSession, kind: str, source: str, work: str, **options) -> DataFrame:
@@ -155,41 +162,47 @@ def quota_audit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # Log ingestion --------------------------------------------------------------
 
 class LogTableWriter:
-    """foreachBatch handler that appends only log_ids the table does not hold yet.
+    """foreachBatch handler that appends only rows whose key the table does not hold yet.
 
     Copies share their ``ts`` and so their event date: a batch is compared
-    only with the partitions of the dates it touches. The anti-join against
-    committed rows also makes a replayed batch a no-op.
+    only with the partitions of the dates it touches, and only their folders
+    are listed. The anti-join against committed rows also makes a replayed
+    batch a no-op.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, key: tuple[str, ...] = ("log_id",)):
         self.root = root.rstrip("/")
+        self.key = key
 
-    def existing(self, spark: SparkSession, dates: list) -> DataFrame | None:
-        if not any(n.startswith("event_date=") for n in store.list_folders(spark, self.root)):
-            return None
-        return spark.read.parquet(self.root).filter(F.col("event_date").isin(dates)).select("event_date", "log_id")
+    def read(self, spark: SparkSession, dates: Iterable[date]) -> DataFrame | None:
+        """Stored rows of some dates, or None if there are none."""
+        folders = [f"{self.root}/event_date={day.isoformat()}" for day in sorted(dates)]
+        folders = [folder for folder in folders if store.list_folders(spark, folder)]
+        return spark.read.option("basePath", self.root).parquet(*folders) if folders else None
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
+    def __call__(self, batch: DataFrame, epoch_id: int) -> list[date]:
+        """Append the batch's new rows; returns the dates it touches."""
         dated = batch.withColumn("event_date", utc_date("ts"))
         # The batch is read twice (its dates, then its rows) rather than cached:
         # a micro-batch re-reads the same files.
         dates = [r[0] for r in dated.select("event_date").distinct().collect()]
         if not dates:
-            return
-        # Range partitioning on (date, log_id) keeps copies together for the
+            return dates
+        # Range partitioning on (date, key) keeps copies together for the
         # distinct, gives each task a contiguous run of dates (few files per
         # date partition) and still splits a date that holds most of a batch.
-        rows = dated.repartitionByRange("event_date", "log_id").distinct()
-        old = self.existing(spark, dates)
-        new = rows if old is None else rows.join(old, ["event_date", "log_id"], "left_anti")
+        rows = dated.repartitionByRange("event_date", *self.key).distinct()
+        old = self.read(batch.sparkSession, dates)
+        keys = ["event_date", *self.key]
+        new = rows if old is None else rows.join(old.select(*keys), keys, "left_anti")
         new.withColumn(EPOCH, F.lit(epoch_label(epoch_id))).write.mode("append").partitionBy(
             "event_date", EPOCH
         ).parquet(self.root)
+        return dates
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.root).drop(EPOCH)
+    def table(self, spark: SparkSession) -> DataFrame | None:
+        """Everything stored, or None before the first row."""
+        return spark.read.parquet(self.root).drop(EPOCH) if store.list_folders(spark, self.root) else None
 
 
 def start_log_ingest(
@@ -214,8 +227,10 @@ def log_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, table_path(base_dir, schemas.SERVICE_LOGS.name), f"{work}/logs", f"{work}/checkpoint"
     )
     query.awaitTermination()
-    columns = [*schemas.SERVICE_LOGS.schema.fieldNames(), "event_date"]
-    return writer.table(spark).select(*columns)
+    stored = writer.table(spark)
+    if stored is None:
+        stored = spark.createDataFrame([], schemas.SERVICE_LOGS.schema).withColumn("event_date", utc_date("ts"))
+    return stored.select(*schemas.SERVICE_LOGS.schema.fieldNames(), "event_date")
 
 
 # Order status ---------------------------------------------------------------

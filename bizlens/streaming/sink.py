@@ -63,6 +63,29 @@ class KeyedResultLog:
         )
 
 
+class DailyResult:
+    """A result table that a stream replaces day by day.
+
+    A batch writes all rows of the days it touches; readers take each day's
+    newest batch, so the table holds one row per result however often a day
+    was written.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def write_batch(self, rows: DataFrame, epoch_id: int) -> None:
+        """``rows`` has the column ``day``."""
+        rows.repartition("day").withColumn(EPOCH, F.lit(epoch_label(epoch_id))).write.mode("append").partitionBy(
+            "day", EPOCH
+        ).parquet(self.root)
+
+    def table(self, spark: SparkSession) -> DataFrame | None:
+        days = [f"{self.root}/{name}" for name in list_folders(spark, self.root) if name.startswith("day=")]
+        newest = [f"{day}/{max(list_folders(spark, day))}" for day in days]
+        return spark.read.option("basePath", self.root).parquet(*newest).drop("day", EPOCH) if newest else None
+
+
 def start_stream(
     frame: DataFrame,
     handler: Callable[[DataFrame, int], None],
