@@ -31,7 +31,7 @@ def token_file_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents as token files and return what the files say: position, size and checksum of each."""
     path = f"{job_dir(spark, 'token_files')}/tokens"
     token_files.write_token_files(documents(spark, base_dir), path)
-    return token_files.with_crc32(token_files.read_token_files(spark, path))
+    return token_files.token_digests(spark, path)
 
 
 def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,22 +66,35 @@ def write_token_files(
     }).parquet(path)
 
 
+def _placed(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """``rows`` with ``start`` counted over all files in document order instead of within their file."""
+    totals = files.groupBy("file").agg(F.max(F.col("start") + F.col("n_tokens")).alias("total"))
+    # One row per file: the task's number in its name gives the order.
+    order = Window.orderBy(F.regexp_extract("file", r"part-(\d+)", 1).cast("int"), "file")
+    firsts = totals.select("file", (F.sum("total").over(order) - F.col("total")).alias("first"))
+    return rows.join(firsts, "file").withColumn("start", F.col("first") + F.col("start")).drop("file", "first")
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select("doc_id", "start", "n_tokens", "tokens", F.col("_metadata.file_name").alias("file"))
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, tokens) of a folder, with ``start`` counted over all files in document order.
 
     Filters on doc_id reach the files' page indexes, and only selected columns are read.
     """
-    rows = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file"))
-    totals = rows.groupBy("file").agg(F.max(F.col("start") + F.col("n_tokens")).alias("total"))
-    # One row per file: the task's number in its name gives the order.
-    order = Window.orderBy(F.regexp_extract("file", r"part-(\d+)", 1).cast("int"), "file")
-    before = F.sum("total").over(order) - F.col("total")
-    firsts = totals.select("file", before.alias("first"))
-    return rows.join(firsts, "file").select("doc_id", (F.col("first") + F.col("start")).alias("start"), "n_tokens", "tokens")
+    rows = _files(spark, path)
+    return _placed(rows, rows)
 
 
-def with_crc32(tokens: DataFrame) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32): the unsigned CRC-32 of the ids as little-endian 32-bit integers."""
+def token_digests(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32) of a folder of token files.
+
+    The checksum is the unsigned CRC-32 of a document's ids as little-endian
+    32-bit integers. It is taken where the files are read, so no tokens are
+    shuffled.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from zlib import crc32
@@ -90,7 +103,9 @@ def with_crc32(tokens: DataFrame) -> DataFrame:
             lists = batch.column(3)
             values, offsets = lists.values.to_numpy().astype("<u4", copy=False), lists.offsets.to_numpy()
             sums = [crc32(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64()), batch.column(4)], names=schema.names)
 
-    schema = StructType([*tokens.schema.fields[:3], StructField("ids_crc32", LongType())])
-    return tokens.select("doc_id", "start", "n_tokens", "tokens").mapInArrow(run, schema)
+    rows = _files(spark, path)
+    fields = {field.name: field for field in rows.schema.fields}
+    schema = StructType([fields["doc_id"], fields["start"], fields["n_tokens"], StructField("ids_crc32", LongType()), fields["file"]])
+    return _placed(rows.mapInArrow(run, schema), rows)

@@ -42,7 +42,7 @@ def test_token_files_round_trip(spark, docs, encoded, scratch_dir):
         at += r.n_tokens
     ids = [r.doc_id for r in rows if r.doc_id is not None]
     assert ids == sorted(ids)
-    sums = token_files.with_crc32(token_files.read_token_files(spark, f"{scratch_dir}/tokens")).collect()
+    sums = token_files.token_digests(spark, f"{scratch_dir}/tokens").collect()
     assert {(r.start, r.ids_crc32) for r in sums} == {(r.start, crc32(np.array(r.tokens, "<u4").tobytes())) for r in rows}
 
 
