@@ -11,6 +11,7 @@ sees one row per key rather than one per order line.
 from __future__ import annotations
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -542,8 +543,9 @@ def _worse(rows: DataFrame, measure: str) -> DataFrame:
     """
     counts = rows.groupBy(measure).agg(F.count("*").alias("n")).repartitionByRange(measure).withColumn(
         "part", F.spark_partition_id()).checkpoint()
-    parts = counts.groupBy("part").agg(F.sum("n").alias("total"))
-    # One row per range.
-    before = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
+    # One total per range, as many as there are partitions.
+    totals = sorted(tuple(r) for r in counts.groupBy("part").agg(F.sum("n")).collect())
+    upto = accumulate((total for _, total in totals), initial=0)
+    before = rows.sparkSession.createDataFrame([(part, first) for (part, _), first in zip(totals, upto)], "part int, before long")
     inside = F.sum("n").over(Window.partitionBy("part").orderBy(measure)) - F.col("n")
     return counts.withColumn("inside", inside).join(before, "part").select(measure, (F.col("before") + F.col("inside")).alias("worse"))
