@@ -6,8 +6,8 @@ import os
 from array import array
 from collections.abc import Iterator
 
-# Entries a task keeps in its memo of encoded words (about 100 bytes each).
-MEMO_WORDS = 1_000_000
+# Entries a task keeps in its memo of encoded words (about 200 bytes each).
+MEMO_WORDS = 400_000
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
