@@ -1,9 +1,10 @@
 """Jobs that write tables: ingestion, loads, masking, merges, retention, search index.
 
 The ``*_into`` functions take their input DataFrames and an output folder;
-the functions named like the jobs take ``(spark, base_dir)``, write below a
-fresh folder inside the cluster's shared checkpoint folder and return the
-job's result. Every output is a new version (see ``sources.store``), so a
+the functions named like the jobs take ``(spark, base_dir)``, write below
+``target``, or else a fresh folder inside the cluster's shared checkpoint
+folder, and return the job's result. A second run on the same target replaces
+or resumes what the first one wrote. Every output is a new version (see ``sources.store``), so a
 rerun replaces the previous result without deleting anything.
 """
 
@@ -91,9 +92,9 @@ def clean_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{version}/{name}").filter(F.col("quality") == "clean").drop("quality", "failed_rules")
 
 
-def ingest_business_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_business_tables(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Validate the six business tables, quarantine failing rows and write clean typed tables."""
-    return ingest_business_tables_into(spark, base_dir, job_dir(spark, "ingest_business_tables"))[1]
+    return ingest_business_tables_into(spark, base_dir, target or job_dir(spark, "ingest_business_tables"))[1]
 
 
 # Nightly stock load -------------------------------------------------------
@@ -147,9 +148,9 @@ def stock_load_summary(stored: DataFrame) -> DataFrame:
     )
 
 
-def nightly_stock_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def nightly_stock_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load stock date by date into a table partitioned by snapshot date; per-date totals."""
-    stored = nightly_stock_load_into(spark, Tables(spark, base_dir).stock(), job_dir(spark, "nightly_stock_load"))
+    stored = nightly_stock_load_into(spark, Tables(spark, base_dir).stock(), target or job_dir(spark, "nightly_stock_load"))
     return stock_load_summary(stored)
 
 
@@ -161,9 +162,9 @@ def mask_pii_into(spark: SparkSession, customers: DataFrame, table_root: str) ->
     return spark.read.parquet(path)
 
 
-def mask_pii(spark: SparkSession, base_dir: str) -> DataFrame:
+def mask_pii(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Write the customer table with contact names, e-mails and phones masked."""
-    return mask_pii_into(spark, Tables(spark, base_dir).customers(), job_dir(spark, "mask_pii"))
+    return mask_pii_into(spark, Tables(spark, base_dir).customers(), target or job_dir(spark, "mask_pii"))
 
 
 # Order status merge -------------------------------------------------------
@@ -207,10 +208,10 @@ def apply_status_changes_into(spark: SparkSession, orders: DataFrame, history: D
     return spark.read.parquet(path)
 
 
-def apply_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+def apply_status_changes(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the orders table with each order's latest logged status."""
     t = Tables(spark, base_dir)
-    merged = apply_status_changes_into(spark, t.orders(), t.status_log(), job_dir(spark, "apply_status_changes"))
+    merged = apply_status_changes_into(spark, t.orders(), t.status_log(), target or job_dir(spark, "apply_status_changes"))
     return merged.select("order_id", "status", "updated_at")
 
 
@@ -233,20 +234,21 @@ def apply_log_policy_into(spark: SparkSession, logs: DataFrame, as_of: str, tabl
     return spark.read.parquet(path)
 
 
-def apply_log_policy(spark: SparkSession, base_dir: str) -> DataFrame:
+def apply_log_policy(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the log store keeping only what the retention policy keeps."""
     kept = apply_log_policy_into(
-        spark, Tables(spark, base_dir).logs(), RETENTION_AS_OF, job_dir(spark, "apply_log_policy")
+        spark, Tables(spark, base_dir).logs(), RETENTION_AS_OF, target or job_dir(spark, "apply_log_policy")
     )
     return kept.select(*schemas.SERVICE_LOGS.schema.fieldNames())
 
 
 # Data dictionary and search index -----------------------------------------
 
-def read_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_dictionary(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Dictionary entries; the files that are not valid JSON objects are written as a report."""
     files = Tables(spark, base_dir).dictionary_files()
-    ca.invalid_files(files).write.parquet(f"{job_dir(spark, 'read_dictionary')}/invalid_files")
+    folder = target or job_dir(spark, "read_dictionary")
+    store.write_version(ca.invalid_files(files), f"{folder}/invalid_files")
     return ca.read_dictionary(files)
 
 
@@ -313,10 +315,10 @@ def refresh_search_index_into(spark: SparkSession, files: DataFrame, index_root:
     return spark.range(1).select(*one_row), result
 
 
-def refresh_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+def refresh_search_index(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the dictionary search index and report file and document counts."""
     files = Tables(spark, base_dir).dictionary_files()
-    counts, _ = refresh_search_index_into(spark, files, job_dir(spark, "refresh_search_index"))
+    counts, _ = refresh_search_index_into(spark, files, target or job_dir(spark, "refresh_search_index"))
     return counts
 
 
@@ -328,7 +330,7 @@ def embed_search_documents_into(spark: SparkSession, files: DataFrame, index_roo
     return spark.read.parquet(path).select("id", "embedding")
 
 
-def embed_search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+def embed_search_documents(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Embed every dictionary document and store the vectors in the index."""
     files = Tables(spark, base_dir).dictionary_files()
-    return embed_search_documents_into(spark, files, job_dir(spark, "embed_search_documents"))
+    return embed_search_documents_into(spark, files, target or job_dir(spark, "embed_search_documents"))

@@ -3,7 +3,8 @@
 Each function takes ``(spark, base_dir)``, reads the tables it needs from
 ``base_dir`` and returns a lazy DataFrame with the report's standard
 parameters. The operators behind them take every parameter explicitly; this
-module only fixes the values a scheduled run uses.
+module only fixes the values a scheduled run uses. Where a report takes
+``filters``, these are its operator's parameters and replace the standard ones.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from bizlens.sources.tables import Tables, distinct_rows, table_path
 REPORT_DATE = date(2026, 6, 15)
 # Sales-representative report range: the quarter to date.
 REP_RANGE = (date(2026, 4, 1), date(2026, 6, 15))
+# Standard period and length of the sales reports.
+SALES_PERIOD = {"as_of": REPORT_DATE, "top_n": 10}
 # Saved searches run by the scheduled keyword reports.
 CUSTOMER_KEYWORD = "trading"
 PRODUCT_KEYWORD = "ＰＬＵＳ"
@@ -45,10 +48,10 @@ def inventory_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.inventory_snapshot(Tables(spark, base_dir).stock())
 
 
-def query_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+def query_inventory(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """Shippable stock (available above zero) of active products per warehouse at the latest snapshot."""
     t = Tables(spark, base_dir)
-    return inv.query_inventory(t.stock(), t.products(), t.warehouses())
+    return inv.query_inventory(t.stock(), t.products(), t.warehouses(), **filters)
 
 
 def category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,16 +60,16 @@ def category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.category_summary(inv.query_inventory(t.stock(), t.products(), t.warehouses()))
 
 
-def low_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+def low_stock(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """Active products with at most 10 units available at the latest snapshot, zero and negative included."""
     t = Tables(spark, base_dir)
-    return inv.low_stock(t.stock(), t.products(), t.warehouses(), threshold=10)
+    return inv.low_stock(t.stock(), t.products(), t.warehouses(), **{"threshold": 10} | filters)
 
 
-def query_inventory_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+def query_inventory_trend(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """Stock totals per date, category and product name over the last three months of snapshots."""
     t = Tables(spark, base_dir)
-    return inv.query_inventory_trend(t.stock(), t.products(), months=3)
+    return inv.query_inventory_trend(t.stock(), t.products(), **{"months": 3} | filters)
 
 
 def product_keyword_search(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,9 +110,9 @@ def computed_columns_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Customers -----------------------------------------------------------------
 
-def query_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+def query_customers(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """Active customer accounts with contact data masked."""
-    return cu.query_customers(Tables(spark, base_dir).customers())
+    return cu.query_customers(Tables(spark, base_dir).customers(), **filters)
 
 
 def customer_keyword_search(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,10 +122,10 @@ def customer_keyword_search(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def query_customer_orders_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def query_customer_orders_summary(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """Per account: non-cancelled orders of the last twelve months and open orders among them."""
     t = Tables(spark, base_dir)
-    return cu.query_customer_orders_summary(t.customers(), t.orders(), as_of=REPORT_DATE)
+    return cu.query_customer_orders_summary(t.customers(), t.orders(), **{"as_of": REPORT_DATE} | filters)
 
 
 def credit_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,33 +158,33 @@ def customer_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Orders and sales ----------------------------------------------------------
 
-def query_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def query_orders(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """Order headers with customer attributes, newest first."""
     t = Tables(spark, base_dir)
-    return sa.query_orders(t.orders(), t.customers())
+    return sa.query_orders(t.orders(), t.customers(), **filters)
 
 
-def sales_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_by_customer(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """This quarter's top ten customers by stored order totals."""
     t = Tables(spark, base_dir)
-    return sa.sales_by_customer(t.orders(), t.customers(), as_of=REPORT_DATE, top_n=10)
+    return sa.sales_by_customer(t.orders(), t.customers(), **SALES_PERIOD | filters)
 
 
-def sales_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_by_category(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """This quarter's line-amount sales per product category."""
     t = Tables(spark, base_dir)
-    return sa.sales_by_category(t.orders(), t.lines(), t.products(), as_of=REPORT_DATE, top_n=10)
+    return sa.sales_by_category(t.orders(), t.lines(), t.products(), **SALES_PERIOD | filters)
 
 
-def sales_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_by_month(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """This quarter's sales per calendar month, latest first."""
-    return sa.sales_by_month(Tables(spark, base_dir).orders(), as_of=REPORT_DATE, top_n=10)
+    return sa.sales_by_month(Tables(spark, base_dir).orders(), **SALES_PERIOD | filters)
 
 
-def top_customer_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_customer_trend(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """Monthly sales of this quarter's top ten customers."""
     t = Tables(spark, base_dir)
-    return sa.top_customer_trend(t.orders(), t.customers(), as_of=REPORT_DATE, top_n=10)
+    return sa.top_customer_trend(t.orders(), t.customers(), **SALES_PERIOD | filters)
 
 
 def lifetime_sales_by_company(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,9 +210,9 @@ def orders_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return sa.orders_by_status(Tables(spark, base_dir).orders())
 
 
-def overdue_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def overdue_orders(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     """Unshipped orders past their required date."""
-    return sa.overdue_orders(Tables(spark, base_dir).orders(), as_of=REPORT_DATE)
+    return sa.overdue_orders(Tables(spark, base_dir).orders(), **{"as_of": REPORT_DATE} | filters)
 
 
 def order_lines_detail(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ committed load of every partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bizlens.session import run_id
@@ -108,6 +109,18 @@ def write_partition_load(df: DataFrame, root: str, column: str, value: str) -> s
     return path
 
 
+def write_partition_loads(df: DataFrame, root: str, column: str) -> None:
+    """Write the rows of several partitions in one job, each partition as a new load.
+
+    The loads are committed once all are written, so readers never see part of one.
+    """
+    spark, root, load = df.sparkSession, root.rstrip("/"), run_id()
+    df.withColumn("load", F.lit(load)).write.mode("append").partitionBy(column, "load").parquet(root)
+    for partition in list_folders(spark, root):
+        if f"{LOAD}{load}" in list_folders(spark, f"{root}/{partition}"):
+            mark_committed(spark, f"{root}/{partition}/{LOAD}{load}")
+
+
 def committed_partitions(spark: SparkSession, root: str, column: str) -> dict[str, str]:
     """Newest committed load folder of every partition value."""
     found = {}

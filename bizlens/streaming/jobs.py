@@ -24,11 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 from bizlens import schemas
 from bizlens.functions.time import utc_date
 from bizlens.operators import monitoring as mo
-from bizlens.plans.jobs import latest_changes, merge_status
+from bizlens.plans.jobs import latest_changes
 from bizlens.session import job_dir
 from bizlens.sources import store
 from bizlens.sources.tables import Tables, distinct_rows, table_path
-from bizlens.streaming.sink import EPOCH, DailyResult, KeyedResultLog, epoch_label, start_stream
+from bizlens.streaming.sink import EPOCH, DailyResult, epoch_label, start_stream
 
 
 def read_stream(
@@ -56,7 +56,7 @@ class StreamRun:
     """A started streaming job and the table it keeps current."""
 
     query: StreamingQuery
-    result: KeyedResultLog | DailyResult
+    result: DailyResult | OrdersTable
 
 
 @dataclass(frozen=True)
@@ -135,28 +135,28 @@ def run_alert_stream(spark: SparkSession, kind: str, source: str, work: str, **o
     return alert_result(spark, kind, run.result)
 
 
-def error_rate_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def error_rate_alerts_stream(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Error-rate alerting over the service-log stream."""
     source = table_path(base_dir, schemas.SERVICE_LOGS.name)
-    return run_alert_stream(spark, "error_rate", source, job_dir(spark, "error_rate_alerts_stream"))
+    return run_alert_stream(spark, "error_rate", source, target or job_dir(spark, "error_rate_alerts_stream"))
 
 
-def latency_p95_alerts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+def latency_p95_alerts_approx(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Approximate p95 latency alerting over the service-log stream, with bounded state."""
     source = table_path(base_dir, schemas.SERVICE_LOGS.name)
-    return run_alert_stream(spark, "latency_p95", source, job_dir(spark, "latency_p95_alerts_approx"))
+    return run_alert_stream(spark, "latency_p95", source, target or job_dir(spark, "latency_p95_alerts_approx"))
 
 
-def cpu_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def cpu_alerts_stream(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """CPU alerting over the metric-sample stream."""
     source = table_path(base_dir, schemas.METRICS.name)
-    return run_alert_stream(spark, "cpu", source, job_dir(spark, "cpu_alerts_stream"))
+    return run_alert_stream(spark, "cpu", source, target or job_dir(spark, "cpu_alerts_stream"))
 
 
-def quota_audit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def quota_audit_stream(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Quota and request-size audit over the service-log stream."""
     source = table_path(base_dir, schemas.SERVICE_LOGS.name)
-    return run_alert_stream(spark, "quota", source, job_dir(spark, "quota_audit_stream"))
+    return run_alert_stream(spark, "quota", source, target or job_dir(spark, "quota_audit_stream"))
 
 
 # Log ingestion --------------------------------------------------------------
@@ -220,9 +220,9 @@ def start_log_ingest(
     return query, writer
 
 
-def log_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def log_stream_ingest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Stream service logs into a de-duplicated table partitioned by event date."""
-    work = job_dir(spark, "log_stream_ingest")
+    work = target or job_dir(spark, "log_stream_ingest")
     query, writer = start_log_ingest(
         spark, table_path(base_dir, schemas.SERVICE_LOGS.name), f"{work}/logs", f"{work}/checkpoint"
     )
@@ -235,48 +235,91 @@ def log_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Order status ---------------------------------------------------------------
 
+ORDER_MONTH = "order_month"
+UNDATED = date(1970, 1, 1)
+
+
+class OrdersTable:
+    """The orders table, stored by order month and kept current by status changes.
+
+    A stored order remembers the change that set its status. A change that
+    arrives late therefore never overrides a newer one, and a replayed batch
+    changes nothing. A batch rewrites only the months whose orders it changes.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _write(self, rows: DataFrame) -> None:
+        store.write_partition_loads(rows.repartitionByRange(ORDER_MONTH, "order_id"), self.root, ORDER_MONTH)
+
+    def add_months(self, orders: DataFrame) -> None:
+        """Store the orders of months that the table does not hold yet; orders without a date form a month of their own."""
+        held = store.committed_partitions(orders.sparkSession, self.root, ORDER_MONTH)
+        month = F.coalesce(F.trunc("order_date", "month"), F.lit(UNDATED))
+        new = orders.where(~month.cast("string").isin(*held)) if held else orders
+        self._write(distinct_rows(new, schemas.ORDERS).withColumns({
+            ORDER_MONTH: month,
+            "status_changed_at": F.lit(None).cast("timestamp"),
+            "status_change_id": F.lit(None).cast("long"),
+        }))
+
+    def apply(self, changes: DataFrame) -> None:
+        """Apply one change per order (order_id, changed_at, change_id, new_status); those of unknown orders are ignored."""
+        stored = store.read_partitioned(changes.sparkSession, self.root, ORDER_MONTH)
+        if stored is None:
+            return
+        # NULLs sort first, so any change is newer than none.
+        newer = F.struct("changed_at", "change_id") > F.struct("status_changed_at", "status_change_id")
+        known = stored.select("order_id", ORDER_MONTH, "status_changed_at", "status_change_id")
+        months = [r[0] for r in known.join(changes, "order_id").where(newer).select(ORDER_MONTH).distinct().collect()]
+        if not months:
+            return
+        merged = stored.where(F.col(ORDER_MONTH).isin(*months)).join(changes, "order_id", "left").withColumn("newer", newer)
+        self._write(merged.withColumns({
+            "status": F.when(F.col("newer"), F.coalesce("new_status", "status")).otherwise(F.col("status")),
+            "updated_at": F.when(F.col("newer"), F.greatest("updated_at", "changed_at")).otherwise(F.col("updated_at")),
+            "status_changed_at": F.when(F.col("newer"), F.col("changed_at")).otherwise(F.col("status_changed_at")),
+            "status_change_id": F.when(F.col("newer"), F.col("change_id")).otherwise(F.col("status_change_id")),
+        }).select(*stored.columns))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        stored = store.read_partitioned(spark, self.root, ORDER_MONTH)
+        if stored is None:
+            return spark.createDataFrame([], schemas.ORDERS.schema)
+        return stored.select(*schemas.ORDERS.schema.fieldNames())
+
+
 def start_status_stream(
     spark: SparkSession,
     source: str,
-    changes_root: str,
+    orders: DataFrame,
+    orders_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamRun:
-    """Stream status changes; each batch appends its latest change per order.
+    """Keep a stored orders table current from a stream of status changes, batch by batch.
 
-    The current change of an order is the one with the greatest
-    (changed_at, change_id) across all batches, so a change that arrives late
-    never overrides a newer one and a replayed batch changes nothing.
+    ``orders`` fills the months that the table does not hold yet. An order's
+    status is that of its change with the greatest (changed_at, change_id).
     """
-    sink = KeyedResultLog(changes_root, ["order_id"], order_by="rank")
+    table = OrdersTable(orders_root)
+    table.add_months(orders)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = distinct_rows(batch, schemas.STATUS_LOG, "order_id", "changed_at", "status", by="order_id")
-        latest = latest_changes(rows).withColumn(
-            "rank", F.struct("changed_at", "change_id")
-        )
-        sink.write_batch(latest, epoch_id)
+        table.apply(latest_changes(
+            distinct_rows(batch, schemas.STATUS_LOG, "order_id", "changed_at", "status", by="order_id")))
 
     stream = read_stream(spark, source, schemas.STATUS_LOG, max_files_per_trigger)
-    query = start_stream(stream, handle, checkpoint, "append", available_now)
-    return StreamRun(query, sink)
-
-
-def current_orders(spark: SparkSession, orders: DataFrame, sink: KeyedResultLog) -> DataFrame:
-    changes = sink.resolve(spark)
-    if changes is None:
-        return distinct_rows(orders, schemas.ORDERS)
-    return merge_status(orders, changes.drop("rank"))
+    return StreamRun(start_stream(stream, handle, checkpoint, "append", available_now), table)
 
 
-def status_changes_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keep the orders table current from the status stream, then write it as a new version."""
-    work = job_dir(spark, "status_changes_stream")
+def status_changes_stream(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Keep the orders table current from the status stream."""
+    work = target or job_dir(spark, "status_changes_stream")
     run = start_status_stream(
-        spark, table_path(base_dir, schemas.STATUS_LOG.name), f"{work}/changes", f"{work}/checkpoint"
+        spark, table_path(base_dir, schemas.STATUS_LOG.name), Tables(spark, base_dir).orders(), f"{work}/orders", f"{work}/checkpoint"
     )
     run.query.awaitTermination()
-    orders = current_orders(spark, Tables(spark, base_dir).orders(), run.result)
-    path = store.write_version(orders, f"{work}/orders")
-    return spark.read.parquet(path).select("order_id", "status", "updated_at")
+    return run.result.table(spark).select("order_id", "status", "updated_at")

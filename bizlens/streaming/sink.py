@@ -1,11 +1,9 @@
-"""Idempotent keyed sinks for ``foreachBatch``.
-
-Plain Parquet has no MERGE, so a stream that keeps a keyed result current
-appends each micro-batch's changed rows under its own ``epoch=`` partition,
-and readers resolve the current row per key. Spark commits a batch's files
-all at once, so a batch that dies half-way leaves nothing visible; a batch
-replayed after a restart writes rows equal to the ones it wrote before, so
-resolving by key gives the same answer. Nothing is ever deleted.
+"""Idempotent sinks for ``foreachBatch``.
+
+Plain Parquet has no MERGE, so a stream that keeps a result current writes the
+partitions a micro-batch touches anew, under a folder of their own, and readers
+take each partition's newest one. A batch replayed after a restart writes rows
+equal to the ones it wrote before. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.sources.store import list_folders
@@ -26,43 +24,6 @@ def epoch_label(epoch_id: int) -> str:
     return f"e{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
 
 
-class KeyedResultLog:
-    """A result table kept current by a stream, stored as per-batch appends.
-
-    ``resolve`` picks, per key, the row of the newest batch (for aggregates
-    emitted in update mode, whose newest value is the full current value),
-    or the row with the greatest value of an ordering column (for facts
-    whose order is not arrival order, such as late status changes).
-    """
-
-    def __init__(self, root: str, keys: list[str], order_by: str | None = None):
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.order_by = order_by
-
-    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn(EPOCH, F.lit(epoch_label(epoch_id))).write.mode("append").partitionBy(EPOCH).parquet(
-            self.root
-        )
-
-    def read_all(self, spark: SparkSession) -> DataFrame | None:
-        if not any(name.startswith(f"{EPOCH}=") for name in list_folders(spark, self.root)):
-            return None
-        return spark.read.parquet(self.root)
-
-    def resolve(self, spark: SparkSession) -> DataFrame | None:
-        rows = self.read_all(spark)
-        if rows is None:
-            return None
-        rank: Column = F.struct(F.col(self.order_by), F.col(EPOCH)) if self.order_by else F.col(EPOCH)
-        newest_first = Window.partitionBy(*self.keys).orderBy(rank.desc())
-        return (
-            rows.withColumn("_position", F.row_number().over(newest_first))
-            .filter(F.col("_position") == 1)
-            .drop("_position", EPOCH)
-        )
-
-
 class DailyResult:
     """A result table that a stream replaces day by day.
 

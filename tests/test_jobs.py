@@ -127,3 +127,23 @@ def test_approximate_p95_rank_tolerance(spark, folder):
         target, slack = math.ceil(0.95 * n), math.ceil(0.01 * n)
         assert any(abs(p - target) <= slack for p in positions)
         assert row.alert == (row.p95_ms > 5000)
+
+
+@pytest.mark.parametrize("job", [
+    jobs.ingest_business_tables, jobs.nightly_stock_load, jobs.mask_pii, jobs.apply_status_changes,
+    jobs.apply_log_policy, jobs.read_dictionary, jobs.refresh_search_index], ids=lambda job: job.__name__)
+def test_second_run_on_the_same_target_replaces_the_first(spark, scratch_dir, job):
+    base = os.path.join(data_root(), "odd")
+    first = normalise(job(spark, base, scratch_dir).collect())
+    assert first and normalise(job(spark, base, scratch_dir).collect()) == first
+
+
+def test_corrected_stock_date_replaces_the_old_one(spark, scratch_dir):
+    stock = Tables(spark, os.path.join(data_root(), "odd")).stock().where("quantity_on_hand IS NOT NULL")
+    day = stock.agg(F.max("snapshot_date")).first()[0]
+    jobs.nightly_stock_load_into(spark, stock, scratch_dir)
+    # Made up for the test: the newest count was one too low.
+    corrected = stock.where(F.col("snapshot_date") == day).withColumn("quantity_on_hand", F.col("quantity_on_hand") + 1)
+    stored = jobs.nightly_stock_load_into(spark, corrected, scratch_dir)
+    want = stock.where(F.col("snapshot_date") != day).unionByName(corrected).distinct()
+    assert normalise(stored.select(*want.columns).collect()) == normalise(want.collect())

@@ -85,16 +85,28 @@ def test_log_ingest_restart_has_no_duplicates(spark, scratch_dir):
     assert normalise(table.drop("event_date").collect()) == normalise(source.distinct().collect())
 
 
-def test_status_stream_matches_batch_merge(spark, scratch_dir):
+def test_status_stream_keeps_orders_current(spark, scratch_dir):
     n = _count("odd", "order_status_log")
     landing = os.path.join(scratch_dir, "landing")
-    args = (os.path.join(scratch_dir, "changes"), os.path.join(scratch_dir, "ckpt"))
-    _land("order_status_log", "odd", landing, 0, n // 2, 2)
-    streams.start_status_stream(spark, landing, *args, max_files_per_trigger=1).query.awaitTermination()
-    _land("order_status_log", "odd", landing, n // 2, n, 2)
-    run = streams.start_status_stream(spark, landing, *args, max_files_per_trigger=1)
-    run.query.awaitTermination()
     t = Tables(spark, os.path.join(data_root(), "odd"))
-    got = streams.current_orders(spark, t.orders(), run.result).select("order_id", "status", "updated_at")
-    want = jobs.merge_status(t.orders(), jobs.latest_changes(t.status_log().distinct()))
-    assert normalise(got.collect()) == normalise(want.select("order_id", "status", "updated_at").collect())
+    args = (t.orders(), os.path.join(scratch_dir, "orders"), os.path.join(scratch_dir, "ckpt"))
+    log = pq.read_table(os.path.join(data_root(), "odd", "order_status_log.parquet"))
+    for start, stop in [(0, n // 2), (n // 2, n)]:
+        _land("order_status_log", "odd", landing, start, stop, 2)
+        run = streams.start_status_stream(spark, landing, *args, max_files_per_trigger=1)
+        run.query.awaitTermination()
+        # The table is current after each run, not only at the end of the log.
+        seen = spark.createDataFrame(log.slice(0, stop).to_pandas(), t.status_log().schema)
+        want = jobs.merge_status(t.orders(), jobs.latest_changes(seen.distinct()))
+        assert normalise(run.result.table(spark).collect()) == normalise(want.collect())
+    # Changes applied again, as after a lost commit, leave everything as it is.
+    run.result.apply(jobs.latest_changes(t.status_log().limit(50).distinct()))
+    assert normalise(run.result.table(spark).collect()) == normalise(want.collect())
+
+
+def test_streams_resume_on_a_lasting_target(spark, scratch_dir):
+    base = os.path.join(data_root(), "odd")
+    for job in (streams.status_changes_stream, streams.log_stream_ingest, streams.error_rate_alerts_stream):
+        target = os.path.join(scratch_dir, job.__name__)
+        first = normalise(job(spark, base, target).collect())
+        assert first and normalise(job(spark, base, target).collect()) == first
