@@ -7,7 +7,9 @@ over all documents before any filter, so a filter never changes a score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -117,88 +119,78 @@ def embed_documents(docs: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
     return per_doc.select("id", dense.alias("embedding"))
 
 
-NEIGHBOR_SCHEMA = T.StructType(
-    [
-        T.StructField("vec_id", T.LongType()),
-        T.StructField("neighbor_id", T.LongType()),
-        T.StructField("score", T.DoubleType()),
-    ]
-)
+# Query vectors multiplied with a task's vectors at a time.
+TILE_ROWS = 512
+# Scores equal to this many places tie, so that equal vectors do whatever the order of additions.
+TIE_DIGITS = 12
 
 
-def _top_k_block_pair(k: int):
-    """Per unordered block pair: each side's k best candidates on the other side.
+def _nearest(k: int):
+    """A function that finds the ``k`` best candidates of every query vector, tile by tile.
 
-    The pair (a, b) with a < b carries block a as side 0 and block b as side
-    1; one product of the two blocks serves both directions. A diagonal pair
-    (a, a) carries its block once and compares it with itself. Everything
-    the task runs is defined inside this closure, so it is shipped to the
-    Python workers by value and needs no import of this package there.
+    Everything a task runs is defined inside this closure, so it is shipped to
+    the Python workers by value and needs no import of this package there.
     """
+    tile_rows, digits = TILE_ROWS, TIE_DIGITS
+
+    def leading(found: pd.DataFrame) -> pd.DataFrame:
+        ordered = found.assign(rounded=found["score"].round(digits)).sort_values(
+            ["vec_id", "rounded", "neighbor_id"], ascending=[True, False, True])
+        return ordered.groupby("vec_id", sort=False).head(k).drop(columns="rounded")
 
-    def best(sims: np.ndarray, qid: np.ndarray, cid: np.ndarray) -> pd.DataFrame:
-        # The k best candidates (columns) of every query (row): score descending, then smaller id.
+    def nearest(qid: np.ndarray, queries: np.ndarray, cid: np.ndarray, candidates: np.ndarray, skip_same: bool) -> pd.DataFrame:
+        parts = [pd.DataFrame({"vec_id": qid[:0], "neighbor_id": cid[:0], "score": np.zeros(0)})]
         take = min(k, len(cid))
-        order = np.lexsort((np.broadcast_to(cid, sims.shape), -sims), axis=1)[:, :take]
-        rows = np.repeat(np.arange(len(qid)), take)
-        cols = order.reshape(-1)
-        out = pd.DataFrame({"vec_id": qid[rows], "neighbor_id": cid[cols], "score": sims[rows, cols]})
-        return out[np.isfinite(out["score"])]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["side"] == 0]
-        right = pdf[pdf["side"] == 1]
-        diagonal = right.empty
-        if diagonal:
-            right = left
-        if left.empty:
-            return pd.DataFrame(
-                {
-                    "vec_id": pd.Series([], dtype="int64"),
-                    "neighbor_id": pd.Series([], dtype="int64"),
-                    "score": pd.Series([], dtype="float64"),
-                }
-            )
-        a = np.stack(left["unit"].to_numpy()).astype(np.float64)
-        b = np.stack(right["unit"].to_numpy()).astype(np.float64)
-        aid = left["vec_id"].to_numpy()
-        bid = right["vec_id"].to_numpy()
-        sims = a @ b.T
-        sims[aid[:, None] == bid[None, :]] = -np.inf
-        parts = [best(sims, aid, bid)]
-        if not diagonal:
-            parts.append(best(sims.T.copy(), bid, aid))
+        for at in range(0, len(qid) if take else 0, tile_rows):
+            ids = qid[at: at + tile_rows]
+            sims = queries[at: at + tile_rows] @ candidates.T
+            if skip_same:
+                sims[ids[:, None] == cid[None, :]] = -np.inf
+            rounded = sims.round(digits)
+            kth = np.partition(rounded, -take, axis=1)[:, -take]
+            row, col = np.nonzero((rounded >= kth[:, None]) & np.isfinite(sims))
+            parts.append(leading(pd.DataFrame({"vec_id": ids[row], "neighbor_id": cid[col], "score": sims[row, col]})))
         return pd.concat(parts, ignore_index=True)
 
-    return run
+    return nearest, leading
+
+
+def _unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """(vec_id, unit) of the vectors that have a direction: neither NULL nor all zero."""
+    squares = F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
+    usable = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("v")).where("v IS NOT NULL")
+    return usable.withColumn("norm", F.sqrt(squares)).where("norm > 0").select(
+        "vec_id", F.transform("v", lambda x: x.cast("double") / F.col("norm")).alias("unit"))
+
+
+def _neighbor_schema(query_id: T.DataType, neighbor_id: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("vec_id", query_id), T.StructField("neighbor_id", neighbor_id), T.StructField("score", T.DoubleType())])
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("vec_id").orderBy(F.round("score", TIE_DIGITS).desc(), "neighbor_id")
+    return found.withColumn("rank", F.row_number().over(best_first).cast("int")).where(F.col("rank") <= k).select(
+        "vec_id", "rank", "neighbor_id", "score")
 
 
 def vector_search(
-    vectors: DataFrame, k: int = 5, block_rows: int = 2048, id_col: str = "vec_id",
+    vectors: DataFrame, k: int = 5, block_rows: int = 8192, id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """Exact top-``k`` cosine neighbours of every vector among all the others.
 
     Vectors are normalised to unit length and dealt into blocks of about
     ``block_rows``. Similarity is symmetric, so each unordered pair of blocks
-    is one task: it multiplies the two blocks once and keeps, for every
-    vector on either side, its ``k`` best candidates on the other side. A
-    task holds two bounded blocks, each vector is sent to as many tasks as
-    there are blocks, and the per-pair winners are merged with a window over
-    each vector's small candidate list. NULL and all-zero vectors are
-    neither queries nor candidates. Ties go to the smaller neighbour id.
+    is one task that serves both directions: it multiplies the blocks in tiles
+    and keeps the ``k`` best of every vector. A task holds two bounded blocks,
+    and each vector is sent to as many tasks as there are blocks. NULL and
+    all-zero vectors are neither queries nor candidates. Ties go to the
+    smaller neighbour id.
     """
-    squares = F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
-    usable = (
-        vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("v"))
-        .filter(F.col("v").isNotNull())
-        .withColumn("norm", F.sqrt(squares))
-    )
-    usable = usable.filter(F.col("norm") > 0).select(
-        "vec_id", F.transform("v", lambda x: x.cast("double") / F.col("norm")).alias("unit")
-    )
-    total = usable.count()
-    blocks = max(1, -(-total // block_rows))
+    at_least_one("k", k)
+    usable = _unit_vectors(vectors, id_col, vector_col)
+    blocks = max(1, -(-usable.count() // block_rows))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     placed = usable.select(
         "vec_id", "unit", block.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
@@ -207,16 +199,64 @@ def vector_search(
         "vec_id", "unit",
         F.least("own", "other").alias("lo"),
         F.greatest("own", "other").alias("hi"),
-        F.when(F.col("own") <= F.col("other"), F.lit(0)).otherwise(F.lit(1)).alias("side"),
-    )
-    best = pairs.groupBy("lo", "hi").applyInPandas(_top_k_block_pair(k), NEIGHBOR_SCHEMA)
-    ranked = best.withColumn(
-        "rank",
-        F.row_number().over(Window.partitionBy("vec_id").orderBy(F.col("score").desc(), "neighbor_id")),
-    )
-    return ranked.filter(F.col("rank") <= k).select(
-        "vec_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "score"
+        (F.col("own") > F.col("other")).alias("second"),
     )
+    nearest, _ = _nearest(k)
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        second = pdf["second"].to_numpy(dtype=bool)
+        ids, units = pdf["vec_id"].to_numpy(), np.stack(pdf["unit"].to_numpy())
+        if pdf["lo"].iloc[0] == pdf["hi"].iloc[0]:
+            return nearest(ids, units, ids, units, True)
+        sides = (ids[~second], units[~second]), (ids[second], units[second])
+        if not second.any() or second.all():
+            return nearest(ids[:0], units[:0], ids, units, True)
+        return pd.concat([nearest(*sides[0], *sides[1], True), nearest(*sides[1], *sides[0], True)], ignore_index=True)
+
+    id_type = vectors.schema[id_col].dataType
+    return _ranked(pairs.groupBy("lo", "hi").applyInPandas(compare, _neighbor_schema(id_type, id_type)), k)
+
+
+# Query vectors sent to the tasks at a time.
+QUERY_BLOCK = 1024
+
+
+def search_by_vector(
+    vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "id", vector_col: str = "embedding",
+    query_id_col: str = "query_id", query_vector_col: str = "embedding",
+) -> DataFrame:
+    """Exact top-``k`` vectors by cosine similarity for each supplied query vector.
+
+    Columns: the query's id under its own name, rank, the vector's id under
+    its own name, and score. Ids may be numbers or text. Queries go to the
+    tasks in blocks of ``QUERY_BLOCK``; the searched vectors stay where they
+    lie, and each task returns its ``k`` best per query. NULL and all-zero
+    vectors are neither queries nor results. Ties go to the smaller id.
+    """
+    at_least_one("k", k)
+    stored = _unit_vectors(vectors, id_col, vector_col)
+    schema = _neighbor_schema(queries.schema[query_id_col].dataType, vectors.schema[id_col].dataType)
+    nearest, leading = _nearest(k)
+
+    def search(block: list) -> DataFrame:
+        qid = pd.Series([row.vec_id for row in block]).to_numpy()
+        asked = np.array([row.unit for row in block])
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            best = None
+            for pdf in batches:
+                if len(pdf):
+                    found = nearest(qid, asked, pdf["vec_id"].to_numpy(), np.stack(pdf["unit"].to_numpy()), False)
+                    best = found if best is None else leading(pd.concat([best, found], ignore_index=True))
+            if best is not None:
+                yield best
+
+        return stored.mapInPandas(run, schema)
+
+    asked = _unit_vectors(queries, query_id_col, query_vector_col).toLocalIterator()
+    found = [search(block) for block in iter(lambda: list(islice(asked, QUERY_BLOCK)), [])]
+    ranked = _ranked(reduce(DataFrame.unionAll, found or [stored.sparkSession.createDataFrame([], schema)]), k)
+    return ranked.select(F.col("vec_id").alias(query_id_col), "rank", F.col("neighbor_id").alias(id_col), "score")
 
 
 def upsert_documents(index: DataFrame, batch: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:

@@ -125,3 +125,29 @@ def test_document_without_tokens_embeds_as_zero(spark):
         f"{c} string" for c in ["id", *se.SEARCH_FIELDS]))
     (row,) = se.embed_documents(docs).collect()
     assert row.id == "blank" and len(row.embedding) == se.EMBEDDING_WIDTH and not any(row.embedding)
+
+
+def test_documents_are_found_by_supplied_vectors(spark):
+    docs = ca.build_search_documents(Tables(spark, os.path.join(data_root(), "sf0.01")).dictionary_files())
+    stored = se.embed_documents(docs).persist()
+    ids = sorted(r.id for r in stored.select("id").collect())
+    # The same text under a greater id ties with the original, which comes first.
+    twin = stored.where(F.col("id") == ids[0]).withColumn("id", F.lit("\U0010ffff-copy"))
+    queries = stored.where(F.col("id").isin(ids[:3])).withColumnRenamed("id", "query_id")
+    got = se.search_by_vector(stored.unionByName(twin), queries, k=2).collect()
+    assert {r.query_id: r.id for r in got if r.rank == 1} == {i: i for i in ids[:3]}
+    assert [r.id for r in got if r.query_id == ids[0] and r.rank == 2] == ["\U0010ffff-copy"]
+    assert all(abs(r.score - 1) < 1e-6 for r in got if r.rank == 1)
+
+
+def test_supplied_vectors_match_brute_force(spark, monkeypatch):
+    # Vectors made up for the test; blocks of four queries force several passes.
+    monkeypatch.setattr(se, "QUERY_BLOCK", 4)
+    rng = np.random.default_rng(3)
+    stored, asked = rng.normal(size=(80, 6)), rng.normal(size=(10, 6))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(stored)] + [(80, None), (81, [0.0] * 6)], "id long, embedding array<double>")
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(asked)] + [(10, None)], "query_id int, embedding array<double>")
+    sims = (asked / np.linalg.norm(asked, axis=1, keepdims=True)) @ (stored / np.linalg.norm(stored, axis=1, keepdims=True)).T
+    got = {(r.query_id, r.rank): r.id for r in se.search_by_vector(vectors.repartition(3), queries, k=7).collect()}
+    assert got == {(q, n + 1): c for q in range(10) for n, c in enumerate(np.argsort(-sims[q])[:7])}
+    assert se.search_by_vector(vectors, queries.limit(0)).count() == 0
