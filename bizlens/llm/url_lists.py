@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from bizlens.llm.history import latest_before
 
 
+# Tasks that share the captures of one host when listed patterns are looked up.
+SPREAD = 32
+
+
 def host_of(url: Column) -> Column:
     """Lower-case host without user, port or a trailing dot; empty if there is none."""
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]*?)\.?(?::[0-9]*)?(?:[/?#]|$)", 1))
@@ -51,9 +55,12 @@ def check_urls(captures: DataFrame, entries: DataFrame, url_col: str = "url", ti
     intervals = validity_intervals(entries)
     asked = rows.select("url", "at").where("url IS NOT NULL AND at IS NOT NULL").distinct()
     points = asked.select(F.explode(patterns_of(F.col("url"))).alias("key"), "at", F.col("url").alias("point"))
-    listed = intervals.select(F.col("pattern").alias("key")).distinct()
+    # Each pattern meets its URLs in SPREAD places, so that a host with much of the crawl is not left to one task.
+    places = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("place")
+    listed = intervals.select(F.col("pattern").alias("key")).distinct().select("key", places)
+    placed = points.withColumn("place", F.pmod(F.hash("point", "at"), F.lit(SPREAD)))
     events = intervals.select(F.col("pattern").alias("key"), F.col("since").alias("at"), F.struct("listed", "until").alias("event"))
-    found = latest_before(points.join(listed, "key", "left_semi"), events)
+    found = latest_before(placed.join(listed, ["key", "place"], "left_semi").drop("place"), events)
     active = found.where(F.col("event.listed") & (F.col("event.until").isNull() | (F.col("at") < F.col("event.until"))))
     matches = active.groupBy(F.col("point").alias("url"), "at").agg(F.sort_array(F.collect_set("key")).alias("listed_as"))
     checkable = F.col("url").isNotNull() & F.col("at").isNotNull()
