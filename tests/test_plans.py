@@ -53,26 +53,29 @@ def _report_names():
     return [
         name for name, fn in inspect.getmembers(reports, inspect.isfunction)
         if fn.__module__ == reports.__name__ and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "base_dir"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]
     ]
 
 
-def _bracket_groups(text: str) -> int:
-    """Number of top-level [...] groups in a plan line."""
-    depth, groups = 0, 0
-    for ch in text:
-        if ch == "[":
-            groups += depth == 0
-            depth += 1
-        elif ch == "]":
-            depth -= 1
-    return groups
+def _is_partitioned(window: str) -> bool:
+    """Whether a window's plan line, [expressions], [partition], [order], has a partition; either of the last two may be missing."""
+    depth, groups = 0, []
+    for ch in window:
+        depth -= ch == "]"
+        if depth:
+            groups[-1] += ch
+        elif ch == "[":
+            groups.append("")
+        depth += ch == "["
+    return len(groups) > 1 and " ASC" not in groups[1] and " DESC" not in groups[1]
 
 
 def test_window_detection_on_made_up_lines():
-    # Plan lines written for the test: a window with and without a partition spec.
-    assert _bracket_groups("Window [sum(x) windowspecdefinition(a, b ASC) AS s], [a], [b ASC]") == 3
-    assert _bracket_groups("Window [lead(d, 1, null) windowspecdefinition(d ASC) AS n], [d ASC]") == 2
+    # Plan lines written for the test: windows with and without a partition and an order.
+    assert _is_partitioned("[sum(x) windowspecdefinition(a, b ASC) AS s], [a], [b ASC]")
+    assert _is_partitioned("[sum(x) windowspecdefinition(a) AS s], [a]")
+    assert not _is_partitioned("[lead(d, 1, null) windowspecdefinition(d ASC) AS n], [d ASC]")
+    assert not _is_partitioned("[sum(x[0]) windowspecdefinition() AS s]")
 
 
 @pytest.mark.parametrize("name", _report_names())
@@ -80,7 +83,7 @@ def test_windows_are_partitioned(spark, name):
     df = getattr(reports, name)(spark, os.path.join(data_root(), "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     windows = [line.split("Window ", 1)[1] for line in plan.splitlines() if "Window [" in line]
-    unpartitioned = [w for w in windows if _bracket_groups(w) < 3]
+    unpartitioned = [w for w in windows if not _is_partitioned(w)]
     if name not in SMALL_ORDERED_LISTS:
         assert not unpartitioned, unpartitioned
 
