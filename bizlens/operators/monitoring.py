@@ -296,16 +296,20 @@ def client_usage_daily(logs: DataFrame) -> DataFrame:
     )
 
 
-def agent_sessions(logs: DataFrame) -> DataFrame:
-    """Per session id found in the log dimensions: span, events, failures and tools."""
+def _session_events(logs: DataFrame, *columns: str) -> DataFrame:
+    """Distinct log rows whose dimensions name a session, with its session_id and ``columns``."""
     accept_repeated_keys(logs.sparkSession)
     # Only the session id of the dimensions is kept, before copies are removed; it must be a non-empty JSON string.
     found = logs.filter(F.col("dimensions").isNotNull()).withColumn(
         "sid", F.try_variant_get(json_object(F.col("dimensions")), "$.session_id", "variant"))
     text = F.try_variant_get("sid", "$", "string")
     named = found.withColumn("session_id", F.when((F.schema_of_variant("sid") == "STRING") & (text != ""), text))
-    sessions = unique_logs(named.filter(F.col("session_id").isNotNull()), "ts", "success", "operation", "session_id")
-    return sessions.groupBy("session_id").agg(
+    return unique_logs(named.filter(F.col("session_id").isNotNull()), *columns, "session_id")
+
+
+def agent_sessions(logs: DataFrame) -> DataFrame:
+    """Per session id found in the log dimensions: span, events, failures and tools."""
+    return _session_events(logs, "ts", "success", "operation").groupBy("session_id").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("events"),
@@ -314,6 +318,28 @@ def agent_sessions(logs: DataFrame) -> DataFrame:
     )
 
 
+# The tool that reads the data dictionary; agents must call it before any other.
+DICTIONARY_TOOL = "get_metadata"
+
+
+def metadata_first_audit(logs: DataFrame) -> DataFrame:
+    """Per agent session with data calls: how many came before it had consulted the data dictionary.
+
+    A call is early if the session has no dictionary call at a strictly
+    earlier time. Calls are counted per session and time before they meet
+    the session's first dictionary call.
+    """
+    calls = _session_events(logs.filter(F.col("layer") == "tool"), "ts", "operation").groupBy("session_id", "ts").agg(
+        F.count_if(F.col("operation") == DICTIONARY_TOOL).alias("lookups"),
+        F.count_if(~F.col("operation").eqNullSafe(DICTIONARY_TOOL)).alias("calls"))
+    first = calls.where("lookups > 0").groupBy("session_id").agg(F.min("ts").alias("first_metadata_ts"))
+    early = F.col("first_metadata_ts").isNull() | (F.col("ts") <= F.col("first_metadata_ts"))
+    return calls.where("calls > 0").join(first, "session_id", "left").groupBy("session_id").agg(
+        F.min("ts").alias("first_data_ts"), F.min("first_metadata_ts").alias("first_metadata_ts"),
+        F.sum("calls").alias("data_calls"), F.sum(F.when(early, F.col("calls")).otherwise(0)).alias("early_calls"),
+    ).withColumn("compliant", F.col("early_calls") == 0)
+
+
 def daily_active_clients_approx(logs: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct client keys per UTC day.
 

@@ -9,12 +9,15 @@ so a table is scanned once however many rules it has.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bizlens import schemas
 from bizlens.functions import status as st
+from bizlens.functions.masking import REDACTED_EMAIL, TEXT_EMAIL, TEXT_PHONE
 from bizlens.operators.sales import line_amount
 from bizlens.schemas import TableSpec
 from bizlens.sources.tables import distinct_rows
@@ -209,3 +212,49 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def scan_for_pii(tables: Mapping[str, DataFrame], declared: tuple[str, ...] = ("contact_name", "contact_email", "phone")) -> DataFrame:
+    """E-mail addresses and phone numbers found in text columns that are not ``declared`` as personal data.
+
+    One row per table, column and row with a find, named by the row's first
+    column; the text found is never returned.
+    """
+    found = []
+    for name, df in tables.items():
+        texts = [f.name for f in df.schema if f.dataType == T.StringType() and f.name not in declared]
+        values = df.select(F.col(df.columns[0]).cast("string").alias(ROW_KEY), F.explode(F.array(*[
+            F.struct(F.lit(column).alias("column_name"), F.col(column).alias("text")) for column in texts])).alias("v"))
+        without_emails = F.regexp_replace("v.text", TEXT_EMAIL, REDACTED_EMAIL)
+        found.append(values.select(
+            F.lit(name).alias("table_name"), "v.column_name", ROW_KEY,
+            F.regexp_count("v.text", F.lit(TEXT_EMAIL)).cast("long").alias("emails"),
+            F.regexp_count(without_emails, F.lit(TEXT_PHONE)).cast("long").alias("phones")))
+    return reduce(DataFrame.unionAll, found).where("emails > 0 OR phones > 0").distinct()
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Row, NULL, empty and distinct counts and the longest text of every column.
+
+    Each table is read once. Its rows become (column, value) pairs that are
+    counted per value before they are counted per column, so a value that most
+    rows hold is no obstacle to exact distinct counts.
+    """
+    def as_text(field: T.StructField) -> Column:
+        # Instants as numbers: their text depends on the session time zone and may repeat when clocks change.
+        return (F.unix_micros(field.name) if field.dataType == T.TimestampType() else F.col(field.name)).cast("string")
+
+    pairs, columns = [], []
+    for name, df in tables.items():
+        columns += [(name, field.name, field.dataType == T.StringType()) for field in df.schema]
+        pairs.append(distinct_rows(df, schemas.ALL_TABLES[name]).select(F.lit(name).alias("table_name"), F.explode(F.array(*[
+            F.struct(F.lit(field.name).alias("column_name"), as_text(field).alias("value")) for field in df.schema])).alias("v")))
+    values = reduce(DataFrame.unionAll, pairs).groupBy("table_name", "v.column_name", "v.value").agg(F.count("*").alias("n"))
+    counts = values.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+        F.sum(F.when(F.col("value") == "", F.col("n"))).alias("empty_count"), F.count("value").alias("distinct_count"),
+        F.max(F.length("value")).alias("longest"))
+    listed = df.sparkSession.createDataFrame(columns, "table_name string, column_name string, is_text boolean")
+    totals = [F.coalesce(name, F.lit(0)).alias(name) for name in ("row_count", "null_count", "empty_count", "distinct_count")]
+    return listed.join(counts, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", *totals, F.when(F.col("is_text"), F.col("longest")).alias("max_length"))

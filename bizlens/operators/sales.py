@@ -11,7 +11,6 @@ sees one row per key rather than one per order line.
 from __future__ import annotations
 
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from bizlens.functions import status as st
 from bizlens.functions.arguments import at_least_one
 from bizlens.functions.text import same_text
+from bizlens.operators.ranking import total_before
 from bizlens.schemas import LINES, ORDERS, STATUS_LOG
 from bizlens.sources.tables import distinct_rows
 
@@ -536,16 +536,34 @@ def customer_value_scores(orders: DataFrame, as_of: date | str, months: int = 12
 
 
 def _worse(rows: DataFrame, measure: str) -> DataFrame:
-    """(measure, worse): rows with a smaller value, for every distinct value.
+    """(measure, worse): rows with a smaller value, for every distinct value."""
+    counts = rows.groupBy(measure).agg(F.count("*").alias("n"))
+    return total_before(counts, "n", F.asc(measure)).select(measure, F.col("before").alias("worse"))
 
-    Values are counted, then dealt into ranges; running sums inside a range
-    start from the total of the ranges before it.
+
+def order_digests(orders: DataFrame) -> DataFrame:
+    """(order_date, digest) that changes when an order of that date is added, removed, cancelled or updated."""
+    rows = distinct_rows(orders, ORDERS, "customer_id", "order_date", "status", "updated_at")
+    content = F.xxhash64("order_id", "customer_id", st.is_cancelled("status"), "updated_at")
+    return rows.groupBy("order_date").agg(
+        F.concat_ws(":", F.count("*"), F.sum(content.cast("decimal(38,0)"))).alias("digest"))
+
+
+def daily_sales(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Non-cancelled orders, units and line amounts per order date, prefecture and category.
+
+    Lines are added up per order and product, then per order and category, so
+    that an order counts once in each category it touches. Unknown accounts
+    and products fall under NULL.
     """
-    counts = rows.groupBy(measure).agg(F.count("*").alias("n")).repartitionByRange(measure).withColumn(
-        "part", F.spark_partition_id()).checkpoint()
-    # One total per range, as many as there are partitions.
-    totals = sorted(tuple(r) for r in counts.groupBy("part").agg(F.sum("n")).collect())
-    upto = accumulate((total for _, total in totals), initial=0)
-    before = rows.sparkSession.createDataFrame([(part, first) for (part, _), first in zip(totals, upto)], "part int, before long")
-    inside = F.sum("n").over(Window.partitionBy("part").orderBy(measure)) - F.col("n")
-    return counts.withColumn("inside", inside).join(before, "part").select(measure, (F.col("before") + F.col("inside")).alias("worse"))
+    kept = distinct_rows(orders.filter(~st.is_cancelled("status")), ORDERS, "customer_id", "order_date")
+    rows = distinct_rows(lines, LINES, "product_id", "quantity", "unit_price", "discount_rate", by="order_id").join(kept, "order_id")
+    sums = {"units": F.sum(F.col("quantity").cast("long")), "amount": F.coalesce(F.sum(line_amount(rows)), F.lit(0))}
+    per_product = rows.groupBy("order_id", "order_date", "customer_id", "product_id").agg(*[c.alias(name) for name, c in sums.items()])
+    per_order = per_product.join(products.select("product_id", "category"), "product_id", "left").groupBy(
+        "order_id", "order_date", "customer_id", "category").agg(F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+    per_customer = per_order.groupBy("order_date", "customer_id", "category").agg(
+        F.count("*").alias("orders"), F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+    return per_customer.join(customers.select("customer_id", "prefecture"), "customer_id", "left").groupBy(
+        "order_date", "prefecture", "category").agg(
+            F.sum("orders").alias("orders"), F.sum("units").alias("units"), F.sum("amount").cast(LINE_SUM).alias("amount"))

@@ -156,10 +156,10 @@ def _nearest(k: int):
 
 
 def _unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(vec_id, unit) of the vectors that have a direction: neither NULL nor all zero."""
+    """(vec_id, unit) of the vectors that have a direction: not NULL, not all zero and of finite numbers only."""
     squares = F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
     usable = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("v")).where("v IS NOT NULL")
-    return usable.withColumn("norm", F.sqrt(squares)).where("norm > 0").select(
+    return usable.withColumn("norm", F.sqrt(squares)).where("norm > 0 AND norm < double('Infinity')").select(
         "vec_id", F.transform("v", lambda x: x.cast("double") / F.col("norm")).alias("unit"))
 
 

@@ -19,11 +19,12 @@ from bizlens import schemas
 from bizlens.functions.time import utc_date
 from bizlens.operators import catalog as ca
 from bizlens.operators import monitoring as mo
+from bizlens.operators import planning as pl
 from bizlens.operators import quality as qu
 from bizlens.operators import search as se
 from bizlens.operators.customers import mask_accounts
 from bizlens.operators.inventory import with_available
-from bizlens.operators.sales import line_amount
+from bizlens.operators.sales import daily_sales, line_amount, order_digests
 from bizlens.plans.reports import RETENTION_AS_OF
 from bizlens.session import job_dir, run_id
 from bizlens.sources import store
@@ -154,6 +155,64 @@ def nightly_stock_load(spark: SparkSession, base_dir: str, target: str | None =
     return stock_load_summary(stored)
 
 
+# Daily sales table --------------------------------------------------------
+
+def _newest_days(versions: DataFrame) -> DataFrame:
+    """The rows of every day from the last version that holds the day."""
+    newest = versions.where("digest IS NOT NULL").groupBy("order_date").agg(F.max("version").alias("version"))
+    return versions.join(newest, ["order_date", "version"]).drop("version")
+
+
+def refresh_sales_mart_into(
+    spark: SparkSession, orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame, table_root: str
+) -> DataFrame:
+    """Bring the daily sales table at ``table_root`` up to date and return it.
+
+    Every stored day has one more row, without sales, that keeps a digest of
+    the day's orders. Only days whose digest differs are computed; they are
+    written as one new version, which replaces those days for readers, also
+    when no order is left on them. A repeated run writes nothing.
+    A change of lines, accounts or products alone takes effect when an order
+    of that day changes.
+    """
+    digests = order_digests(orders)
+    versions = store.read_all_versions(spark, table_root)
+    if versions is not None:
+        known = _newest_days(versions).where("digest IS NOT NULL").select("order_date", F.col("digest").alias("stored"))
+        digests = digests.join(known, "order_date", "full").withColumn("digest", F.coalesce("digest", F.lit("")))
+        digests = digests.where("NOT digest <=> stored").drop("stored")
+    changed = digests.checkpoint()
+    if versions is None or not changed.isEmpty():
+        sales = daily_sales(orders.join(changed, "order_date", "left_semi"), lines, customers, products)
+        store.write_version(sales.unionByName(changed, allowMissingColumns=True), table_root)
+        versions = store.read_all_versions(spark, table_root)
+    return _newest_days(versions).where("digest IS NULL").drop("digest")
+
+
+def refresh_sales_mart(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the daily sales table by region and category up to date, replacing changed days only."""
+    t = Tables(spark, base_dir)
+    root = target or job_dir(spark, "refresh_sales_mart")
+    return refresh_sales_mart_into(spark, t.orders(), t.lines(), t.customers(), t.products(), root)
+
+
+# Demand forecast ----------------------------------------------------------
+
+# First day of the sales history that forecasts use, the months they are tried on and those they are made for.
+HISTORY_START = "2024-01-01"
+TRIAL_MONTH, TRIAL_END = "2026-03-01", "2026-05-31"
+FORECAST_MONTH = "2026-06-01"
+
+
+def forecast_product_demand(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write each product's expected units for the next three months; return a trial on the last three."""
+    t = Tables(spark, base_dir)
+    units = pl.monthly_units(t.orders(), t.lines(), HISTORY_START, TRIAL_END)
+    store.write_version(pl.forecast_units(units, FORECAST_MONTH), target or job_dir(spark, "forecast_product_demand"))
+    return pl.forecast_units(units, TRIAL_MONTH).join(units, ["product_id", "month"], "left").select(
+        "product_id", "month", "forecast_units", F.coalesce("units", F.lit(0)).alias("actual_units"))
+
+
 # Masked accounts ----------------------------------------------------------
 
 def mask_pii_into(spark: SparkSession, customers: DataFrame, table_root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from bizlens.operators import catalog as ca
 from bizlens.operators import customers as cu
 from bizlens.operators import inventory as inv
 from bizlens.operators import monitoring as mo
+from bizlens.operators import planning as pl
 from bizlens.operators import purchasing as pu
 from bizlens.operators import quality as qu
 from bizlens.operators import sales as sa
@@ -454,3 +455,53 @@ def supplier_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of ordered units shipped by the promised date, per supplier and month."""
     purchases, shipments = (spark.read.parquet(table_path(base_dir, t)) for t in ("purchase_lines", "supplier_shipments"))
     return pu.supplier_fill_rates(purchases, shipments, REPORT_DATE)
+
+
+# Sales period of the ABC classes: the twelve months up to the report date.
+ABC_START = date(2025, 6, 15)
+# First day of the backlog report.
+BACKLOG_START = date(2024, 1, 1)
+
+
+def allocate_open_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock on hand assigned to open order lines, most urgent first."""
+    t = Tables(spark, base_dir)
+    return pl.allocate_open_orders(t.orders(), t.lines(), t.stock())
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product pairs in the same orders, with how much more often than by chance."""
+    t = Tables(spark, base_dir)
+    return pl.products_bought_together(t.orders(), t.lines())
+
+
+def stock_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products classed A, B or C by their share of the last twelve months' sales, with their stock."""
+    shared_dir(spark)
+    t = Tables(spark, base_dir)
+    return pl.stock_abc_classes(t.products(), t.orders(), t.lines(), t.stock(), ABC_START, REPORT_DATE)
+
+
+def order_backlog_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open orders and their value at the end of every day since the start of 2024."""
+    t = Tables(spark, base_dir)
+    return pl.order_backlog_daily(t.orders(), t.status_log(), BACKLOG_START, REPORT_DATE)
+
+
+# Audits ------------------------------------------------------------------------
+
+def metadata_first_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agent sessions with data calls, and how many came before the data dictionary was consulted."""
+    return mo.metadata_first_audit(Tables(spark, base_dir).logs())
+
+
+def pii_leak_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E-mail addresses and phone numbers in columns that are not meant to hold any."""
+    t = Tables(spark, base_dir)
+    scanned = (schemas.PRODUCTS, schemas.WAREHOUSES, schemas.CUSTOMERS, schemas.ORDERS, schemas.STATUS_LOG, schemas.SERVICE_LOGS)
+    return qu.scan_for_pii({spec.name: t.load(spec.name) for spec in scanned})
+
+
+def profile_business_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row, NULL, empty and distinct counts and the longest text of every business column."""
+    return qu.profile_tables(_business_tables(spark, base_dir))

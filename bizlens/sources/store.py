@@ -102,6 +102,12 @@ def read_latest(spark: SparkSession, root: str, schema: StructType | None = None
     return reader.parquet(path)
 
 
+def read_all_versions(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rows of every committed version, with the column ``version`` to tell them apart; later versions are greater."""
+    names = [n for n in list_folders(spark, root) if n.startswith(VERSION) and _committed(spark, f"{root.rstrip('/')}/{n}")]
+    return spark.read.option("basePath", root).parquet(*[f"{root.rstrip('/')}/{n}" for n in names]) if names else None
+
+
 def write_partition_load(df: DataFrame, root: str, column: str, value: str) -> str:
     """Write one partition's rows as a new load; the partition column is taken from the path."""
     path = f"{root.rstrip('/')}/{column}={value}/{LOAD}{run_id()}"
