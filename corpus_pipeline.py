@@ -25,9 +25,18 @@ def quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = near_duplicates(docs, shingle_words=4, max_distance=4).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: one with the smallest id, or with a null id if the group has no other.
+
+    Ids may repeat or be null, so rows are told apart by a number of their own.
+    It must not change between reads, which is why the numbered rows are written.
+    """
+    path = f"{job_dir(spark, 'near_copies')}/rows"
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    docs.select(row.alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows.select("row", "doc.text"), shingle_words=4, max_distance=4, id_col="row")
+    copies = groups.where("row.number != component_id.number").select("row.number")
+    return rows.withColumn("number", F.col("row.number")).join(copies, "number", "left_anti").select("doc.*")
 
 
 def passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
