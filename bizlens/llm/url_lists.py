@@ -34,9 +34,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ``entries`` has the columns pattern, changed_at and listed (false takes the
     pattern off the list). Of entries with the same pattern and time, a listing
     counts over a removal. Entries with a null pattern or time are ignored.
+    Case counts in a pattern's path, as in URLs, but not in its host.
     """
+    pattern = F.concat(F.lower(F.substring_index("pattern", "/", 1)), F.regexp_extract("pattern", "(?s)/.*", 0))
     dated = entries.where("pattern IS NOT NULL AND changed_at IS NOT NULL").groupBy(
-        F.lower("pattern").alias("pattern"), F.col("changed_at").alias("since")).agg(F.max("listed").alias("listed"))
+        pattern.alias("pattern"), F.col("changed_at").alias("since")).agg(F.max("listed").alias("listed"))
     until = F.lead("since").over(Window.partitionBy("pattern").orderBy("since"))
     return dated.select("pattern", "since", until.alias("until"), F.coalesce("listed", F.lit(False)).alias("listed"))
 

@@ -67,6 +67,15 @@ def test_urls_are_checked_against_the_list_of_their_day(spark):
     assert url_lists.check_urls(captures, entries.limit(0)).where("blocked").count() == 0
 
 
+def test_case_counts_in_the_path_of_a_pattern_only(spark):
+    entries = spark.createDataFrame([("Example.com/Docs", day(1), True)], "pattern string, changed_at timestamp, listed boolean")
+    urls = ["http://example.com/Docs/1", "http://EXAMPLE.com/Docs", "http://example.com/docs/1"]
+    captures = spark.createDataFrame([(url, day(2)) for url in urls], "url string, fetched_at timestamp")
+    checked = {r.url: (r.blocked, r.listed_as) for r in url_lists.check_urls(captures, entries).collect()}
+    listed = (True, ["example.com/Docs"])
+    assert checked == dict(zip(urls, [listed, listed, (False, [])]))
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def headers(**values):
         return [(k.replace("_", "-"), v) for k, v in values.items()]
