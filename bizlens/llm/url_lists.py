@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizlens.llm.history import latest_before
-
-
 # Tasks that share the captures of one host when listed patterns are looked up.
 SPREAD = 32
 
@@ -29,18 +26,21 @@ def patterns_of(url: Column) -> Column:
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """(pattern, since, until, listed) of each dated entry: it holds until the pattern's next entry.
+    """(pattern, since, until, listed) of each change of a pattern: it holds until the next one.
 
     ``entries`` has the columns pattern, changed_at and listed (false takes the
     pattern off the list). Of entries with the same pattern and time, a listing
-    counts over a removal. Entries with a null pattern or time are ignored.
+    counts over a removal. Entries with a null pattern or time are ignored, and
+    so are those that repeat what holds already, as daily copies of a list do.
     Case counts in a pattern's path, as in URLs, but not in its host.
     """
     pattern = F.concat(F.lower(F.substring_index("pattern", "/", 1)), F.regexp_extract("pattern", "(?s)/.*", 0))
     dated = entries.where("pattern IS NOT NULL AND changed_at IS NOT NULL").groupBy(
         pattern.alias("pattern"), F.col("changed_at").alias("since")).agg(F.max("listed").alias("listed"))
-    until = F.lead("since").over(Window.partitionBy("pattern").orderBy("since"))
-    return dated.select("pattern", "since", until.alias("until"), F.coalesce("listed", F.lit(False)).alias("listed"))
+    history = Window.partitionBy("pattern").orderBy("since")
+    states = dated.select("pattern", "since", F.coalesce("listed", F.lit(False)).alias("listed"))
+    changes = states.withColumn("before", F.lag("listed").over(history)).where("before IS NULL OR before != listed")
+    return changes.select("pattern", "since", F.lead("since").over(history).alias("until"), "listed")
 
 
 def check_urls(captures: DataFrame, entries: DataFrame, url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:
@@ -54,17 +54,15 @@ def check_urls(captures: DataFrame, entries: DataFrame, url_col: str = "url", ti
     """
     columns = [c for c in captures.columns if c not in ("blocked", "listed_as")]
     rows = captures.select(F.struct(*columns).alias("capture"), F.col(url_col).alias("url"), F.col(time_col).cast("timestamp").alias("at"))
-    intervals = validity_intervals(entries)
     asked = rows.select("url", "at").where("url IS NOT NULL AND at IS NOT NULL").distinct()
-    points = asked.select(F.explode(patterns_of(F.col("url"))).alias("key"), "at", F.col("url").alias("point"))
-    # Each pattern meets its URLs in SPREAD places, so that a host with much of the crawl is not left to one task.
+    points = asked.select(F.explode(patterns_of(F.col("url"))).alias("pattern"), "at", "url")
+    # Each pattern meets its URLs in SPREAD places, so that a host with much of the crawl is not left to one task,
+    # even if it was crawled in one go. A pattern changes seldom, so its intervals are few to copy and to compare.
     places = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("place")
-    listed = intervals.select(F.col("pattern").alias("key")).distinct().select("key", places)
-    placed = points.withColumn("place", F.pmod(F.hash("point", "at"), F.lit(SPREAD)))
-    events = intervals.select(F.col("pattern").alias("key"), F.col("since").alias("at"), F.struct("listed", "until").alias("event"))
-    found = latest_before(placed.join(listed, ["key", "place"], "left_semi").drop("place"), events)
-    active = found.where(F.col("event.listed") & (F.col("event.until").isNull() | (F.col("at") < F.col("event.until"))))
-    matches = active.groupBy(F.col("point").alias("url"), "at").agg(F.sort_array(F.collect_set("key")).alias("listed_as"))
+    listed = validity_intervals(entries).where("listed").select("pattern", "since", "until", places)
+    placed = points.withColumn("place", F.pmod(F.hash("url", "at"), F.lit(SPREAD)))
+    active = placed.join(listed, ["pattern", "place"]).where("since <= at AND (until IS NULL OR at < until)")
+    matches = active.groupBy("url", "at").agg(F.sort_array(F.collect_set("pattern")).alias("listed_as"))
     checkable = F.col("url").isNotNull() & F.col("at").isNotNull()
     return rows.join(matches, ["url", "at"], "left").select(
         "capture.*", F.when(checkable, F.col("listed_as").isNotNull()).alias("blocked"),

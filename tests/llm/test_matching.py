@@ -76,6 +76,21 @@ def test_case_counts_in_the_path_of_a_pattern_only(spark):
     assert checked == dict(zip(urls, [listed, listed, (False, [])]))
 
 
+def test_a_host_crawled_in_one_go_is_checked_in_many_places(spark):
+    # Listed again every day, off the list for day 5 only.
+    entries = [("example.com", day(n), n != 5) for n in range(1, 9)]
+    entries = spark.createDataFrame(entries, "pattern string, changed_at timestamp, listed boolean")
+    intervals = url_lists.validity_intervals(entries).orderBy("since").select(F.dayofyear("since"), F.dayofyear("until"), "listed")
+    assert [tuple(r) for r in intervals.collect()] == [(2, 6, True), (6, 7, False), (7, None, True)]
+    captures = spark.createDataFrame([(f"http://example.com/{i}", day(4 + i % 3)) for i in range(300)], "url string, fetched_at timestamp")
+    checked = url_lists.check_urls(captures, entries)
+    assert checked.where("blocked").count() == 200
+    # Windows hold a pattern's entries, never the captures of a host.
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("[pattern#" in line and "url#" not in line and "slice" not in line for line in windows)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def headers(**values):
         return [(k.replace("_", "-"), v) for k, v in values.items()]
