@@ -4,22 +4,22 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from bizlens.llm.periodic_runs import periodic_runs
 
 
 def all_runs(words: list[str]) -> list[tuple[int, int, int]]:
+    """Compares the words with themselves at every distance."""
+    codes = np.unique(np.array(words, object).astype(str), return_inverse=True)[1] if words else np.zeros(0, int)
     found = []
-    for period in range(1, len(words) // 4 + 1):
-        at = 0
-        while at + period < len(words):
-            end = at
-            while end + period < len(words) and words[end] == words[end + period]:
-                end += 1
-            run = words[at: end + period]
-            smaller = any(run[p:] == run[:-p] for p in range(1, period))
-            if end > at and len(run) >= max(6, 4 * period) and not smaller:
-                found.append((at, len(run), period))
-            at = max(end, at + 1)
+    for period in range(1, len(codes) // 4 + 1):
+        equal = np.concatenate(([False], codes[period:] == codes[:-period], [False]))
+        edges = np.flatnonzero(equal[1:] != equal[:-1]).reshape(-1, 2)
+        for start, end in edges[edges[:, 1] - edges[:, 0] + period >= max(6, 4 * period)]:
+            run = codes[start: end + period]
+            if not any((run[p:] == run[:-p]).all() for p in range(1, period)):
+                found.append((int(start), len(run), period))
     return sorted(found, key=lambda r: (r[0], r[2]))
 
 
