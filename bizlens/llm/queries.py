@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import decontamination, near_duplicates, packing, quality_rules, repeated_passages, sharding, token_counts, token_files
+from bizlens.llm import decontamination, main_text, near_duplicates, packing, quality_rules, repeated_passages, sharding, token_counts, token_files
 from bizlens.session import job_dir
 from bizlens.sources.tables import table_path
 
@@ -68,3 +68,9 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text).cast("long") + 16).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     placed = sharding.assign_shards(docs, SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every crawled page and its length in characters."""
+    found = main_text.extract_main_text(spark.read.parquet(table_path(base_dir, "pages")))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
