@@ -172,7 +172,20 @@ def contaminated(
     return reduce(DataFrame.unionAll, parts or [compare([])])
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; documents with a null id stay."""
-    found = contaminated(docs, benchmark, id_col=id_col, **settings).select(id_col).distinct()
-    return docs.join(found, id_col, "left_anti")
+def remove_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.6,
+    text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item, each judged by its own text whatever its id."""
+    text_at, schema = docs.columns.index(text_col), docs.schema
+
+    def without(rows: DataFrame, items: list[tuple]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            suite = Suite(items, min_match)
+            for batch in batches:
+                clean = [next(suite.matches(t.as_py(), min_coverage), None) is None for t in batch.column(text_at)]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        return rows.mapInArrow(run, schema)
+
+    return reduce(without, blocks_of(benchmark, [item_col, item_text_col]), docs)

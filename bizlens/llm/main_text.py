@@ -131,12 +131,16 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", model: ChainMode
     """``pages`` with the column text, which replaces one of that name; the page source is left out.
 
     Without a model, one is trained on ``TRAINING_PAGES`` pages of the table, chosen
-    by a hash of their source. A null, empty or textless page has the text ''.
+    by a hash of their rows. A null, empty or textless page has the text ''.
     Repeated rows are handled each.
     """
     if model is None:
-        sample = pages.where(F.length(html_col).between(1, TRAINING_PAGE_CHARS)).select(html_col)
-        chosen = sample.orderBy(F.xxhash64(html_col), html_col).limit(TRAINING_PAGES).collect()
+        drawn = F.pmod(F.xxhash64(*pages.columns), F.lit(1 << 40))
+        # Tasks send the driver little more than the pages wanted, however many tasks there are.
+        share = min(1.0, 2 * TRAINING_PAGES / max(pages.count(), 1))
+        sample = pages.select(html_col, drawn.alias("drawn")).where(F.col("drawn") <= int(share * (1 << 40)))
+        sample = sample.where(F.length(html_col).between(1, TRAINING_PAGE_CHARS))
+        chosen = sample.orderBy("drawn", html_col).limit(TRAINING_PAGES).collect()
         model = fit_main_text([row[0] for row in chosen])
     others = [F.col(f"`{c}`") for c in pages.columns if c not in (html_col, "text")]
     rows = pages.select(*others, F.col(html_col).alias("text"))

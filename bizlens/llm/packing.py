@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from bizlens.llm.tokens import TextEncoder, read_vocabulary
+from bizlens.llm.tokens import read_vocabulary, text_encoder
 
 END_TOKEN = 2
 ID_BYTES = 4
@@ -162,7 +162,7 @@ def pack_sequences(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, packer = TextEncoder(vocabulary), Packer(capacity)
+        encoder, packer = text_encoder(vocabulary), Packer(capacity)
         kept: dict[int, list] = {}
         sequence = TaskContext.get().partitionId() << 32
         count = 0

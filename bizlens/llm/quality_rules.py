@@ -88,14 +88,14 @@ def host_rates(judged: DataFrame) -> DataFrame:
     """(host, host_documents, host_failure_rate) from the columns host and failed.
 
     The beta prior has the mean and the spread of the hosts' own rates (method
-    of moments); where hosts do not differ more than chance explains, all get
-    nearly the common rate.
+    of moments), each host counting once however many documents it has; where
+    hosts do not differ more than chance explains, all get nearly the mean rate.
     """
     hosts = judged.where("host IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("host_documents"), F.sum(F.col("failed").cast("double")).alias("failures"))
     rate = F.col("failures") / F.col("host_documents")
     n, mean, variance, chance = hosts.agg(
-        F.count("*"), F.sum("failures") / F.sum("host_documents"), F.var_pop(rate), F.avg(1 / F.col("host_documents"))).first()
+        F.count("*"), F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("host_documents"))).first()
     if not n:
         return hosts.select("host", "host_documents", rate.alias("host_failure_rate"))
     common = mean * (1 - mean)
@@ -127,7 +127,7 @@ def judge_quality(
         (~F.col("failed") & host_passes).alias("kept"))
 
 
-def keep_good(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """``docs`` without the documents that are not kept; those with a null id stay."""
-    rejected = judge_quality(docs, id_col, **settings).where("NOT kept").select(id_col).distinct()
-    return docs.join(rejected, id_col, "left_anti").select(docs.columns)
+def keep_good(docs: DataFrame, text_col: str = "text", host_col: str = "source", **settings) -> DataFrame:
+    """``docs`` without the rows that are not kept, each judged by its own text whatever its id."""
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), F.col(host_col).alias("source"))
+    return judge_quality(whole, "row", **settings).where("kept").select("row.*")

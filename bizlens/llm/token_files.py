@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from bizlens.llm.tokens import TextEncoder, read_vocabulary
+from bizlens.llm.tokens import read_vocabulary, text_encoder
 
 END_TOKEN = 2
 ROW_GROUP_BYTES = 32 << 20
@@ -39,7 +39,7 @@ def write_token_files(
     end = end_token.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = TextEncoder(vocabulary), 0
+        encoder, start = text_encoder(vocabulary), 0
         for batch in batches:
             ids = [encoder.encode(t.as_py()) + end for t in batch.column(1)]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)

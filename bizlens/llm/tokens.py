@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
-# Entries a task keeps in its memo of encoded words (about 200 bytes each).
+# Entries a worker keeps in its memo of encoded words (about 200 bytes each).
 MEMO_WORDS = 400_000
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -84,7 +85,6 @@ class WordMemo:
             self.learn(new)
         return map(self.memo.__getitem__, words)
 
-
     def learn(self, new: set[bytes]) -> None:
         memo, others = self.memo, []
         for word in new:
@@ -111,3 +111,9 @@ class TextEncoder(WordMemo):
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; a null text has none."""
         return b"".join(self.values_of(text))
+
+
+@lru_cache(1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """One encoder for all tasks that a worker process runs, so that a word is learnt once a worker, not once a task."""
+    return TextEncoder(vocabulary)

@@ -14,12 +14,23 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]*?)\.?(?::[0-9]*)?(?:[/?#]|$)", 1))
 
 
+def path_steps(url: Column) -> Column:
+    """The non-empty parts of a URL's path."""
+    return F.filter(F.split(F.regexp_extract(url, r"^[^:]+://[^/?#]*/([^?#]*)", 1), "/"), lambda s: s != "")
+
+
+def listed_pattern(entry: Column) -> Column:
+    """A list entry in the form that ``patterns_of`` gives: without scheme, user, port, wildcard or slashes at its end."""
+    address = F.regexp_replace(F.trim(entry), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//|^\*?\.", "")
+    url = F.concat(F.lit("http://"), address)
+    return F.array_join(F.concat(F.array(host_of(url)), path_steps(url)), "/")
+
+
 def patterns_of(url: Column) -> Column:
     """List patterns that would cover a URL: its host, each parent domain, and the host with each leading part of the path."""
     labels = F.split(host_of(url), r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    path = F.regexp_extract(url, r"^[^:]+://[^/?#]*/([^?#]*)", 1)
-    steps = F.filter(F.split(path, "/"), lambda s: s != "")
+    steps = path_steps(url)
     depths = F.filter(F.sequence(F.lit(0), F.size(steps)), lambda i: i > 0)
     prefixes = F.transform(depths, lambda i: F.concat(host_of(url), F.lit("/"), F.array_join(F.slice(steps, 1, i), "/")))
     return F.array_distinct(F.concat(domains, prefixes))
@@ -32,11 +43,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     pattern off the list). Of entries with the same pattern and time, a listing
     counts over a removal. Entries with a null pattern or time are ignored, and
     so are those that repeat what holds already, as daily copies of a list do.
-    Case counts in a pattern's path, as in URLs, but not in its host.
+    Case counts in a pattern's path, as in URLs, but not in its host. An entry
+    may be written as a URL; one with a query names a single address, not all
+    below it, and is ignored.
     """
-    pattern = F.concat(F.lower(F.substring_index("pattern", "/", 1)), F.regexp_extract("pattern", "(?s)/.*", 0))
-    dated = entries.where("pattern IS NOT NULL AND changed_at IS NOT NULL").groupBy(
-        pattern.alias("pattern"), F.col("changed_at").alias("since")).agg(F.max("listed").alias("listed"))
+    dated = entries.where("pattern IS NOT NULL AND changed_at IS NOT NULL AND NOT contains(pattern, '?')").groupBy(
+        listed_pattern(F.col("pattern")).alias("pattern"), F.col("changed_at").alias("since")).agg(F.max("listed").alias("listed"))
     history = Window.partitionBy("pattern").orderBy("since")
     states = dated.select("pattern", "since", F.coalesce("listed", F.lit(False)).alias("listed"))
     changes = states.withColumn("before", F.lag("listed").over(history)).where("before IS NULL OR before != listed")

@@ -146,6 +146,32 @@ def test_only_hosts_with_enough_evidence_fail(spark):
     assert kept == set(range(400)) | {3001, 4000}
 
 
+def test_one_large_bad_host_condemns_no_other(spark):
+    good = " ".join(f"w{i}" for i in range(80))
+    rows = [(i, good, f"good{i % 30}") for i in range(600)] + [(1000 + i, "short", "spam") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = quality_rules.judge_quality(docs)
+    assert {r.doc_id for r in judged.where("kept").collect()} == set(range(600))
+    # The prior, calculated directly: each host's rate counts once.
+    rates = np.array([1.0] + [0.0] * 30)
+    sizes = np.array([900] + [20] * 30)
+    mean = rates.mean()
+    between = rates.var() - mean * (1 - mean) * (1 / sizes).mean()
+    weight = mean * (1 - mean) / between - 1
+    want = dict(zip(["spam", *(f"good{i}" for i in range(30))], (rates * sizes + weight * mean) / (sizes + weight)))
+    found = {r.source: r.host_failure_rate for r in judged.join(docs, "doc_id").select("source", "host_failure_rate").distinct().collect()}
+    assert found == pytest.approx(want)
+
+
+def test_quality_filter_judges_rows_whatever_their_ids(spark):
+    good = " ".join(f"w{i}" for i in range(80))
+    rows = [(i, good, "host", "good") for i in range(20)] + [(1, "short", "host", "bad"), (None, "short", "host", "bad"), (None, good, "host", "null")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    kept = quality_rules.keep_good(docs)
+    assert kept.columns == docs.columns
+    assert Counter(r.lang for r in kept.collect()) == {"good": 20, "null": 1}
+
+
 def test_shards_are_balanced_and_gapless(docs, empty):
     placed = sharding.assign_shards(docs, 7)
     assert set(placed.columns) == set(docs.columns) | {"slot"}

@@ -26,6 +26,9 @@ def test_benchmark_passages_are_found_reordered_and_in_other_case(spark):
     assert found == [(1, 10, 1.0, 40), (1, 10, 1.0, 40), (2, 10, 1.0, 40), (6, 13, 1.0, 30)]
     kept = decontamination.remove_contaminated(docs, suite)
     assert {r.doc_id for r in kept.collect()} == {3, 4, 5, 7}
+    # Null and repeated ids decide nothing: each row is judged by its own text.
+    mixed = spark.createDataFrame([(None, texts[1], "a"), (3, texts[1], "b"), (3, texts[3], "c"), (None, texts[3], "d")], "doc_id long, text string, lang string")
+    assert {r.lang for r in decontamination.remove_contaminated(mixed, suite).collect()} == {"c", "d"}
     assert decontamination.contaminated(docs.limit(0), suite).count() == 0
     assert decontamination.contaminated(docs, suite.limit(0)).count() == 0
 
@@ -76,6 +79,15 @@ def test_case_counts_in_the_path_of_a_pattern_only(spark):
     assert checked == dict(zip(urls, [listed, listed, (False, [])]))
 
 
+def test_entries_may_be_written_as_urls(spark):
+    entries = ["example.com/ads/", "http://Site.org/", "https://user@shop.net:443//Deals//x", "*.wild.com", "//bare.io", "one.org/?id=3", " padded.org ", "dot.org."]
+    table = spark.createDataFrame([(e, day(1), True) for e in entries], "pattern string, changed_at timestamp, listed boolean")
+    blocked = ["http://example.com/ads/1", "https://www.site.org/a", "http://shop.net/Deals/x/y", "http://a.wild.com", "http://bare.io/", "http://padded.org", "http://dot.org/z"]
+    free = ["http://example.com/adsense", "http://example.com/", "http://shop.net/deals/x", "http://one.org/", "http://one.org/?id=3"]
+    captures = spark.createDataFrame([(url, day(2)) for url in blocked + free], "url string, fetched_at timestamp")
+    assert {r.url for r in url_lists.check_urls(captures, table).where("blocked").collect()} == set(blocked)
+
+
 def test_a_host_crawled_in_one_go_is_checked_in_many_places(spark):
     # Listed again every day, off the list for day 5 only.
     entries = [("example.com", day(n), n != 5) for n in range(1, 9)]
