@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -12,6 +13,9 @@ MEMO_WORDS = 400_000
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
+# A word of Latin letters that have a single code point in either case, then ASCII signs.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([!-/:-@\[-`{-~]*)")
+
 
 def read_vocabulary(path: str | None = None) -> str:
     """Content of a tokenizer's JSON file, by default the word vocabulary in ``$TOKENIZER_DIR``.
@@ -43,13 +47,22 @@ def drops_white_space(tokenizer) -> bool:
     return ids("one two, 3") == apart and ids(" one\n\ntwo,\t3 ") == apart
 
 
-def letters_stand_alone(tokenizer) -> bool:
-    """Whether ASCII letters are encoded by the merges alone, whatever their case and the full stops and commas after them."""
-    def ids(text):
-        return tokenizer.encode(text, add_special_tokens=False).ids
+def letter_forms(tokenizer) -> dict[int, str] | None:
+    """The form in which each letter of plain words reaches the merges.
 
-    merged = [token.id for token in tokenizer.model.tokenize("letters")]
-    return ids("LeTTers") == merged and ids("Letters.,") == merged + ids(".,")
+    None if the vocabulary treats such words otherwise than letter by letter, or
+    the signs after them not apart. Every letter is tried inside a word.
+    """
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer:
+        return None
+    letters = [chr(code) for code in range(0x180) if PLAIN_WORD.fullmatch(chr(code)) and chr(code).isalpha()]
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    forms = {ord(c): "".join(part for part, _ in split(tokenizer.normalizer.normalize_str(c))) for c in letters}
+    words = [f"No{c}{c}n" for c in letters]
+    signs = tokenizer.encode("%%.", add_special_tokens=False).ids
+    found = tokenizer.encode_batch_fast([f"{word}%%." for word in words], add_special_tokens=False)
+    merged = [[token.id for token in tokenizer.model.tokenize(word.translate(forms))] for word in words]
+    return forms if all(e.ids == ids + signs for e, ids in zip(found, merged)) else None
 
 
 class WordMemo:
@@ -57,8 +70,8 @@ class WordMemo:
 
     A vocabulary that drops white space encodes each word on its own, so the
     library encodes every new word once and the memo serves the rest. Words of
-    ASCII letters go straight to the merges, without case and final punctuation
-    if the vocabulary treats those apart. ``start`` holds values known
+    Latin letters go straight to the merges, without case and the signs after
+    them if the vocabulary treats those apart. ``start`` holds values known
     beforehand.
     """
 
@@ -67,7 +80,7 @@ class WordMemo:
         self.memo = dict(self.start)
         self.tokenizer = load_tokenizer(vocabulary)
         self.by_word = drops_white_space(self.tokenizer)
-        self.merges = self.tokenizer.model if self.by_word and letters_stand_alone(self.tokenizer) else None
+        self.forms = letter_forms(self.tokenizer) if self.by_word else None
 
     def value(self, ids: list[int]):
         raise NotImplementedError
@@ -86,20 +99,22 @@ class WordMemo:
         return map(self.memo.__getitem__, words)
 
     def learn(self, new: set[bytes]) -> None:
-        memo, others = self.memo, []
+        memo, others, merges = self.memo, [], self.tokenizer.model
         for word in new:
-            letters = word.rstrip(b".,")
-            if not self.merges or not letters.isalpha():
-                others.append(word)
+            text = word.decode()
+            plain = PLAIN_WORD.fullmatch(text) if self.forms else None
+            if not plain:
+                others.append(text)
                 continue
-            base, rest = letters.lower(), word[len(letters):]
-            if base not in memo:
-                memo[base] = self.value([token.id for token in self.merges.tokenize(base.decode())])
-            if rest and rest not in memo:
-                memo[rest] = self.value(self.tokenizer.encode(rest.decode(), add_special_tokens=False).ids)
-            memo[word] = memo[base] + memo[rest] if rest else memo[base]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
-        memo.update(zip(others, [self.value(e.ids) for e in encoded]))
+            value = self.value([token.id for token in merges.tokenize(plain[1].translate(self.forms))])
+            if plain[2]:
+                signs = plain[2].encode()
+                if signs not in memo:
+                    memo[signs] = self.value(self.tokenizer.encode(plain[2], add_special_tokens=False).ids)
+                value = value + memo[signs]
+            memo[word] = value
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        memo.update((text.encode(), self.value(e.ids)) for text, e in zip(others, encoded))
 
 
 class TextEncoder(WordMemo):
