@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bizlens import schemas
 from bizlens.functions.masking import redact_text
+from bizlens.operators import bursts as bu
 from bizlens.operators import catalog as ca
 from bizlens.operators import customers as cu
 from bizlens.operators import inventory as inv
+from bizlens.operators import log_templates as lt
 from bizlens.operators import monitoring as mo
 from bizlens.operators import planning as pl
 from bizlens.operators import purchasing as pu
 from bizlens.operators import quality as qu
+from bizlens.operators import relationships as re
 from bizlens.operators import sales as sa
 from bizlens.operators import search as se
 from bizlens.session import job_dir, shared_dir
@@ -377,6 +380,21 @@ def alert_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return mo.alert_incidents(mo.error_rate_alerts(logs), mo.latency_p95_alerts(logs))
 
 
+def quota_bursts(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    """Clients' highest number of calls within any 60 seconds, per day."""
+    return bu.quota_bursts(Tables(spark, base_dir).logs(), **filters)
+
+
+def failure_anomalies(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    """Hours with more failed requests than is normal for that hour of the week."""
+    return bu.failure_anomalies(Tables(spark, base_dir).logs(), **filters)
+
+
+def log_message_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the services report and how often, with the variable words of messages left out."""
+    return lt.message_templates(Tables(spark, base_dir).logs())
+
+
 def tool_latency_by_operation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily calls, failures and p50/p95 latency per tool."""
     return mo.tool_latency_by_operation(Tables(spark, base_dir).logs())
@@ -505,3 +523,16 @@ def pii_leak_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_business_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row, NULL, empty and distinct counts and the longest text of every business column."""
     return qu.profile_tables(_business_tables(spark, base_dir))
+
+
+# Tables whose columns may refer to each other.
+RELATED_TABLES = (
+    "catalog_products", "warehouse_sites", "stock_snapshots", "customer_accounts", "sales_orders", "order_lines", "order_status_log",
+    "purchase_lines", "supplier_shipments",
+)
+
+
+def discover_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns whose values nearly all occur in a key of another table, whatever the columns are called."""
+    shared_dir(spark)
+    return re.discover_relationships({name: spark.read.parquet(table_path(base_dir, name)) for name in RELATED_TABLES})

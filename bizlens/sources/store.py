@@ -102,10 +102,16 @@ def read_latest(spark: SparkSession, root: str, schema: StructType | None = None
     return reader.parquet(path)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all committed versions, oldest first."""
+    paths = [f"{root.rstrip('/')}/{name}" for name in sorted(list_folders(spark, root)) if name.startswith(VERSION)]
+    return [path for path in paths if _committed(spark, path)]
+
+
 def read_all_versions(spark: SparkSession, root: str) -> DataFrame | None:
     """Rows of every committed version, with the column ``version`` to tell them apart; later versions are greater."""
-    names = [n for n in list_folders(spark, root) if n.startswith(VERSION) and _committed(spark, f"{root.rstrip('/')}/{n}")]
-    return spark.read.option("basePath", root).parquet(*[f"{root.rstrip('/')}/{n}" for n in names]) if names else None
+    paths = committed_versions(spark, root)
+    return spark.read.option("basePath", root).parquet(*paths) if paths else None
 
 
 def write_partition_load(df: DataFrame, root: str, column: str, value: str) -> str:
