@@ -300,8 +300,9 @@ def _session_events(logs: DataFrame, *columns: str) -> DataFrame:
     """Distinct log rows whose dimensions name a session, with its session_id and ``columns``."""
     accept_repeated_keys(logs.sparkSession)
     # Only the session id of the dimensions is kept, before copies are removed; it must be a non-empty JSON string.
+    # Exploding one element binds it, so that the text is parsed once a row however often the id is used.
     found = logs.filter(F.col("dimensions").isNotNull()).withColumn(
-        "sid", F.try_variant_get(json_object(F.col("dimensions")), "$.session_id", "variant"))
+        "sid", F.explode(F.array(F.try_variant_get(json_object(F.col("dimensions")), "$.session_id", "variant"))))
     text = F.try_variant_get("sid", "$", "string")
     named = found.withColumn("session_id", F.when((F.schema_of_variant("sid") == "STRING") & (text != ""), text))
     return unique_logs(named.filter(F.col("session_id").isNotNull()), *columns, "session_id")

@@ -541,10 +541,14 @@ def _worse(rows: DataFrame, measure: str) -> DataFrame:
     return total_before(counts, "n", F.asc(measure)).select(measure, F.col("before").alias("worse"))
 
 
-def order_digests(orders: DataFrame) -> DataFrame:
-    """(order_date, digest) that changes when an order of that date is added, removed, cancelled or updated."""
+def order_digests(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """(order_date, digest) that changes when an order of that date is added, removed, cancelled or updated, or its lines change."""
     rows = distinct_rows(orders, ORDERS, "customer_id", "order_date", "status", "updated_at")
-    content = F.xxhash64("order_id", "customer_id", st.is_cancelled("status"), "updated_at")
+    values = ["product_id", "quantity", "unit_price", "discount_rate"]
+    line = F.xxhash64("item_id", *values).cast("decimal(38,0)")
+    of_order = distinct_rows(lines, LINES, *values, by="order_id").groupBy("order_id").agg(F.sum(line).alias("lines"))
+    rows = rows.join(of_order, "order_id", "left")
+    content = F.xxhash64("order_id", "customer_id", st.is_cancelled("status"), "updated_at", "lines")
     return rows.groupBy("order_date").agg(
         F.concat_ws(":", F.count("*"), F.sum(content.cast("decimal(38,0)"))).alias("digest"))
 

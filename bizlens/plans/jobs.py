@@ -169,13 +169,13 @@ def refresh_sales_mart_into(
     """Bring the daily sales table at ``table_root`` up to date and return it.
 
     Every stored day has one more row, without sales, that keeps a digest of
-    the day's orders. Only days whose digest differs are computed; they are
+    the day's orders and their lines. Only days whose digest differs are computed; they are
     written as one new version, which replaces those days for readers, also
     when no order is left on them. A repeated run writes nothing.
-    A change of lines, accounts or products alone takes effect when an order
-    of that day changes.
+    A change of accounts or products alone takes effect when an order of that
+    day changes.
     """
-    digests = order_digests(orders)
+    digests = order_digests(orders, lines)
     versions = store.read_all_versions(spark, table_root)
     if versions is not None:
         known = _newest_days(versions).where("digest IS NOT NULL").select("order_date", F.col("digest").alias("stored"))

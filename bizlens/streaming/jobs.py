@@ -253,16 +253,25 @@ class OrdersTable:
     def _write(self, rows: DataFrame) -> None:
         store.write_partition_loads(rows.repartitionByRange(ORDER_MONTH, "order_id"), self.root, ORDER_MONTH)
 
-    def add_months(self, orders: DataFrame) -> None:
-        """Store the orders of months that the table does not hold yet; orders without a date form a month of their own."""
-        held = store.committed_partitions(orders.sparkSession, self.root, ORDER_MONTH)
+    def add_orders(self, orders: DataFrame) -> None:
+        """Store the orders that the table does not hold yet; orders without a date form a month of their own.
+
+        Months that gain an order are written anew, with the orders they had.
+        """
         month = F.coalesce(F.trunc("order_date", "month"), F.lit(UNDATED))
-        new = orders.where(~month.cast("string").isin(*held)) if held else orders
-        self._write(distinct_rows(new, schemas.ORDERS).withColumns({
+        new = distinct_rows(orders, schemas.ORDERS).withColumns({
             ORDER_MONTH: month,
             "status_changed_at": F.lit(None).cast("timestamp"),
             "status_change_id": F.lit(None).cast("long"),
-        }))
+        })
+        stored = store.read_partitioned(orders.sparkSession, self.root, ORDER_MONTH)
+        if stored is not None:
+            new = new.join(stored.select("order_id"), "order_id", "left_anti")
+            months = [r[0] for r in new.select(ORDER_MONTH).distinct().collect()]
+            if not months:
+                return
+            new = stored.where(F.col(ORDER_MONTH).isin(*months)).unionByName(new)
+        self._write(new)
 
     def apply(self, changes: DataFrame) -> None:
         """Apply one change per order (order_id, changed_at, change_id, new_status); those of unknown orders are ignored."""
@@ -301,11 +310,11 @@ def start_status_stream(
 ) -> StreamRun:
     """Keep a stored orders table current from a stream of status changes, batch by batch.
 
-    ``orders`` fills the months that the table does not hold yet. An order's
+    ``orders`` adds the orders that the table does not hold yet. An order's
     status is that of its change with the greatest (changed_at, change_id).
     """
     table = OrdersTable(orders_root)
-    table.add_months(orders)
+    table.add_orders(orders)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         table.apply(latest_changes(

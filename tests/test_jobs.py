@@ -147,3 +147,16 @@ def test_corrected_stock_date_replaces_the_old_one(spark, scratch_dir):
     stored = jobs.nightly_stock_load_into(spark, corrected, scratch_dir)
     want = stock.where(F.col("snapshot_date") != day).unionByName(corrected).distinct()
     assert normalise(stored.select(*want.columns).collect()) == normalise(want.collect())
+
+
+def test_sales_table_takes_in_lines_that_arrive_after_their_order(spark, scratch_dir):
+    t = Tables(spark, os.path.join(data_root(), "odd"))
+    tables = (t.customers(), t.products())
+    early = t.lines().where("item_id % 3 = 0")
+    jobs.refresh_sales_mart_into(spark, t.orders(), early, *tables, f"{scratch_dir}/mart")
+    late = jobs.refresh_sales_mart_into(spark, t.orders(), t.lines(), *tables, f"{scratch_dir}/mart")
+    fresh = jobs.refresh_sales_mart_into(spark, t.orders(), t.lines(), *tables, f"{scratch_dir}/fresh")
+    assert normalise(late.select(fresh.columns).collect()) == normalise(fresh.collect())
+    versions = store.committed_versions(spark, f"{scratch_dir}/mart")
+    jobs.refresh_sales_mart_into(spark, t.orders(), t.lines(), *tables, f"{scratch_dir}/mart")
+    assert len(versions) == 2 and store.committed_versions(spark, f"{scratch_dir}/mart") == versions

@@ -110,3 +110,11 @@ def test_streams_resume_on_a_lasting_target(spark, scratch_dir):
         target = os.path.join(scratch_dir, job.__name__)
         first = normalise(job(spark, base, target).collect())
         assert first and normalise(job(spark, base, target).collect()) == first
+
+
+def test_new_orders_of_a_stored_month_are_added(spark, scratch_dir):
+    orders = Tables(spark, os.path.join(data_root(), "odd")).orders()
+    table = streams.OrdersTable(os.path.join(scratch_dir, "orders"))
+    for part in (orders.where("order_id % 5 != 0"), orders, orders):
+        table.add_orders(part)
+        assert normalise(table.table(spark).collect()) == normalise(part.distinct().collect())
