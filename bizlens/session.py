@@ -8,9 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC business time, adaptive execution for skew
-# and partition coalescing, Arrow for the few vectorised Python helpers, and
-# RocksDB for streaming state (off-heap, incrementally checkpointed), since the
-# alert streams keep a row per window and key without a watermark.
+# and partition coalescing, Arrow for the vectorised Python helpers, and RocksDB
+# (off-heap, incrementally checkpointed) for streams that keep state.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
