@@ -24,7 +24,7 @@ from bizlens.operators import monitoring as mo
 from bizlens.operators import planning as pl
 from bizlens.operators import purchasing as pu
 from bizlens.operators import quality as qu
-from bizlens.operators import relationships as re
+from bizlens.operators import relationships as rl
 from bizlens.operators import sales as sa
 from bizlens.operators import search as se
 from bizlens.session import job_dir, shared_dir
@@ -535,4 +535,4 @@ RELATED_TABLES = (
 def discover_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns whose values nearly all occur in a key of another table, whatever the columns are called."""
     shared_dir(spark)
-    return re.discover_relationships({name: spark.read.parquet(table_path(base_dir, name)) for name in RELATED_TABLES})
+    return rl.discover_relationships({name: spark.read.parquet(table_path(base_dir, name)) for name in RELATED_TABLES})
