@@ -3,11 +3,11 @@
 A document is contaminated by a benchmark item when word runs that both share
 cover enough of the item. Tiles are taken longest first and never overlap, so
 a passage whose sentences were reordered is covered as well as a plain copy.
+Memory grows with the length of a text, also where it repeats the same words.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from functools import reduce
 
@@ -33,48 +33,82 @@ def rolling_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
-def common_runs(item: np.ndarray, seeds: dict[int, list[int]], text: np.ndarray, hits: np.ndarray, hashes: np.ndarray,
-                size: int) -> list[tuple[int, int, int]]:
-    """Maximal runs (length, start in item, start in text) of at least ``size`` equal words."""
-    pairs = [(i, j) for j in hits.tolist() for i in seeds.get(int(hashes[j]), ())]
-    if not pairs:
-        return []
-    at = np.array(pairs)
-    at = at[np.lexsort((at[:, 0], at[:, 1] - at[:, 0]))]
-    diagonal = at[:, 1] - at[:, 0]
-    first = np.flatnonzero(np.concatenate(([True], (np.diff(diagonal) != 0) | (np.diff(at[:, 0]) != 1))))
-    last = np.concatenate((first[1:], [len(at)])) - 1
-    runs = []
-    for a, b in zip(first, last):
-        i, j, length = int(at[a, 0]), int(at[a, 1]), int(at[b, 0] - at[a, 0]) + size
-        if np.array_equal(item[i: i + length], text[j: j + length]):
-            runs.append((length, i, j))
-    return runs
-
-
-def tiles(runs: list[tuple[int, int, int]], item_words: int, size: int) -> list[tuple[int, int, int]]:
-    """Greedy tiling: the longest run first; what a chosen tile overlaps returns shortened.
-
-    Of equally long runs the one that starts first in the item, then in the
-    text, is taken. Every word of either side belongs to one tile at most.
+class RunHashes:
+    """Karp-Rabin hashes, modulo 2**64, of runs of any length."""
+
+    def __init__(self, ids: np.ndarray):
+        powers = np.concatenate(([np.uint64(1)], np.cumprod(np.full(len(ids), BASE))))
+        self.sums = np.concatenate(([np.uint64(0)], np.cumsum(ids * powers[:-1], dtype=np.uint64)))
+        # Runs are shifted to the same power, that of the last word.
+        self.shift = powers[::-1]
+
+    def of(self, starts: np.ndarray, length: int, behind: np.uint64) -> np.ndarray:
+        return (self.sums[starts + length] - self.sums[starts]) * self.shift[starts] * behind
+
+
+def free_starts(taken: np.ndarray, length: int) -> np.ndarray:
+    """Starts of the runs of ``length`` words of which none is taken."""
+    before = np.concatenate(([0], np.cumsum(taken)))
+    return np.flatnonzero(before[length:] == before[:-length])
+
+
+def tiles(item: np.ndarray, text: np.ndarray, blocked: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """Greedy tiling: (length, start in item, start in text) of equal runs of at least ``size`` words, the longest first.
+
+    Every word of either side belongs to one tile at most, and ``blocked``
+    words of the text to none. Of equally long runs the one that starts first
+    in the item, then in the text, is taken.
+
+    Each round finds the greatest length at which free runs of both sides still
+    share a hash, and takes all tiles of that length. Lengths fall from round
+    to round, so an item of n words needs at most about sqrt(2 n) rounds.
     """
-    queue = [(-length, i, j) for length, i, j in runs]
-    heapq.heapify(queue)
-    in_item, in_text, chosen = np.zeros(item_words, bool), set(), []
-    while queue:
-        length, i, j = heapq.heappop(queue)
-        length = -length
-        free = [not in_item[i + k] and (j + k) not in in_text for k in range(length)]
-        if all(free):
-            chosen.append((length, i, j))
-            in_item[i: i + length] = True
-            in_text.update(range(j, j + length))
-            continue
-        edges = np.flatnonzero(np.diff(np.concatenate(([0], np.array(free, np.int8), [0]))))
-        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            if b - a >= size:
-                heapq.heappush(queue, (a - b, i + a, j + a))
-    return chosen
+    in_item, in_text, chosen = np.zeros(len(item), bool), blocked.copy(), []
+    item_hashes, text_hashes = RunHashes(item), RunHashes(text)
+    # Brings the hashes of the shorter side to the power of the longer one.
+    lift = [np.uint64(pow(int(BASE), max(0, other - own), 1 << 64)) for own, other in ((len(item), len(text)), (len(text), len(item)))]
+
+    def common(length: int):
+        i, j = free_starts(in_item, length), free_starts(in_text, length)
+        item_side, text_side = item_hashes.of(i, length, lift[0]), text_hashes.of(j, length, lift[1])
+        known = np.unique(item_side)
+        if len(known):
+            shared = known[np.minimum(np.searchsorted(known, text_side), len(known) - 1)] == text_side
+            if shared.any():
+                return i, item_side, j[shared], text_side[shared]
+        return None
+
+    longest = min(len(item), len(text))
+    while True:
+        low, high, found = size, longest, None
+        while low <= high:
+            length = (low + high + 1) // 2
+            runs = common(length)
+            if runs:
+                found, low = (length, *runs), length + 1
+            else:
+                high = length - 1
+        if found is None:
+            return chosen
+        length, i, item_side, j, text_side = found
+        order = np.argsort(text_side, kind="stable")
+        j, text_side = j[order], text_side[order]
+        first, end = (np.searchsorted(text_side, item_side, side).tolist() for side in ("left", "right"))
+        reached, free_from = {}, 0
+        for start, at, last in zip(i.tolist(), first, end):
+            if start < free_from or at == last:
+                continue
+            next_at = reached.get(at, at)
+            # All tiles of a round are equally long: one that overlaps a run covers its first or last word.
+            while next_at < last and (in_text[j[next_at]] or in_text[j[next_at] + length - 1]):
+                next_at += 1
+            reached[at] = next_at
+            if next_at < last and np.array_equal(item[start: start + length], text[j[next_at]: j[next_at] + length]):
+                to = int(j[next_at])
+                chosen.append((length, start, to))
+                in_item[start: start + length] = in_text[to: to + length] = True
+                free_from = start + length
+        longest = length - 1
 
 
 class Suite:
@@ -105,17 +139,33 @@ class Suite:
         lookup = self.vocabulary.get
         ids = np.fromiter((lookup(w, 0) for w in words), np.uint64, len(words))
         hashes = rolling_hashes(ids, self.size)
+        maybe = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
+        maybe = maybe[np.argsort(hashes[maybe], kind="stable")]
+        seeds, first = np.unique(hashes[maybe], return_index=True)
+        places = dict(zip(seeds.tolist(), np.split(maybe, first[1:])))
         by_item: dict[int, list[int]] = {}
-        for at in np.flatnonzero(self.maybe[hashes >> np.uint64(44)]).tolist():
-            for item in self.by_seed.get(int(hashes[at]), ()):
-                by_item.setdefault(item, []).append(at)
-        for item, hits in by_item.items():
-            item_id, item_ids, seeds = self.items[item]
-            chosen = tiles(common_runs(item_ids, seeds, ids, np.array(hits), hashes, self.size), len(item_ids), self.size)
+        for seed in places:
+            for item in self.by_seed.get(seed, ()):
+                by_item.setdefault(item, []).append(seed)
+        for item, shared in sorted(by_item.items()):
+            item_id, item_ids, own = self.items[item]
+            # Tiles lie where seeds are shared, so these words bound the coverage.
+            if len(self.covered(np.concatenate([own[seed] for seed in shared]))) < min_coverage * len(item_ids):
+                continue
+            near = self.covered(np.concatenate([places[seed] for seed in shared]))
+            # A blocked word between stretches keeps tiles from running across a gap.
+            gaps = np.flatnonzero(np.diff(near) > 1) + 1
+            blocked = np.insert(np.zeros(len(near), bool), gaps, True)
+            at = np.insert(near, gaps, -1)
+            chosen = tiles(item_ids, ids[at], blocked, self.size)
             covered = sum(length for length, _, _ in chosen)
             if covered and covered >= min_coverage * len(item_ids):
-                spans = sorted([j, j + length] for length, _, j in chosen)
-                yield item_id, covered / len(item_ids), covered, max(chosen)[0], spans
+                spans = sorted([int(at[j]), int(at[j]) + length] for length, _, j in chosen)
+                yield item_id, covered / len(item_ids), covered, chosen[0][0], spans
+
+    def covered(self, starts: np.ndarray) -> np.ndarray:
+        """Positions of the words in the seeds that start here, in order."""
+        return np.unique(np.concatenate([starts + k for k in range(self.size)]))
 
 
 def blocks_of(benchmark: DataFrame, columns: list[str]) -> Iterator[list[tuple]]:

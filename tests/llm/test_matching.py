@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import tracemalloc
 
-import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
 from bizlens.llm import decontamination, revisits, url_lists
@@ -33,10 +35,71 @@ def test_benchmark_passages_are_found_reordered_and_in_other_case(spark):
     assert decontamination.contaminated(docs, suite.limit(0)).count() == 0
 
 
+def tile(item, text, size):
+    return decontamination.tiles(np.array(item, np.uint64), np.array(text, np.uint64), np.zeros(len(text), bool), size)
+
+
 def test_tiles_never_overlap_and_take_the_longest_first():
     # Two runs share item words 4 to 7; the shorter one keeps its free part.
-    assert decontamination.tiles([(8, 0, 0), (10, 4, 100)], 14, 3) == [(10, 4, 100), (4, 0, 0)]
-    assert decontamination.tiles([(8, 0, 0), (10, 4, 100)], 14, 5) == [(10, 4, 100)]
+    item = list(range(1, 15))
+    text = [*item[:8], *[0] * 92, *item[4:]]
+    assert tile(item, text, 3) == [(10, 4, 100), (4, 0, 0)]
+    assert tile(item, text, 5) == [(10, 4, 100)]
+
+
+def plain_tiles(item, text, size):
+    """Greedy tiling by comparing every pair of places for every tile."""
+    in_item, in_text, chosen = set(), set(), []
+    while True:
+        best = (size - 1, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                k = 0
+                while i + k < len(item) and j + k < len(text) and item[i + k] == text[j + k] and i + k not in in_item and j + k not in in_text:
+                    k += 1
+                if k > best[0]:
+                    best = (k, i, j)
+        length, i, j = best
+        if length < size:
+            return chosen
+        chosen.append(best)
+        in_item.update(range(i, i + length))
+        in_text.update(range(j, j + length))
+
+
+def test_tiles_equal_those_of_plain_comparison():
+    draw = random.Random(5)
+    for case in range(150):
+        kinds = draw.choice([1, 2, 3, 6])
+        item, text = ([draw.randint(1, kinds) for _ in range(draw.randint(0, 30))] for _ in range(2))
+        size = draw.randint(2, 4)
+        assert tile(item, text, size) == plain_tiles(item, text, size), (item, text, size)
+
+
+def test_matches_equal_those_of_plain_comparison():
+    draw = random.Random(6)
+    for case in range(60):
+        texts = [[draw.choice("abcd") for _ in range(draw.randint(0, 40))] for _ in range(6)]
+        suite = decontamination.Suite([(n, " ".join(t)) for n, t in enumerate(texts[1:])], 3)
+        got = {m[0]: m[2:] for m in suite.matches(" ".join(texts[0]), 0.5)}
+        want = {}
+        for n, item in enumerate(texts[1:]):
+            chosen = plain_tiles(item, texts[0], 3)
+            covered = sum(t[0] for t in chosen)
+            if covered and covered >= 0.5 * len(item):
+                want[n] = (covered, chosen[0][0], sorted([j, j + length] for length, _, j in chosen))
+        assert got == want
+
+
+def test_repeated_words_need_memory_in_proportion_to_the_text():
+    suite = decontamination.Suite([(1, "a " * 3_000)], 5)
+    text = "a " * 300_000
+    tracemalloc.start()
+    try:
+        assert [m[:4] for m in suite.matches(text, 0.6)] == [(1, 1.0, 3_000, 3_000)]
+        assert tracemalloc.get_traced_memory()[1] < 300 * len(text)
+    finally:
+        tracemalloc.stop()
 
 
 def test_benchmark_with_extra_columns_and_odd_documents(spark):
