@@ -185,6 +185,7 @@ def refresh_sales_mart_into(
     if versions is None or not changed.isEmpty():
         sales = daily_sales(orders.join(changed, "order_date", "left_semi"), lines, customers, products)
         store.write_version(sales.unionByName(changed, allowMissingColumns=True), table_root)
+        store.merge_versions(spark, table_root, _newest_days)
         versions = store.read_all_versions(spark, table_root)
     return _newest_days(versions).where("digest IS NULL").drop("digest")
 

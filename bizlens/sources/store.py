@@ -11,10 +11,17 @@ Tables that are replaced one partition at a time (one snapshot date per
 nightly load) use the same idea one level down:
 ``<root>/<column>=<value>/load=<run id>``, and readers take the newest
 committed load of every partition.
+
+Tables that grow by small writes keep every version, and readers take all of
+them. ``merge_versions`` writes several of the same weight as one, so their
+number grows with the logarithm of the writes and a row is copied as rarely.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -103,9 +110,42 @@ def read_latest(spark: SparkSession, root: str, schema: StructType | None = None
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Folders of all committed versions, oldest first."""
-    paths = [f"{root.rstrip('/')}/{name}" for name in sorted(list_folders(spark, root)) if name.startswith(VERSION)]
-    return [path for path in paths if _committed(spark, path)]
+    """Folders of all committed versions, oldest first; a merged one stands for those it was made from."""
+    found = []
+    for name in list_folders(spark, root):
+        if name.startswith(VERSION) and _committed(spark, f"{root.rstrip('/')}/{name}"):
+            found.append((*_span(name)[:2], name))
+    live, oldest = [], None
+    # Spans are nested or apart. Newest first, and of those that end together the widest: it hides what it holds.
+    for first, last, name in sorted(sorted(found), key=lambda span: span[1], reverse=True):
+        if oldest is None or last < oldest:
+            live.append(f"{root.rstrip('/')}/{name}")
+            oldest = first
+    return live[::-1]
+
+
+def _span(name: str) -> tuple[str, str, int]:
+    """(first run, last run, number of writes) that a version folder holds, from ``version=<last>[~<first>~<writes>~<id>]``."""
+    last, *merged = name.rsplit("/", 1)[-1].removeprefix(VERSION).split("~")
+    return (merged[0], last, int(merged[1])) if merged else (last, last, 1)
+
+
+def merge_versions(spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame], every: int = 16) -> None:
+    """Write the last ``every`` versions as one if they stand for equally many writes, and so on with the result.
+
+    ``merge`` gets their rows as ``read_all_versions`` returns them and gives
+    back those to keep, without the column ``version``. A merged version takes
+    the place of its parts in one step, when it is committed; their folders stay.
+    For tables with one writer at a time.
+    """
+    while True:
+        last = committed_versions(spark, root)[-every:]
+        spans = [_span(path) for path in last]
+        if len(last) < every or len({writes for *_, writes in spans}) > 1:
+            return
+        name = f"{spans[-1][1]}~{spans[0][0]}~{every * spans[0][2]}~{uuid.uuid4().hex[:8]}"
+        rows = merge(spark.read.option("basePath", root).parquet(*last))
+        rows.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION}{name}")
 
 
 def read_all_versions(spark: SparkSession, root: str) -> DataFrame | None:

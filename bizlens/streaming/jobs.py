@@ -5,30 +5,30 @@ arrival order. Each job runs with a checkpoint folder, so a stopped job
 restarted on the same folders resumes where it stopped, and writes through
 an idempotent sink, so a replayed micro-batch never counts twice.
 
-Alert streams keep no state in memory and use no watermark: rows go to a table
-by event date, and the alerts of the days a batch touches are computed anew
-from it. A row that arrives days late therefore still counts, as in the batch
-reports, and work per batch follows the days touched, not the stream's age.
+Alert streams keep no state in memory and use no watermark: rows go to a table,
+and the alerts of the hours a batch touches are computed anew from it. A row
+that arrives days late therefore still counts, as in the batch reports, and
+work per batch follows the hours touched, not the stream's age.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bizlens import schemas
 from bizlens.functions.time import utc_date
 from bizlens.operators import monitoring as mo
-from bizlens.plans.jobs import latest_changes
+from bizlens.plans.jobs import latest_changes, merge_status
 from bizlens.session import job_dir
 from bizlens.sources import store
 from bizlens.sources.tables import Tables, distinct_rows, table_path
-from bizlens.streaming.sink import EPOCH, DailyResult, epoch_label, start_stream
+from bizlens.streaming.sink import EPOCH, WindowTable, epoch_label, start_stream
 
 
 def read_stream(
@@ -56,7 +56,7 @@ class StreamRun:
     """A started streaming job and the table it keeps current."""
 
     query: StreamingQuery
-    result: DailyResult | OrdersTable
+    result: WindowTable | OrdersTable
 
 
 @dataclass(frozen=True)
@@ -68,8 +68,8 @@ class AlertRule:
     time: str
     columns: tuple[str, ...]
     rows: str = "true"
-    # Sliding windows may begin on the day before the rows they hold.
-    crosses_midnight: bool = False
+    # Sliding windows may begin in the hour before the rows they hold.
+    slides: bool = False
 
 
 ALERT_RULES = {
@@ -81,7 +81,7 @@ ALERT_RULES = {
         "category = 'GatewayLogs'"),
     "cpu": AlertRule(
         schemas.METRICS, mo.cpu_alerts, "window_start", ("ts", "resource_name", "cpu_percent", "memory_percent"),
-        "cpu_percent IS NOT NULL", crosses_midnight=True),
+        "cpu_percent IS NOT NULL", slides=True),
     "quota": AlertRule(
         schemas.SERVICE_LOGS, mo.quota_audit, "period_start",
         ("log_id", "ts", "layer", "client_id", "client_ip", "status_code", "content_length"), "layer = 'gateway'"),
@@ -99,34 +99,44 @@ def start_alert_stream(
 ) -> StreamRun:
     """Keep the alerts of one rule (error_rate, latency_p95, cpu or quota) current over a source folder.
 
-    Each batch adds its new rows to a table without copies, partitioned by
-    date, and applies the batch rule to the days it touches. A replayed batch
-    adds nothing and writes the same alerts again.
+    Each batch appends its rows to a table, without a shuffle, and applies the
+    batch rule to the hours it touches. The rules count copies once, so a
+    replayed batch changes nothing.
     """
     rule = ALERT_RULES[kind]
-    key = ("log_id",) if "log_id" in rule.columns else rule.columns
-    rows = LogTableWriter(f"{result_root}/rows", key)
-    result = DailyResult(f"{result_root}/alerts")
+    root, result = f"{result_root}/rows", WindowTable(f"{result_root}/alerts", rule.time)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        dates = rows(batch.where(rule.rows).select(*rule.columns), epoch_id)
-        if not dates:
+        session = batch.sparkSession
+        added = session.read.parquet(store.write_version(batch.where(rule.rows).select(*rule.columns), root))
+        first, last = added.agg(F.min(hour_of("ts")), F.max(hour_of("ts"))).first()
+        if first is None:
             return
-        days = set(dates) | {d - timedelta(days=1) for d in dates if rule.crosses_midnight}
-        needed = days | {d + timedelta(days=1) for d in days if rule.crosses_midnight}
-        stored = rows.read(batch.sparkSession, needed).select(*rule.columns)
-        alerts = rule.alerts(stored).withColumn("day", utc_date(rule.time))
-        result.write_batch(alerts.where(F.col("day").isin(*days)), epoch_id)
+        reach = int(rule.slides)
+        touched = added.select(F.explode(F.sequence(hour_of("ts") - reach, hour_of("ts"))).alias("hour")).distinct()
+        needed = touched.select(F.explode(F.sequence("hour", F.col("hour") + reach)).alias("hour")).distinct()
+        # The limits reach the scan; the hours between them that the batch leaves alone fall out in the join.
+        stored = store.read_all_versions(session, root).where(F.col("ts").between(*(
+            F.timestamp_seconds(F.lit(3600 * hour)) for hour in (first - reach, last + reach + 1))))
+        rows = stored.withColumn("hour", hour_of("ts")).join(needed, "hour", "left_semi").select(*rule.columns)
+        alerts = rule.alerts(rows).withColumn("hour", hour_of(rule.time)).join(touched, "hour", "left_semi")
+        result.write(alerts.drop("hour"))
+        store.merge_versions(session, root, lambda versions: versions.drop("version").distinct())
 
     query = start_stream(read_stream(spark, source, rule.spec, max_files_per_trigger), handle, checkpoint, "append", available_now)
     return StreamRun(query, result)
 
 
-def alert_result(spark: SparkSession, kind: str, result: DailyResult) -> DataFrame:
+def hour_of(time: str) -> Column:
+    """Number of the hour since the epoch."""
+    return F.floor(F.unix_seconds(time) / 3600)
+
+
+def alert_result(spark: SparkSession, kind: str, result: WindowTable) -> DataFrame:
     """Current alert table of a stream, in the batch rule's columns; empty before any row arrived."""
     rule = ALERT_RULES[kind]
-    found = result.table(spark)
-    return rule.alerts(spark.createDataFrame([], rule.spec.schema)) if found is None else found
+    found, empty = result.table(spark), rule.alerts(spark.createDataFrame([], rule.spec.schema))
+    return empty if found is None else found.select(*empty.columns)
 
 
 def run_alert_stream(spark: SparkSession, kind: str, source: str, work: str, **options) -> DataFrame:
@@ -235,68 +245,45 @@ def log_stream_ingest(spark: SparkSession, base_dir: str, target: str | None = N
 
 # Order status ---------------------------------------------------------------
 
-ORDER_MONTH = "order_month"
-UNDATED = date(1970, 1, 1)
-
-
 class OrdersTable:
-    """The orders table, stored by order month and kept current by status changes.
+    """The orders table, kept current by status changes that are merged when it is read.
 
-    A stored order remembers the change that set its status. A change that
-    arrives late therefore never overrides a newer one, and a replayed batch
-    changes nothing. A batch rewrites only the months whose orders it changes.
+    A batch writes only the latest change of each order it names. The greatest
+    (changed_at, change_id) counts, so a change that arrives late never
+    overrides a newer one, and a replayed batch changes nothing. From time to
+    time the stored changes are merged into one per order.
     """
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def _write(self, rows: DataFrame) -> None:
-        store.write_partition_loads(rows.repartitionByRange(ORDER_MONTH, "order_id"), self.root, ORDER_MONTH)
+        self.orders = f"{root.rstrip('/')}/orders"
+        self.changes = f"{root.rstrip('/')}/changes"
 
     def add_orders(self, orders: DataFrame) -> None:
-        """Store the orders that the table does not hold yet; orders without a date form a month of their own.
-
-        Months that gain an order are written anew, with the orders they had.
-        """
-        month = F.coalesce(F.trunc("order_date", "month"), F.lit(UNDATED))
-        new = distinct_rows(orders, schemas.ORDERS).withColumns({
-            ORDER_MONTH: month,
-            "status_changed_at": F.lit(None).cast("timestamp"),
-            "status_change_id": F.lit(None).cast("long"),
-        })
-        stored = store.read_partitioned(orders.sparkSession, self.root, ORDER_MONTH)
+        """Store the orders that the table does not hold yet."""
+        spark = orders.sparkSession
+        stored = store.read_all_versions(spark, self.orders)
         if stored is not None:
-            new = new.join(stored.select("order_id"), "order_id", "left_anti")
-            months = [r[0] for r in new.select(ORDER_MONTH).distinct().collect()]
-            if not months:
+            orders = orders.join(stored.select("order_id"), "order_id", "left_anti").select(*orders.columns)
+            if orders.isEmpty():
                 return
-            new = stored.where(F.col(ORDER_MONTH).isin(*months)).unionByName(new)
-        self._write(new)
+        store.write_version(distinct_rows(orders, schemas.ORDERS), self.orders)
+        store.merge_versions(spark, self.orders, lambda versions: versions.drop("version"))
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply one change per order (order_id, changed_at, change_id, new_status); those of unknown orders are ignored."""
-        stored = store.read_partitioned(changes.sparkSession, self.root, ORDER_MONTH)
-        if stored is None:
-            return
-        # NULLs sort first, so any change is newer than none.
-        newer = F.struct("changed_at", "change_id") > F.struct("status_changed_at", "status_change_id")
-        known = stored.select("order_id", ORDER_MONTH, "status_changed_at", "status_change_id")
-        months = [r[0] for r in known.join(changes, "order_id").where(newer).select(ORDER_MONTH).distinct().collect()]
-        if not months:
-            return
-        merged = stored.where(F.col(ORDER_MONTH).isin(*months)).join(changes, "order_id", "left").withColumn("newer", newer)
-        self._write(merged.withColumns({
-            "status": F.when(F.col("newer"), F.coalesce("new_status", "status")).otherwise(F.col("status")),
-            "updated_at": F.when(F.col("newer"), F.greatest("updated_at", "changed_at")).otherwise(F.col("updated_at")),
-            "status_changed_at": F.when(F.col("newer"), F.col("changed_at")).otherwise(F.col("status_changed_at")),
-            "status_change_id": F.when(F.col("newer"), F.col("change_id")).otherwise(F.col("status_change_id")),
-        }).select(*stored.columns))
+        """Store one change per order (order_id, changed_at, change_id, new_status); one of an unknown order waits for it."""
+        store.write_version(changes, self.changes)
+        store.merge_versions(changes.sparkSession, self.changes, self._latest)
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        return latest_changes(versions.withColumnRenamed("new_status", "status"))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        stored = store.read_partitioned(spark, self.root, ORDER_MONTH)
+        stored, changes = (store.read_all_versions(spark, root) for root in (self.orders, self.changes))
         if stored is None:
             return spark.createDataFrame([], schemas.ORDERS.schema)
-        return stored.select(*schemas.ORDERS.schema.fieldNames())
+        orders = stored.select(*schemas.ORDERS.schema.fieldNames())
+        return orders if changes is None else merge_status(orders, self._latest(changes))
 
 
 def start_status_stream(

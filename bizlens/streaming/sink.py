@@ -1,9 +1,9 @@
 """Idempotent sinks for ``foreachBatch``.
 
 Plain Parquet has no MERGE, so a stream that keeps a result current writes the
-partitions a micro-batch touches anew, under a folder of their own, and readers
-take each partition's newest one. A batch replayed after a restart writes rows
-equal to the ones it wrote before. Nothing is ever deleted.
+time windows a micro-batch touches anew, as one more version of the table, and
+readers take each window's newest rows. A batch replayed after a restart writes
+rows equal to the ones it wrote before. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.sources.store import list_folders
+from bizlens.sources import store
 
 EPOCH = "epoch"
 
@@ -24,27 +24,28 @@ def epoch_label(epoch_id: int) -> str:
     return f"e{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
 
 
-class DailyResult:
-    """A result table that a stream replaces day by day.
+class WindowTable:
+    """A result table in which a stream replaces time windows as more of their rows arrive.
 
-    A batch writes all rows of the days it touches; readers take each day's
-    newest batch, so the table holds one row per result however often a day
-    was written.
+    A batch writes all rows of the windows it touches as one version; readers
+    take each window from the newest version that holds it.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, time: str):
         self.root = root.rstrip("/")
+        self.time = time
 
-    def write_batch(self, rows: DataFrame, epoch_id: int) -> None:
-        """``rows`` has the column ``day``."""
-        rows.repartition("day").withColumn(EPOCH, F.lit(epoch_label(epoch_id))).write.mode("append").partitionBy(
-            "day", EPOCH
-        ).parquet(self.root)
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest = versions.groupBy(self.time).agg(F.max("version").alias("version"))
+        return versions.join(newest, [self.time, "version"]).drop("version")
+
+    def write(self, rows: DataFrame) -> None:
+        store.write_version(rows, self.root)
+        store.merge_versions(rows.sparkSession, self.root, self._newest)
 
     def table(self, spark: SparkSession) -> DataFrame | None:
-        days = [f"{self.root}/{name}" for name in list_folders(spark, self.root) if name.startswith("day=")]
-        newest = [f"{day}/{max(list_folders(spark, day))}" for day in days]
-        return spark.read.option("basePath", self.root).parquet(*newest).drop("day", EPOCH) if newest else None
+        versions = store.read_all_versions(spark, self.root)
+        return None if versions is None else self._newest(versions)
 
 
 def start_stream(

@@ -6,11 +6,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bizlens.operators import monitoring as mo
 from bizlens.plans import jobs
-from bizlens.streaming import jobs as streams
+from bizlens.sources import store
 from bizlens.sources.tables import Tables
+from bizlens.streaming import jobs as streams
 
 from .compare import normalise
 from .conftest import data_root
@@ -118,3 +120,34 @@ def test_new_orders_of_a_stored_month_are_added(spark, scratch_dir):
     for part in (orders.where("order_id % 5 != 0"), orders, orders):
         table.add_orders(part)
         assert normalise(table.table(spark).collect()) == normalise(part.distinct().collect())
+
+
+def test_small_writes_are_merged_and_hide_nothing(spark, scratch_dir):
+    merged = []
+
+    def newest(versions):
+        merged.append(versions.select("version").distinct().count())
+        last = versions.groupBy("id").agg(F.max("version").alias("version"))
+        return versions.join(last, ["id", "version"]).drop("version")
+
+    for value in range(11):
+        # Every write replaces id 0 and adds an id of its own.
+        store.write_version(spark.createDataFrame([(0, value), (value + 1, value)], "id long, value long"), scratch_dir)
+        store.merge_versions(spark, scratch_dir, newest, every=3)
+    # Eleven writes are nine and two single ones; nine came from three merged threes.
+    assert merged == [3, 3, 3, 3] and len(store.committed_versions(spark, scratch_dir)) == 3
+    rows = newest(store.read_all_versions(spark, scratch_dir))
+    assert {tuple(r) for r in rows.collect()} == {(0, 10), *((value + 1, value) for value in range(11))}
+
+
+def test_alert_stream_with_many_batches_merges_its_tables(spark, scratch_dir, monkeypatch):
+    # Merge after two writes instead of sixteen, so that a short stream merges often.
+    monkeypatch.setattr(store.merge_versions, "__defaults__", (2,))
+    landing = os.path.join(scratch_dir, "landing")
+    _land("service_logs", "odd", landing, 0, _count("odd", "service_logs"), 5)
+    work = dict(result_root=os.path.join(scratch_dir, "result"), checkpoint=os.path.join(scratch_dir, "ckpt"))
+    run = streams.start_alert_stream(spark, "quota", landing, max_files_per_trigger=1, **work)
+    run.query.awaitTermination()
+    assert len(store.committed_versions(spark, f"{work['result_root']}/rows")) == 2
+    want = mo.quota_audit(Tables(spark, os.path.join(data_root(), "odd")).logs())
+    assert normalise(streams.alert_result(spark, "quota", run.result).collect()) == normalise(want.collect())
