@@ -481,6 +481,13 @@ ABC_START = date(2025, 6, 15)
 BACKLOG_START = date(2024, 1, 1)
 
 
+def project_stockouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each product will run out, given stock, orders still to ship and promised deliveries."""
+    t = Tables(spark, base_dir)
+    purchases, shipments = (spark.read.parquet(table_path(base_dir, name)) for name in ("purchase_lines", "supplier_shipments"))
+    return pl.project_stockouts(t.products(), t.stock(), t.orders(), t.lines(), purchases, shipments)
+
+
 def allocate_open_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock on hand assigned to open order lines, most urgent first."""
     t = Tables(spark, base_dir)
