@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 
-from bizlens.operators.name_search import match_names
+from pyspark.sql import functions as F
+
+from bizlens.operators.name_search import _within, match_names
 
 
 def distance(a: str, b: str) -> int:
@@ -35,3 +38,14 @@ def test_every_nearest_name_within_two_errors_is_found(spark):
     found = match_names(spark.createDataFrame(searches, "search_id long, text string"), spark.createDataFrame(accounts, "customer_id long, company_name string"))
     assert sorted(map(tuple, found.collect())) == sorted(want)
     assert {d for _, _, d in want} == {0, 1, 2}
+
+
+def test_more_tasks_share_the_shortened_texts_of_more_names(spark):
+    def tasks(names):
+        rows = spark.range(names).select(F.lpad(F.col("id").cast("string"), 60, "x").alias("name"))
+        plan = _within(rows.select(F.col("name").alias("text")), rows, 2)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+        return {int(n) for n in re.findall(r"hashpartitioning\(\w+#\d+L?, (\d+)\)", plan)}
+
+    few, many = tasks(10_000), tasks(40_000)
+    assert len(few) == len(many) == 1 and 3.9 < many.pop() / few.pop() < 4.1
