vector_search: measure each vector once, not once per number

Symptom: vector_search spent most of its JVM time preparing vectors, before it compared any.
Evidence: Spark moved the vector's length into the lambda that divides by it, so a vector of 64 numbers was measured 64 times; the scan stage took 12 task seconds for 51,282 vectors.
Fix: The length now stands beside the lambda as an argument, so it is computed once per vector; the unit vectors are the same to the last bit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 538 -> 276 s, shuffle 1.20 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 155 -> 86 MB; at 6 GB of input CPU 15501 -> 7165 s, shuffle 37.05 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 128 -> 73 s, peak JVM execution memory of a task 688 -> 319 MB; with hot keys, at 1 GB of input CPU 240 -> 135 s, shuffle 0.30 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 77 -> 78 MB.

@@ -159,8 +159,10 @@ def _unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame
     """(vec_id, unit) of the vectors that have a direction: not NULL, not all zero and of finite numbers only."""
     squares = F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
     usable = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("v")).where("v IS NOT NULL")
+    # The norm stands beside the lambda, not in it, where it would be computed again for every number of the vector.
+    norms = F.array_repeat("norm", F.size("v"))
     return usable.withColumn("norm", F.sqrt(squares)).where("norm > 0 AND norm < double('Infinity')").select(
-        "vec_id", F.transform("v", lambda x: x.cast("double") / F.col("norm")).alias("unit"))
+        "vec_id", F.zip_with("v", norms, lambda x, norm: x.cast("double") / norm).alias("unit"))
 
 
 def _neighbor_schema(query_id: T.DataType, neighbor_id: T.DataType) -> T.StructType:

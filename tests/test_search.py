@@ -98,6 +98,16 @@ def test_vector_search_blocks_agree_with_brute_force(spark):
     assert not any(q in (100, 101) or n in (100, 101) for (q, _), (n, _) in got.items())
 
 
+def test_a_vector_is_measured_once_not_for_each_of_its_numbers(spark):
+    # Small vectors made up for the test; those without a direction are left out, a repeated id is kept.
+    rows = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (None, [0.0, -2.0]), (2, [0.0, 0.0]), (3, None), (4, [1.0, None]), (5, []), (6, [math.inf, 1.0])]
+    units = se._unit_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id", "embedding")
+    assert sorted(map(tuple, units.collect()), key=str) == [(1, [0.6, 0.8]), (1, [0.6, 0.8]), (None, [0.0, -1.0])]
+    # A lambda runs for every number: no measuring of the whole vector may stand in it.
+    plan = units._jdf.queryExecution().optimizedPlan().toString()
+    assert "/ lambda" in plan and "/ SQRT" not in plan
+
+
 def test_embeddings_are_unit_vectors(spark):
     docs = ca.build_search_documents(Tables(spark, os.path.join(data_root(), "sf0.01")).dictionary_files())
     rows = se.embed_documents(docs).collect()
