vector_search: rank only the scores that can be among the best

Symptom: Comparing vectors took most of vector_search's CPU time and grows with the square of their number.
Evidence: Timed alone, multiplying a tile took about a sixth of the work; rounding every score, partitioning every row and scanning the result took the rest.
Fix: The best scores of groups of columns give a bound that enough candidates reach; only scores from there on are rounded and ranked, with the same ties as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 538 -> 276 s, shuffle 1.20 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 155 -> 86 MB; at 6 GB of input CPU 15501 -> 7165 s, shuffle 37.05 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 128 -> 73 s, peak JVM execution memory of a task 688 -> 319 MB; with hot keys, at 1 GB of input CPU 240 -> 135 s, shuffle 0.30 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 77 -> 78 MB.

@@ -119,8 +119,8 @@ def embed_documents(docs: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
     return per_doc.select("id", dense.alias("embedding"))
 
 
-# Query vectors multiplied with a task's vectors at a time.
-TILE_ROWS = 512
+# Scores that a task holds at a time.
+TILE_SCORES = 1 << 22
 # Scores equal to this many places tie, so that equal vectors do whatever the order of additions.
 TIE_DIGITS = 12
 
@@ -130,8 +130,12 @@ def _nearest(k: int):
 
     Everything a task runs is defined inside this closure, so it is shipped to
     the Python workers by value and needs no import of this package there.
+
+    A tile's columns are dealt into groups. The ``k``-th best of the groups' best
+    scores is a score that ``k`` candidates reach, so only the few scores from
+    there on are ranked.
     """
-    tile_rows, digits = TILE_ROWS, TIE_DIGITS
+    tile_scores, digits = TILE_SCORES, TIE_DIGITS
 
     def leading(found: pd.DataFrame) -> pd.DataFrame:
         ordered = found.assign(rounded=found["score"].round(digits)).sort_values(
@@ -141,15 +145,19 @@ def _nearest(k: int):
     def nearest(qid: np.ndarray, queries: np.ndarray, cid: np.ndarray, candidates: np.ndarray, skip_same: bool) -> pd.DataFrame:
         parts = [pd.DataFrame({"vec_id": qid[:0], "neighbor_id": cid[:0], "score": np.zeros(0)})]
         take = min(k, len(cid))
+        groups = min(64 * k, len(cid))
+        tile_rows = max(1, tile_scores // max(1, len(cid)))
         for at in range(0, len(qid) if take else 0, tile_rows):
             ids = qid[at: at + tile_rows]
             sims = queries[at: at + tile_rows] @ candidates.T
             if skip_same:
                 sims[ids[:, None] == cid[None, :]] = -np.inf
-            rounded = sims.round(digits)
-            kth = np.partition(rounded, -take, axis=1)[:, -take]
-            row, col = np.nonzero((rounded >= kth[:, None]) & np.isfinite(sims))
-            parts.append(leading(pd.DataFrame({"vec_id": ids[row], "neighbor_id": cid[col], "score": sims[row, col]})))
+            # A group takes every groups-th column, so that alike vectors stored side by side fall into different ones.
+            best = sims[:, :len(cid) // groups * groups].reshape(len(ids), -1, groups).max(axis=1)
+            reached = np.partition(best, -take, axis=1)[:, -take] - 2 * 10.0**-digits
+            row, col = np.divmod(np.flatnonzero(sims >= reached[:, None]), len(cid))
+            found = pd.DataFrame({"vec_id": ids[row], "neighbor_id": cid[col], "score": sims[row, col]})
+            parts.append(leading(found[np.isfinite(found["score"])]))
         return pd.concat(parts, ignore_index=True)
 
     return nearest, leading

@@ -98,6 +98,25 @@ def test_vector_search_blocks_agree_with_brute_force(spark):
     assert not any(q in (100, 101) or n in (100, 101) for (q, _), (n, _) in got.items())
 
 
+def test_only_the_best_scores_of_a_tile_are_ranked(monkeypatch):
+    # Vectors made up for the test: a fifth are equal, some stand beside near copies, and two ids come twice.
+    rng = np.random.default_rng(5)
+    vecs = rng.normal(size=(900, 8))
+    vecs[100:200] = vecs[100] + rng.normal(size=(100, 8)) / 100
+    vecs[rng.random(900) < 0.2] = vecs[0]
+    units, ids = vecs / np.linalg.norm(vecs, axis=1, keepdims=True), np.arange(900)
+    ids[[300, 500]] = 7
+    monkeypatch.setattr(se, "TILE_SCORES", 50_000)
+    widths, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda a, *args, **named: widths.append(a.shape[1]) or partition(a, *args, **named))
+    found = se._nearest(3)[0](ids, units, ids, units, True)
+    assert len(widths) > 10 and max(widths) < 200
+    scores = (units @ units.T).round(12)
+    for q in np.flatnonzero(ids != 7):
+        want = sorted((-scores[q, c], ids[c]) for c in range(900) if ids[c] != ids[q])[:3]
+        assert found["neighbor_id"][found["vec_id"] == ids[q]].tolist() == [c for _, c in want]
+
+
 def test_a_vector_is_measured_once_not_for_each_of_its_numbers(spark):
     # Small vectors made up for the test; those without a direction are left out, a repeated id is kept.
     rows = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (None, [0.0, -2.0]), (2, [0.0, 0.0]), (3, None), (4, [1.0, None]), (5, []), (6, [math.inf, 1.0])]
