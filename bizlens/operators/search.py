vector_search: send vectors as stored, in half as many blocks

Symptom: vector_search shuffled far more than it read, and more with every further block of vectors.
Evidence: Each vector went to as many tasks as there are blocks, as doubles twice the size of the stored floats; 51,282 vectors in seven blocks made 169 MB, and their partial results 35 MB.
Fix: Vectors are sent as stored with their length and divided in the task; blocks hold 16,384 vectors, for which the cheaper ranking leaves the memory and time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 538 -> 276 s, shuffle 1.20 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 155 -> 86 MB; at 6 GB of input CPU 15501 -> 7165 s, shuffle 37.05 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 128 -> 73 s, peak JVM execution memory of a task 688 -> 319 MB; with hot keys, at 1 GB of input CPU 240 -> 135 s, shuffle 0.30 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 77 -> 78 MB.

@@ -164,13 +164,16 @@ def _nearest(k: int):
 
 
 def _unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(vec_id, unit) of the vectors that have a direction: not NULL, not all zero and of finite numbers only."""
+    """(vec_id, vector, norm, unit) of the vectors that have a direction: not NULL, not all zero and of finite numbers only.
+
+    ``unit`` is ``vector``, as stored, divided by its length ``norm``.
+    """
     squares = F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
     usable = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("v")).where("v IS NOT NULL")
     # The norm stands beside the lambda, not in it, where it would be computed again for every number of the vector.
     norms = F.array_repeat("norm", F.size("v"))
     return usable.withColumn("norm", F.sqrt(squares)).where("norm > 0 AND norm < double('Infinity')").select(
-        "vec_id", F.zip_with("v", norms, lambda x, norm: x.cast("double") / norm).alias("unit"))
+        "vec_id", F.col("v").alias("vector"), "norm", F.zip_with("v", norms, lambda x, norm: x.cast("double") / norm).alias("unit"))
 
 
 def _neighbor_schema(query_id: T.DataType, neighbor_id: T.DataType) -> T.StructType:
@@ -185,28 +188,28 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 
 def vector_search(
-    vectors: DataFrame, k: int = 5, block_rows: int = 8192, id_col: str = "vec_id",
+    vectors: DataFrame, k: int = 5, block_rows: int = 16_384, id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """Exact top-``k`` cosine neighbours of every vector among all the others.
 
-    Vectors are normalised to unit length and dealt into blocks of about
-    ``block_rows``. Similarity is symmetric, so each unordered pair of blocks
-    is one task that serves both directions: it multiplies the blocks in tiles
-    and keeps the ``k`` best of every vector. A task holds two bounded blocks,
-    and each vector is sent to as many tasks as there are blocks. NULL and
-    all-zero vectors are neither queries nor candidates. Ties go to the
-    smaller neighbour id.
+    Vectors are dealt into blocks of about ``block_rows``. Similarity is
+    symmetric, so each unordered pair of blocks is one task that serves both
+    directions: it multiplies the blocks in tiles and keeps the ``k`` best of
+    every vector. A task holds two bounded blocks, and each vector is sent to
+    as many tasks as there are blocks: as stored, which for floats is half the
+    size of its unit vector. NULL and all-zero vectors are neither queries nor
+    candidates. Ties go to the smaller neighbour id.
     """
     at_least_one("k", k)
     usable = _unit_vectors(vectors, id_col, vector_col)
     blocks = max(1, -(-usable.count() // block_rows))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     placed = usable.select(
-        "vec_id", "unit", block.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+        "vec_id", "vector", "norm", block.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
     )
     pairs = placed.select(
-        "vec_id", "unit",
+        "vec_id", "vector", "norm",
         F.least("own", "other").alias("lo"),
         F.greatest("own", "other").alias("hi"),
         (F.col("own") > F.col("other")).alias("second"),
@@ -215,7 +218,8 @@ def vector_search(
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         second = pdf["second"].to_numpy(dtype=bool)
-        ids, units = pdf["vec_id"].to_numpy(), np.stack(pdf["unit"].to_numpy())
+        ids = pdf["vec_id"].to_numpy()
+        units = np.stack(pdf["vector"].to_numpy()).astype(float) / pdf["norm"].to_numpy()[:, None]
         if pdf["lo"].iloc[0] == pdf["hi"].iloc[0]:
             return nearest(ids, units, ids, units, True)
         sides = (ids[~second], units[~second]), (ids[second], units[second])
@@ -244,7 +248,7 @@ def search_by_vector(
     vectors are neither queries nor results. Ties go to the smaller id.
     """
     at_least_one("k", k)
-    stored = _unit_vectors(vectors, id_col, vector_col)
+    stored = _unit_vectors(vectors, id_col, vector_col).select("vec_id", "unit")
     schema = _neighbor_schema(queries.schema[query_id_col].dataType, vectors.schema[id_col].dataType)
     nearest, leading = _nearest(k)
 
@@ -263,7 +267,7 @@ def search_by_vector(
 
         return stored.mapInPandas(run, schema)
 
-    asked = _unit_vectors(queries, query_id_col, query_vector_col).toLocalIterator()
+    asked = _unit_vectors(queries, query_id_col, query_vector_col).select("vec_id", "unit").toLocalIterator()
     found = [search(block) for block in iter(lambda: list(islice(asked, QUERY_BLOCK)), [])]
     ranked = _ranked(reduce(DataFrame.unionAll, found or [stored.sparkSession.createDataFrame([], schema)]), k)
     return ranked.select(F.col("vec_id").alias(query_id_col), "rank", F.col("neighbor_id").alias(id_col), "score")

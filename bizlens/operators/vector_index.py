@@ -85,7 +85,7 @@ class VectorIndex:
     def add(self, vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> None:
         """Store further vectors with the centres as they are; vectors stored before are not read."""
         nearest = _nearest_centres(self.centres(), 1)
-        placed = _unit_vectors(vectors, id_col, vector_col).withColumn("cluster", nearest("unit")[0])
+        placed = _unit_vectors(vectors, id_col, vector_col).select("vec_id", "unit", nearest("unit")[0].alias("cluster"))
         # Sorted by cluster, so that a reader skips the parts of files that hold other clusters.
         store.write_version(placed.repartitionByRange("cluster", "vec_id").sortWithinPartitions("cluster"), f"{self.root}/vectors")
 

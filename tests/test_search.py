@@ -98,6 +98,18 @@ def test_vector_search_blocks_agree_with_brute_force(spark):
     assert not any(q in (100, 101) or n in (100, 101) for (q, _), (n, _) in got.items())
 
 
+@pytest.mark.parametrize("kind", ["float", "decimal(9,2)"])
+def test_vectors_are_sent_as_stored(spark, kind):
+    # Vectors made up for the test, one under a repeated id and one without an id.
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (None, [0.0, 3.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("vec_id", f"CAST(embedding AS array<{kind}>) AS embedding")
+    near = se.vector_search(vectors, k=2, block_rows=2)
+    # No array of doubles is made for the exchange.
+    assert "zip_with" not in near._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.vec_id, r.rank): (r.neighbor_id, round(r.score, 6)) for r in near.collect()}
+    assert found[1, 1] == found[1, 2] == (2, 0.894427) and found[2, 1] == found[2, 2] == (1, 0.894427)
+
+
 def test_only_the_best_scores_of_a_tile_are_ranked(monkeypatch):
     # Vectors made up for the test: a fifth are equal, some stand beside near copies, and two ids come twice.
     rng = np.random.default_rng(5)
@@ -120,7 +132,7 @@ def test_only_the_best_scores_of_a_tile_are_ranked(monkeypatch):
 def test_a_vector_is_measured_once_not_for_each_of_its_numbers(spark):
     # Small vectors made up for the test; those without a direction are left out, a repeated id is kept.
     rows = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (None, [0.0, -2.0]), (2, [0.0, 0.0]), (3, None), (4, [1.0, None]), (5, []), (6, [math.inf, 1.0])]
-    units = se._unit_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id", "embedding")
+    units = se._unit_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id", "embedding").select("vec_id", "unit")
     assert sorted(map(tuple, units.collect()), key=str) == [(1, [0.6, 0.8]), (1, [0.6, 0.8]), (None, [0.0, -1.0])]
     # A lambda runs for every number: no measuring of the whole vector may stand in it.
     plan = units._jdf.queryExecution().optimizedPlan().toString()
