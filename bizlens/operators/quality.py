pii_leak_scan: count matches only in texts that may hold any

Symptom: pii_leak_scan used 842 CPU seconds a GB, nearly all of it in the JVM, to find a few thousand rows.
Evidence: The plan ran the e-mail pattern several times over every text of every table; the pattern starts anew at each letter of a word, so texts without any address cost the most. The scan stage took 80 task seconds, 75 of them JVM CPU.
Fix: Texts with neither an @ nor a phone number are dropped before the patterns count; neither kind of match can occur in them.
Effect: at 1 GB of input CPU 999 -> 187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 79 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6720 -> 588 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 182 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1172 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 94 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -225,6 +225,8 @@ def scan_for_pii(tables: Mapping[str, DataFrame], declared: tuple[str, ...] = ("
         texts = [f.name for f in df.schema if f.dataType == T.StringType() and f.name not in declared]
         values = df.select(F.col(df.columns[0]).cast("string").alias(ROW_KEY), F.explode(F.array(*[
             F.struct(F.lit(column).alias("column_name"), F.col(column).alias("text")) for column in texts])).alias("v"))
+        # The e-mail pattern reads a word again from each of its letters, so only texts with an @ or a phone number go through the counts.
+        values = values.where(F.col("v.text").contains("@") | F.col("v.text").rlike(TEXT_PHONE))
         without_emails = F.regexp_replace("v.text", TEXT_EMAIL, REDACTED_EMAIL)
         found.append(values.select(
             F.lit(name).alias("table_name"), "v.column_name", ROW_KEY,

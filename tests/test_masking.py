@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bizlens.functions.masking import mask_email, mask_name, mask_phone, redact_text
+from bizlens.operators.quality import scan_for_pii
 
 # Made-up contact values for the tests; none belongs to a real person.
 EMAILS = [
@@ -69,3 +70,16 @@ def test_phone_mask_keeps_at_most_four_digits(spark, values):
         kept = re.findall(r"\d", masked)
         assert len(masked) == len(original)
         assert kept == (digits[-4:] if len(digits) > 4 else digits)
+
+
+def test_pii_is_counted_only_in_texts_that_may_hold_some(spark):
+    # Addresses and numbers made up for the test.
+    rows = [
+        (1, "ask a@b.example or c@d.example, 03-1234-5678", None), (1, "ask a@b.example or c@d.example, 03-1234-5678", None),
+        (2, "03-1234-5678@b.example", "0120-444-1234"), (3, "a@b", "１２３-4567"), (4, None, ""), (None, "@ 090-1234-5678", "x" * 50),
+    ]
+    found = scan_for_pii({"notes": spark.createDataFrame(rows, "id long, note string, other string")})
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("notes", "note", "1", 2, 1), ("notes", "note", "2", 1, 0), ("notes", "note", None, 0, 1), ("notes", "other", "2", 0, 1)]
+    (condition,) = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter " in line]
+    assert condition.index("Contains(") < condition.index("regexp_extract_all(")
