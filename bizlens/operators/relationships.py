discover_relationships: deal values out once, by value alone

Symptom: discover_relationships shuffled 166 MB to compare tables of 50 MB.
Evidence: Values were dealt out by value and column to be counted, then all again by value to find the columns that share them; every row moved also carried its table's and column's names.
Fix: Each table's values are counted per column under the value alone, so the union keeps its partitioning and grouping across tables moves nothing; columns are numbered and get their names at the end.
Effect: at 1 GB of input CPU 1027 -> 613 s, shuffle 1.68 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 37 -> 4 s, peak JVM execution memory of a task 638 -> 310 MB; at 6 GB of input CPU 4191 -> 2011 s, shuffle 10.24 -> 7.92 GB, spill 3.72 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 40 -> 8 s, peak JVM execution memory of a task 1141 -> 839 MB; with hot keys, at 1 GB of input CPU 763 -> 627 s, shuffle 1.65 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 638 -> 310 MB.

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 LEAST_SHARE = 0.95
 
 
-def column_values(name: str, table: DataFrame) -> DataFrame:
-    """(kind, number, text, place, rows) of every distinct value in the table's long and string columns; nulls included.
+def column_values(table: DataFrame, places: dict[str, int]) -> DataFrame:
+    """(number, text, holders) of every distinct value in the long and string columns that ``places`` numbers; nulls included.
 
-    ``place`` names the table and the column. Repeated rows count once.
+    ``holders`` has the place of each column that holds the value, and in how many
+    rows. Repeated rows count once.
     """
-    kinds = {"bigint": "number", "string": "text"}
-    columns = [(c, kinds[t]) for c, t in table.dtypes if t in kinds]
+    types = dict(table.dtypes)
     cells = F.explode(F.array(*(F.struct(
-        F.lit(kind).alias("kind"), (F.col(c) if kind == "number" else F.lit(None).cast("long")).alias("number"),
-        (F.col(c) if kind == "text" else F.lit(None).cast("string")).alias("text"),
-        F.struct(F.lit(name).alias("table"), F.lit(c).alias("column")).alias("place")) for c, kind in columns))).alias("cell")
-    return table.distinct().select(cells).select("cell.*").groupBy("kind", "number", "text", "place").agg(F.count("*").alias("rows"))
+        (F.col(c) if types[c] == "bigint" else F.lit(None).cast("long")).alias("number"),
+        (F.col(c) if types[c] == "string" else F.lit(None).cast("string")).alias("text"), F.lit(place).alias("place")) for c, place in places.items()))).alias("cell")
+    rows = F.array(*(F.struct(F.lit(place).alias("place"), F.count_if(F.col("place") == place).alias("rows")) for place in places.values()))
+    values = table.distinct().select(cells).select("cell.*").groupBy("number", "text").agg(rows.alias("holders"))
+    return values.withColumn("holders", F.filter("holders", lambda held: held.rows > 0))
 
 
 def discover_relationships(tables: dict[str, DataFrame], least_share: float = LEAST_SHARE) -> DataFrame:
@@ -29,21 +30,25 @@ def discover_relationships(tables: dict[str, DataFrame], least_share: float = LE
 
     A key is a column without nulls and repeated values. All values are grouped
     once, each with the few columns that hold it, so columns are never compared
-    pair by pair, and a value in many rows is one row by then.
+    pair by pair, and a value in many rows is one row by then. Each table's values
+    are dealt out by value alone, so grouping them across tables moves none.
     """
-    values = reduce(DataFrame.unionAll, (column_values(name, table) for name, table in tables.items())).checkpoint()
-    empty = F.col("number").isNull() & F.col("text").isNull()
-    columns = values.groupBy("kind", "place").agg(
-        F.count_if(~empty).alias("distinct_values"), F.coalesce(F.sum(F.when(~empty, F.col("rows"))), F.lit(0)).alias("filled_rows"),
-        (F.max("rows") == 1).alias("unrepeated"), F.max(empty).alias("has_nulls"))
-    keys = columns.where("unrepeated AND NOT has_nulls").select("kind", F.col("place").alias("key"), F.col("distinct_values").alias("key_values"))
-    holders = values.where(~empty).groupBy("kind", "number", "text").agg(F.collect_list(F.struct("place", "rows")).alias("holders"))
-    pairs = holders.where(F.size("holders") > 1).select("holders", F.explode("holders.place").alias("key")).join(
-        F.broadcast(keys.select("key")), "key").select("key", F.explode("holders").alias("held"))
-    shared = pairs.where("held.place.table != key.table").groupBy("key", F.col("held.place").alias("place")).agg(
-        F.count("*").alias("shared_values"), F.sum("held.rows").alias("shared_rows"))
-    found = shared.join(keys, "key").join(columns.drop("kind"), "place").where(F.col("shared_values") >= least_share * F.col("distinct_values"))
-    return found.select(
-        F.col("place.table").alias("table_name"), F.col("place.column").alias("column_name"), F.col("key.table").alias("key_table"),
+    named = [(name, column) for name, table in tables.items() for column, kind in table.dtypes if kind in ("bigint", "string")]
+    found = reduce(DataFrame.unionAll, (
+        column_values(table, {column: place for place, (owner, column) in enumerate(named) if owner == name}) for name, table in tables.items()))
+    values = found.groupBy("number", "text").agg(F.flatten(F.collect_list("holders")).alias("holders")).select(
+        (F.col("number").isNull() & F.col("text").isNull()).alias("empty"), "holders").checkpoint()
+    columns = values.select("empty", F.inline("holders")).groupBy("place").agg(
+        F.count_if(~F.col("empty")).alias("distinct_values"), F.coalesce(F.sum(F.when(~F.col("empty"), F.col("rows"))), F.lit(0)).alias("filled_rows"),
+        (F.max("rows") == 1).alias("unrepeated"), F.max("empty").alias("has_nulls"))
+    keys = columns.where("unrepeated AND NOT has_nulls").select(F.col("place").alias("key"), F.col("distinct_values").alias("key_values"))
+    pairs = values.where("NOT empty AND size(holders) > 1").select("holders", F.explode("holders.place").alias("key")).join(
+        F.broadcast(keys.select("key")), "key").select("key", F.inline("holders"))
+    shared = pairs.groupBy("key", "place").agg(F.count("*").alias("shared_values"), F.sum("rows").alias("shared_rows"))
+    names = F.array(*(F.struct(F.lit(name).alias("table"), F.lit(column).alias("column")) for name, column in named))
+    related = shared.join(keys, "key").join(columns, "place").where(F.col("shared_values") >= least_share * F.col("distinct_values")).withColumns(
+        {"column": F.get(names, F.col("place")), "key": F.get(names, F.col("key"))}).where("column.table != key.table")
+    return related.select(
+        F.col("column.table").alias("table_name"), F.col("column.column").alias("column_name"), F.col("key.table").alias("key_table"),
         F.col("key.column").alias("key_column"), "distinct_values", (F.col("distinct_values") - F.col("shared_values")).alias("missing_values"),
         (F.col("filled_rows") - F.col("shared_rows")).alias("missing_rows"), (F.col("shared_values") / F.col("key_values")).alias("key_share"))

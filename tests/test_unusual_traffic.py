@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 from bizlens.operators.bursts import failure_anomalies, quota_bursts
 from bizlens.operators.log_templates import message_templates
-from bizlens.operators.relationships import discover_relationships
+from bizlens.operators.relationships import column_values, discover_relationships
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -52,3 +52,16 @@ def test_references_are_found_with_their_near_misses(spark):
              for r in discover_relationships(tables).collect()}
     assert found == {("children", "parent", "parents", "id"): (81, 1, 2, 0.8), ("children", "code", "parents", "code"): (3, 0, 0, 0.03),
                      ("parents", "id", "children", "n"): (100, 0, 0, 100 / 402)}
+
+
+def test_values_are_grouped_across_tables_where_they_lie(spark):
+    # Made-up tables: a fifth of the rows refer to one parent, rows come twice, and a column has nulls only.
+    parents = spark.range(50).selectExpr("id", "concat('p', id) AS code", "CAST(NULL AS string) AS note")
+    children = spark.range(500).selectExpr("id + 1000 AS n", "IF(id % 5 = 0, 7, id % 50) AS parent", "IF(id % 9 = 0, NULL, concat('p', id % 50)) AS code")
+    none = spark.range(0).selectExpr("id AS nothing", "'' AS text")
+    found = discover_relationships({"parents": parents, "children": children.unionAll(children.limit(90)), "none": none}).collect()
+    assert {tuple(r)[:7] for r in found} == {("children", "parent", "parents", "id", 40, 0, 0), ("children", "code", "parents", "code", 50, 0, 0)}
+    values = column_values(parents, {"id": 0, "code": 1}).unionAll(column_values(children, {"n": 2, "parent": 3, "code": 4}))
+    plan = values.groupBy("number", "text").count()._jdf.queryExecution().executedPlan().toString()
+    # Values are moved below the union only.
+    assert "Exchange" not in plan[:plan.index("Union")] and "Exchange" in plan
